@@ -1,0 +1,28 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def rows_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Beyond the bound the side is left to the planner, which shuffles it (and, with
+    adaptive execution, splits skewed partitions of the other side).
+    """
+    return F.broadcast(df) if rows_at_most(df, max_rows) else df
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a small lookup table, refusing when it exceeds ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; it is too large to hold in memory")
+    return rows
