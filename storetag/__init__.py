@@ -12,3 +12,11 @@ The library is a set of DataFrame-to-DataFrame functions grouped by purpose:
 from storetag.vocab import LABELS, FLAG_COLUMNS, SCORE_COLUMNS, PRED_COLUMNS
 
 __all__ = ["LABELS", "FLAG_COLUMNS", "SCORE_COLUMNS", "PRED_COLUMNS"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (pandas batch functions) are shipped by value with
+# each job, so executors need not have this package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from storetag.functions.exprs import is_binary_flag, seeded_hash_int
 from storetag.functions.joins import broadcast_if_small
 from storetag.functions.ranking import global_rank
+from storetag.session import checkpointed
 from storetag.vocab import FLAG_COLUMNS
 
 
@@ -85,7 +86,7 @@ def support_sample(labeled: DataFrame, k: int = 10, seed: int = 2023,
     """
     spark = labeled.sparkSession
     pool = support_pool(labeled, flags).select("id", *flags).withColumn("_u", seeded_hash_int(seed, "id"))
-    pool = pool.checkpoint(eager=True)
+    pool = checkpointed(pool)
     counts = [0] * len(flags)
     drawn: list = []
     drawn_ids = spark.createDataFrame([], "id string")

@@ -55,3 +55,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times or must stay identical across reads;
+    a lost executor then re-reads the checkpoint instead of recomputing the plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
