@@ -109,3 +109,68 @@ def synonyms_table(neighbors: DataFrame) -> DataFrame:
     """word -> array of its similar words, nearest first."""
     g = neighbors.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("rank", "similar"))).alias("_s"))
     return g.select("word", F.transform("_s", lambda x: x["similar"]).alias("synonyms"))
+
+
+def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, salts: int = 4,
+                         cluster_size: int = 50, seed: int = 2023, max_centroids: int = 100_000) -> DataFrame:
+    """Approximate top-k neighbours by an inverted file over k-means cells of the unit vectors.
+
+    Vectors are clustered with MLlib k-means into about n / ``cluster_size`` cells. Each
+    word is searched only against the members of its ``probes`` nearest cells: one
+    cogrouped task per (cell, query salt) computes exact cosines with a matrix product
+    and keeps the best k per query, and the per-cell winners are merged per word. The
+    salt spreads the queries of a popular cell over several tasks. Work per word is
+    about probes x cluster_size comparisons instead of n.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = vectors.sparkSession
+    base = usable_vectors(vectors)
+    norm = F.sqrt(F.aggregate(F.col("vector"), F.lit(0.0), lambda a, x: a + x * x))
+    unit = checkpointed(base.select("word", "dim", F.transform("vector", lambda x: x / norm).alias("u")))
+    parts = []
+    for dim in [r["dim"] for r in unit.select("dim").distinct().collect()]:
+        pts = unit.filter(F.col("dim") == dim)
+        n = pts.count()
+        n_cells = max(1, min(max_centroids, n // max(cluster_size, 1)))
+        km = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="_v").fit(pts.withColumn("_v", array_to_vector("u")))
+        cents = np.array([c.tolist() for c in km.clusterCenters()], dtype=np.float64)
+        n_probe = min(probes, len(cents))
+        bc = spark.sparkContext.broadcast(cents)
+
+        @F.pandas_udf(T.ArrayType(T.IntegerType()))
+        def nearest_cells(u: pd.Series) -> pd.Series:
+            if len(u) == 0:
+                return pd.Series([], dtype=object)
+            x = np.stack(u.to_numpy()).astype(np.float64)
+            d = ((x[:, None, :] - bc.value[None, :, :]) ** 2).sum(-1)
+            return pd.Series(list(np.argsort(d, axis=1, kind="stable")[:, :n_probe].astype(np.int32)))
+
+        probed = pts.withColumn("_cells", nearest_cells("u"))
+        members = probed.select(F.col("_cells")[0].alias("cell"), F.col("word").alias("m_word"),
+                                F.col("u").alias("m_u")).withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        queries = probed.select(F.explode("_cells").alias("cell"), "word", "u").withColumn(
+            "salt", F.pmod(F.xxhash64("word"), F.lit(salts)).cast("int"))
+
+        def search(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
+            if len(q) == 0 or len(m) == 0:
+                return pd.DataFrame({"word": [], "rank": [], "similar": [], "cosine": []})
+            m = m.sort_values("m_word")
+            words = m["m_word"].to_numpy()
+            unit_m = np.stack(m["m_u"].to_numpy()).astype(np.float64)
+            return top_k_against(q[["word", "u"]].rename(columns={"u": "vector"}), words, unit_m, k)
+
+        found = queries.groupBy("cell", "salt").cogroup(members.groupBy("cell", "salt")).applyInPandas(
+            search, NEIGHBOR_SCHEMA)
+        parts.append(found)
+    if not parts:
+        return spark.createDataFrame([], NEIGHBOR_SCHEMA)
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    w = Window.partitionBy("word").orderBy(F.col("cosine").desc(), F.col("similar").asc())
+    dedup = allp.dropDuplicates(["word", "similar"])
+    return dedup.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+        "word", "rank", "similar", "cosine")

@@ -128,3 +128,7 @@ def augment_training_set(spark: SparkSession, data_dir: str, num_aug: float = 9,
         *AUGMENT_CARRY, "split")
     both = train.unionByName(held).select("id", "variant", "is_original", "text", "storetype", "split", *FLAG_COLUMNS)
     return write_table(both, out or fresh_path(spark, "augmented_training_set"))
+
+
+def similar_words_approx(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return N.similar_words_approx(Tables(spark, data_dir).word_vectors, k)
