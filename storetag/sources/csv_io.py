@@ -18,9 +18,16 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _NULL_MARKER = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_rows_per_file: int | None = None) -> None:
-    """Write UTF-8 CSV with a header; quotes doubled, spaces kept, timestamps at microsecond precision."""
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_rows_per_file: int | None = None,
+              quote_all: bool = False) -> None:
+    """Write UTF-8 CSV with a header; quotes doubled, spaces kept, timestamps at microsecond precision.
+
+    ``quote_all`` quotes every field, so a reader that skips spaces after a delimiter
+    still keeps leading spaces of the values; NULL is then written as the marker U+0000,
+    since a quoted empty field already stands for ''.
+    """
     w = (df.write.mode(mode).option("header", True).option("escape", '"').option("encoding", "UTF-8")
+         .option("quoteAll", quote_all).option("nullValue", _NULL_MARKER if quote_all else "")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("timestampFormat", TIMESTAMP_FORMAT))
     if max_rows_per_file:
