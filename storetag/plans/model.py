@@ -22,6 +22,8 @@ from storetag.session import fresh_path, shared_dir
 from storetag.sources.tables import Tables
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
+# Bump when the model's format or fitting changes, so saved models of older code are not reused.
+MODEL_VERSION = 1
 ENCODER_DIM = 32
 ENCODER_SEED = 7
 SCORE_NAMES = [f"s_{c}" for c in SCORE_COLUMNS]
@@ -34,7 +36,6 @@ class Encoder:
         self.token_vocab = token_vocab
         _, special = TX.vocab_map(token_vocab)
         self.pad = special[TX.PAD]
-        self.vocab_size = max(special.values()) + 1
         self.vocab_size = int(token_vocab.agg(F.max("token_id")).first()[0]) + 1
         self.dim, self.seed = dim, seed
 
@@ -55,7 +56,7 @@ def _training_weights(rows: DataFrame) -> list[float]:
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.md5(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.md5(f"{MODEL_VERSION}:{os.path.abspath(data_dir)}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark).rstrip('/')}/models/prototype-{key}"
 
 
