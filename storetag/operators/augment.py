@@ -31,17 +31,25 @@ def _u(seed, key: Column, variant: Column, *parts) -> Column:
     return seeded_uniform(seed, key, variant, *[p if isinstance(p, Column) else F.lit(p) for p in parts])
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``; array lambdas otherwise re-evaluate
+    a captured expression (such as a seeded hash) for every element."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _pick_index(u: Column, r: Column, ascending: bool) -> Column:
     """Index in 0..r-1 drawn with weights 1..r (``ascending``) or r..1, from a uniform ``u``.
 
     Uses the closed-form cumulative weights, so no nested loop is needed.
     """
-    total = r * (r + 1) / 2
-    target = u * total
-    ks = F.sequence(F.lit(0), r - 1)
-    if ascending:
-        return F.size(F.filter(ks, lambda k: (k + 1) * (k + 2) / 2 <= target))
-    return F.size(F.filter(ks, lambda k: (k + 1) * r - k * (k + 1) / 2 <= target))
+    def pick(v):
+        target, n = v["t"], v["r"]
+        ks = F.sequence(F.lit(0), n - 1)
+        if ascending:
+            return F.size(F.filter(ks, lambda k: (k + 1) * (k + 2) / 2 <= target))
+        return F.size(F.filter(ks, lambda k: (k + 1) * n - k * (k + 1) / 2 <= target))
+
+    return _let(F.struct((u * r * (r + 1) / 2).alias("t"), r.alias("r")), pick)
 
 
 def random_swap(words: Column, key: Column, variant: Column, seed: int = 2023, alpha: float = 0.1) -> Column:
@@ -52,9 +60,14 @@ def random_swap(words: Column, key: Column, variant: Column, seed: int = 2023, a
         i = F.floor(_u(seed, key, variant, s, "swap_i") * n).cast("int")
         tries = [F.floor(_u(seed, key, variant, s, f"swap_j{t}") * n).cast("int") for t in range(1, SWAP_TRIES + 1)]
         j = F.coalesce(*[F.when(t != i, t) for t in tries])
-        swapped = F.transform(acc, lambda w, k: F.when(k == i, F.element_at(acc, j + 1))
-                              .when(k == j, F.element_at(acc, i + 1)).otherwise(w))
-        return F.when(j.isNull(), acc).otherwise(swapped)
+
+        def swap(p):
+            a, b = p["i"], p["j"]
+            swapped = F.transform(acc, lambda w, k: F.when(k == a, F.element_at(acc, b + 1))
+                                  .when(k == b, F.element_at(acc, a + 1)).otherwise(w))
+            return F.when(b.isNull(), acc).otherwise(swapped)
+
+        return _let(F.struct(i.alias("i"), j.alias("j")), swap)
 
     return F.when(n < 2, words).otherwise(F.aggregate(F.sequence(F.lit(1), edits(words, alpha)), words, step))
 
@@ -67,28 +80,31 @@ def synonym_replace(words: Column, syns: Column, key: Column, variant: Column, s
     picked one at a time, weighted toward later positions on odd steps and earlier ones
     on even steps; a synonym of rank r out of q is drawn with weight q - r + 1.
     """
-    cand = F.array_distinct(F.filter(words, lambda w, k: F.size(F.element_at(syns, k + 1)) > 0))
-    start = F.struct(F.array().cast("array<string>").alias("chosen"), cand.alias("left"))
+    cand = F.array_distinct(F.filter(F.arrays_zip(words.alias("w"), syns.alias("s")),
+                                     lambda x: F.size(x["s"]) > 0))
+    start = F.struct(F.array().cast("array<struct<w:string,s:array<string>>>").alias("chosen"), cand.alias("left"))
 
     def step(state, s):
         left = state["left"]
         r = F.size(left)
         u = _u(seed, key, variant, s, "pick")
         idx = F.when(s % 2 == 1, _pick_index(u, r, True)).otherwise(_pick_index(u, r, False))
-        picked = F.try_element_at(left, idx + 1)
-        nxt = F.struct(F.concat(state["chosen"], F.array(picked)).alias("chosen"),
-                       F.filter(left, lambda x: x != picked).alias("left"))
-        return F.when(r == 0, state).otherwise(nxt)
+
+        def take(p):
+            nxt = F.struct(F.concat(state["chosen"], F.array(p)).alias("chosen"),
+                           F.array_remove(left, p).alias("left"))
+            return F.when(p.isNull(), state).otherwise(nxt)
+
+        return _let(F.try_element_at(left, idx + 1), take)
 
     chosen = F.aggregate(F.sequence(F.lit(1), edits(words, alpha)), start, step)["chosen"]
 
     def synonym_for(c):
-        options = F.element_at(syns, F.array_position(words, c).cast("int"))
-        pick = _pick_index(_u(seed, key, variant, c, "synonym"), F.size(options), False)
-        return F.element_at(options, pick + 1)
+        pick = _pick_index(_u(seed, key, variant, c["w"], "synonym"), F.size(c["s"]), False)
+        return F.element_at(c["s"], pick + 1)
 
-    mapping = F.map_from_arrays(chosen, F.transform(chosen, synonym_for))
-    return F.transform(words, lambda w: F.coalesce(F.try_element_at(mapping, w), w))
+    mapping = F.map_from_arrays(F.transform(chosen, lambda c: c["w"]), F.transform(chosen, synonym_for))
+    return _let(mapping, lambda m: F.transform(words, lambda w: F.coalesce(F.try_element_at(m, w), w)))
 
 
 def synonym_insert(words: Column, syns: Column, key: Column, variant: Column, seed: int = 2023,
@@ -103,10 +119,13 @@ def synonym_insert(words: Column, syns: Column, key: Column, variant: Column, se
         hits = F.filter(tries, lambda p: F.size(F.element_at(syns, p + 1)) > 0)
         p = F.try_element_at(hits, F.lit(1))
         options = F.try_element_at(syns, p + 1)
-        q = F.size(options)
-        syn = F.try_element_at(options, _pick_index(_u(seed, key, variant, s, "synonym"), q, False) + 1)
-        pos = F.floor(_u(seed, key, variant, s, "position") * (F.size(acc) + 1)).cast("int")
-        return F.when(F.size(hits) == 0, acc).otherwise(F.array_insert(acc, pos + 1, syn))
+
+        def insert(v):
+            syn = F.try_element_at(v["o"], _pick_index(_u(seed, key, variant, s, "synonym"), F.size(v["o"]), False) + 1)
+            pos = F.floor(_u(seed, key, variant, s, "position") * (F.size(acc) + 1)).cast("int")
+            return F.when(v["o"].isNull(), acc).otherwise(F.array_insert(acc, pos + 1, syn))
+
+        return _let(F.struct(options.alias("o")), insert)
 
     return F.when(n == 0, words).otherwise(F.aggregate(F.sequence(F.lit(1), edits(words, alpha)), words, step))
 

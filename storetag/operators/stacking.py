@@ -78,7 +78,7 @@ def stack_predict(features: DataFrame, coefficients: DataFrame, models: Sequence
 
 
 def kfold_select(features: DataFrame, folds: DataFrame, models: Sequence[str],
-                 settings: Sequence[float] = (1e-4, 1e-2, 1.0), steps: int = 10) -> DataFrame:
+                 settings: Sequence[float] = (1e-4, 1e-2, 1.0), steps: int = 6) -> DataFrame:
     """Choose the L2 strength of the stacker by k-fold cross-validation.
 
     Every (setting, held-out fold, label) is an independent fit, and all of them run as
