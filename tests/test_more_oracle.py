@@ -29,3 +29,14 @@ def test_matches_sql(spark, data_root, name, which):
     job, sql = CASES[name]
     d = f"{data_root}/{which}"
     assert_same(job(spark, d), reference_sql(sql), d)
+
+
+TEXT_CASES = {"segment_names": text.segment_names, "strip_stop_words": text.strip_stop_words,
+              "encode_pairs": text.encode_pairs}
+
+
+@pytest.mark.parametrize("name", sorted(TEXT_CASES))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_text_matches_sql(spark, data_root, name, which):
+    d = f"{data_root}/{which}"
+    assert_same(TEXT_CASES[name](spark, d), reference_sql(name), d)
