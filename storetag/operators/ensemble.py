@@ -95,10 +95,14 @@ def align_scores(scores: DataFrame, a: str = "proto", b: str = "siamese",
 
 
 def unique_labeled(labeled: DataFrame) -> DataFrame:
-    """Labeled ids that occur in exactly one distinct row, with that row."""
+    """Labeled ids that occur in exactly one distinct row, with that row.
+
+    Rows are made distinct first (a shuffle on all columns, which spreads even a very
+    common id), then counted per id with fixed-size aggregation buffers.
+    """
     others = [c for c in labeled.columns if c != "id"]
-    g = labeled.groupBy("id").agg(F.collect_set(F.struct(*others)).alias("_rows"))
-    return g.filter(F.size("_rows") == 1).select("id", F.col("_rows")[0].alias("_r")).select("id", "_r.*")
+    g = labeled.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*others)).alias("_r"))
+    return g.filter(F.col("_n") == 1).select("id", "_r.*")
 
 
 def score_pairs(scores: DataFrame, labeled: DataFrame, models: Sequence[str] | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetag.session import checkpointed
+
 CHUNK_COL = "_chunk"
 
 
@@ -36,6 +38,9 @@ def resumable_export(df: DataFrame, path: str, key: str, rows_per_file: int = 1_
         spark.createDataFrame([(n_chunks,)], "chunks int").write.mode("overwrite").parquet(meta_path)
     done = _done_chunks(spark, path)
     keyed = df.withColumn(CHUNK_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks)).cast("int"))
+    if len(done) < n_chunks and n_chunks > 1:
+        # computed once per run in the shared checkpoint folder; each chunk then reads its slice
+        keyed = checkpointed(keyed)
     written = 0
     for c in range(n_chunks):
         if c in done:
