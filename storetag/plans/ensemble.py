@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetag.functions.exprs import is_binary_flag, not_blank, threshold, usable
+from storetag.functions.exprs import not_blank, threshold
 from storetag.operators import ensemble as E
 from storetag.operators import metrics as M
 from storetag.operators import profile as PR
@@ -16,7 +18,7 @@ from storetag.operators import sampling as S
 from storetag.operators import stacking as ST
 from storetag.plans.extract import candidate_rows, write_table
 from storetag.operators.prepare import candidate_known_flags as known_flags
-from storetag.session import fresh_path
+from storetag.session import fresh_path, shared_dir
 from storetag.sources.tables import Tables
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
@@ -174,15 +176,32 @@ def fit_stacker(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DE
     return write_table(coef, out or fresh_path(spark, "stacker"))
 
 
+# Bump when the stacker's fitting changes, so coefficients saved by older code are not reused.
+STACKER_VERSION = 1
+
+
+def ensure_stacker(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> str:
+    """Path of the saved stacking coefficients for these tables; fitted once and then reused."""
+    key = hashlib.md5(f"{STACKER_VERSION}:{','.join(models)}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark).rstrip('/')}/models/stacker-{key}"
+    try:
+        spark.read.schema(ST.COEF_SCHEMA).parquet(path).limit(1).count()
+    except Exception:
+        fit_stacker(spark, data_dir, models, out=path)
+    return path
+
+
 def stack_predict(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> DataFrame:
-    coef = fit_stacker(spark, data_dir, models)
+    """Scores and flags of the saved stacking model for every complete stacking row."""
+    coef = spark.read.schema(ST.COEF_SCHEMA).parquet(ensure_stacker(spark, data_dir, models))
     return ST.stack_predict(stack_features(spark, data_dir, models), coef, models)
 
 
 def model_store(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> DataFrame:
     """Save the stacking coefficients as a table and reload them in a new session."""
+    coef = spark.read.schema(ST.COEF_SCHEMA).parquet(ensure_stacker(spark, data_dir, models))
     path = fresh_path(spark, "stacker_store")
-    coef = fit_stacker(spark, data_dir, models, out=path)
+    coef.write.mode("overwrite").parquet(path)
     other = spark.newSession()
     return other.read.schema(ST.COEF_SCHEMA).parquet(path)
 

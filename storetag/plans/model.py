@@ -5,10 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storetag.functions.exprs import not_blank
 from storetag.functions.joins import collect_bounded

@@ -1,6 +1,5 @@
 """Text cleaning, segmentation, stop words and pair encoding on hand-made rows."""
 
-from pyspark.sql import functions as F
 
 from storetag.operators import text as TX
 
