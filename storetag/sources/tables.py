@@ -80,3 +80,20 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def read_lexicon_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Lexicon rows (word, kind) from one-word-per-line text files, one file or folder per kind.
+
+    Lines are kept as read; ``operators.text.lexicon_load`` strips and deduplicates them.
+    """
+    from pyspark.sql import functions as F
+
+    parts = [spark.read.text(path).select(F.col("value").alias("word"), F.lit(kind).alias("kind"))
+             for kind, path in files.items()]
+    if not parts:
+        return spark.createDataFrame([], SCHEMAS["lexicon"])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
