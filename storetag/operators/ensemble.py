@@ -155,3 +155,29 @@ def model_agreement(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -
                  F.when(F.col(f"_n_{c}") > 0, F.col(f"_a_{c}") / F.col(f"_n_{c}")).alias("rate"))
         for c in columns
     ])).alias("_u")).select("model_a", "model_b", "_u.*")
+
+
+def candidate_coverage(candidates: DataFrame, scores: DataFrame, models: Sequence[str] | None = None) -> DataFrame:
+    """Per model and store type: candidate stores, those the model scored, and the share.
+
+    ``candidates`` holds (id, storetype) pairs; a store counts as scored when the model
+    has exactly one row for its id. ``models`` defaults to the models present in
+    ``scores`` (a short list, checked).
+    """
+    if models is None:
+        from storetag.functions.joins import collect_bounded
+
+        models = sorted(r["model"] for r in collect_bounded(scores.select("model").distinct(), 10_000, "model list"))
+    scored = unique_model_rows(scores, models).select("model", "id")
+    hits = scored.groupBy("id").agg(*[F.max(F.when(F.col("model") == m, 1).otherwise(0)).alias(f"_h{i}")
+                                      for i, m in enumerate(models)])
+    g = candidates.join(hits, "id", "left").groupBy("storetype").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.coalesce(F.sum(f"_h{i}"), F.lit(0)).alias(f"_h{i}") for i in range(len(models))])
+    if not models:
+        return g.select(F.lit(None).cast("string").alias("model"), "storetype", F.col("_n").cast("long").alias(
+            "candidates"), F.lit(0).cast("long").alias("scored"), F.lit(0.0).alias("share")).limit(0)
+    return g.select("storetype", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("model"), F.col("_n").cast("long").alias("candidates"),
+                 F.col(f"_h{i}").cast("long").alias("scored"), (F.col(f"_h{i}") / F.col("_n")).alias("share"))
+        for i, m in enumerate(models)])).alias("_u")).select("_u.model", "storetype", "_u.candidates", "_u.scored",
+                                                              "_u.share")

@@ -15,6 +15,7 @@ from storetag.operators import metrics as M
 from storetag.operators import profile as PR
 from storetag.operators import quality as Q
 from storetag.operators import sampling as S
+from storetag.operators import prepare as P
 from storetag.operators import stacking as ST
 from storetag.plans.extract import candidate_rows, write_table
 from storetag.operators.prepare import candidate_known_flags as known_flags
@@ -106,24 +107,34 @@ def validate_labeled(spark: SparkSession, data_dir: str, out: str | None = None)
     return problems
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as a lazy plan, for profiles that aggregate it directly."""
+    t = Tables(spark, data_dir)
+    return P.training_table(P.training_extract(t.store_skus, t.sku_labels, t.stores))
+
+
+def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per base model and candidate store type: candidate stores, how many the model scored
+    (one counting row for the id) and their share, to spot gaps before voting."""
+    t = Tables(spark, data_dir)
+    cand = candidate_rows(spark, data_dir).select("id", "storetype").distinct()
+    return E.candidate_coverage(cand, t.model_scores)
+
+
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from storetag.plans.extract import training_table
-    return PR.label_counts(training_table(spark, data_dir))
+    return PR.label_counts(training_rows(spark, data_dir))
 
 
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    from storetag.plans.extract import training_table
-    return PR.label_cooccurrence(training_table(spark, data_dir))
+    return PR.label_cooccurrence(training_rows(spark, data_dir))
 
 
 def label_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from storetag.plans.extract import training_table
-    return PR.label_set_sizes(training_table(spark, data_dir))
+    return PR.label_set_sizes(training_rows(spark, data_dir))
 
 
 def storetype_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from storetag.plans.extract import training_table
-    return PR.storetype_label_rates(training_table(spark, data_dir))
+    return PR.storetype_label_rates(training_rows(spark, data_dir))
 
 
 def split_train_valid_test(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

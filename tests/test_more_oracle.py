@@ -40,3 +40,11 @@ TEXT_CASES = {"segment_names": text.segment_names, "strip_stop_words": text.stri
 def test_text_matches_sql(spark, data_root, name, which):
     d = f"{data_root}/{which}"
     assert_same(TEXT_CASES[name](spark, d), reference_sql(name), d)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_candidate_coverage_matches_sql(spark, data_root, which):
+    from storetag.plans import ensemble
+
+    d = f"{data_root}/{which}"
+    assert_same(ensemble.candidate_coverage(spark, d), reference_sql("candidate_coverage"), d)
