@@ -111,16 +111,18 @@ def synonyms_table(neighbors: DataFrame) -> DataFrame:
     return g.select("word", F.transform("_s", lambda x: x["similar"]).alias("synonyms"))
 
 
-def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, salts: int = 4,
-                         cluster_size: int = 50, seed: int = 2023, max_centroids: int = 100_000) -> DataFrame:
+def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, cluster_size: int = 50,
+                         block_rows: int = 2_000, query_rows: int = 2_000, seed: int = 2023,
+                         max_centroids: int = 100_000) -> DataFrame:
     """Approximate top-k neighbours by an inverted file over k-means cells of the unit vectors.
 
     Vectors are clustered with MLlib k-means into about n / ``cluster_size`` cells. Each
-    word is searched only against the members of its ``probes`` nearest cells: one
-    cogrouped task per (cell, query salt) computes exact cosines with a matrix product
-    and keeps the best k per query, and the per-cell winners are merged per word. The
-    salt spreads the queries of a popular cell over several tasks. Work per word is
-    about probes x cluster_size comparisons instead of n.
+    word is searched only against the members of its ``probes`` nearest cells. A cell's
+    members are split into blocks of about ``block_rows`` and the words probing it into
+    salts of about ``query_rows``, both sized from the cell's own counts, so one task
+    compares at most about block_rows x query_rows pairs however unbalanced the cells
+    are. Each (cell, block, salt) task computes exact cosines with a matrix product and
+    keeps the best k per query; the winners are merged per word.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -147,12 +149,21 @@ def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, salts:
             d = ((x[:, None, :] - bc.value[None, :, :]) ** 2).sum(-1)
             return pd.Series(list(np.argsort(d, axis=1, kind="stable")[:, :n_probe].astype(np.int32)))
 
-        probed = pts.withColumn("_cells", nearest_cells("u"))
-        members = probed.select(F.col("_cells")[0].alias("cell"), F.col("word").alias("m_word"),
-                                F.col("u").alias("m_u")).withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        queries = probed.select(F.explode("_cells").alias("cell"), "word", "u").withColumn(
-            "salt", F.pmod(F.xxhash64("word"), F.lit(salts)).cast("int"))
+        probed = checkpointed(pts.withColumn("_cells", nearest_cells("u")))
+        members0 = probed.select(F.col("_cells")[0].alias("cell"), F.col("word").alias("m_word"), F.col("u").alias("m_u"))
+        queries0 = probed.select(F.explode("_cells").alias("cell"), "word", "u")
+        sizes = (members0.groupBy("cell").agg(F.count(F.lit(1)).alias("_m"))
+                 .join(queries0.groupBy("cell").agg(F.count(F.lit(1)).alias("_q")), "cell", "inner")
+                 .select("cell", F.ceil(F.col("_m") / block_rows).cast("int").alias("_blocks"),
+                         F.ceil(F.col("_q") / query_rows).cast("int").alias("_salts")))
+        members = (members0.join(sizes, "cell")
+                   .withColumn("block", F.pmod(F.xxhash64("m_word"), F.col("_blocks")).cast("int"))
+                   .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+                   .drop("_blocks", "_salts"))
+        queries = (queries0.join(sizes, "cell")
+                   .withColumn("salt", F.pmod(F.xxhash64("word"), F.col("_salts")).cast("int"))
+                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+                   .drop("_blocks", "_salts"))
 
         def search(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
             if len(q) == 0 or len(m) == 0:
@@ -162,9 +173,8 @@ def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, salts:
             unit_m = np.stack(m["m_u"].to_numpy()).astype(np.float64)
             return top_k_against(q[["word", "u"]].rename(columns={"u": "vector"}), words, unit_m, k)
 
-        found = queries.groupBy("cell", "salt").cogroup(members.groupBy("cell", "salt")).applyInPandas(
-            search, NEIGHBOR_SCHEMA)
-        parts.append(found)
+        keys = ["cell", "block", "salt"]
+        parts.append(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(search, NEIGHBOR_SCHEMA))
     if not parts:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
     allp = parts[0]

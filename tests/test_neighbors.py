@@ -24,3 +24,16 @@ def test_similar_words_approx_recall(spark, sf001):
     got = {(r["word"], r["similar"]) for r in approx}
     assert len(exact & got) / len(exact) >= 0.9
     assert all(r["word"] != r["similar"] for r in approx)
+
+
+def test_similar_words_approx_split_cells(spark, sf001):
+    from storetag.operators import neighbors as N
+    from storetag.sources.tables import Tables
+
+    exact = {(r["word"], r["similar"]) for r in T.similar_words(spark, sf001).collect()}
+    vectors = Tables(spark, sf001).word_vectors
+    approx = N.similar_words_approx(vectors, block_rows=16, query_rows=16).collect()
+    got = {(r["word"], r["similar"]) for r in approx}
+    assert len(exact & got) / len(exact) >= 0.9
+    keys = [(r["word"], r["rank"]) for r in approx]
+    assert len(keys) == len(set(keys))
