@@ -164,12 +164,23 @@ def label_weights(spark: SparkSession, data_dir: str, denominator: float | None
     return PR.label_weights(train_rows(spark, data_dir), denominator=denominator)
 
 
-def support_sample(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 2023) -> DataFrame:
-    return S.support_sample(Tables(spark, data_dir).labeled_stores, k, seed)
+def support_and_query(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 2023) -> tuple[DataFrame, DataFrame]:
+    """The few-shot support set and its query set (pool rows not drawn)."""
+    labeled = Tables(spark, data_dir).labeled_stores
+    support = S.support_sample(labeled, k, seed)
+    return support, S.query_set(labeled, support)
+
+
+def support_sample(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 2023,
+                   out: str | None = None) -> DataFrame:
+    """The support set; the query set is written beside it as a table."""
+    support, query = support_and_query(spark, data_dir, k, seed)
+    query.write.mode("overwrite").parquet(out or fresh_path(spark, "query_set"))
+    return support
 
 
 def support_prune(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 2023) -> DataFrame:
-    return S.support_prune(support_sample(spark, data_dir, k, seed), k)
+    return S.support_prune(S.support_sample(Tables(spark, data_dir).labeled_stores, k, seed), k)
 
 
 def stack_features(spark: SparkSession, data_dir: str,

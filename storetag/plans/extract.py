@@ -25,10 +25,20 @@ def training_extract(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def training_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """One multi-hot label row per store, written as a table; the extract feeds it directly."""
+    """One multi-hot label row per store, written as a table; the extract feeds it directly.
+
+    Beside the table (``<out>_report``) it writes the positives per label, computed from
+    the written table, and the row counts of each building stage.
+    """
+    from storetag.operators.profile import label_counts
+
     t = Tables(spark, data_dir)
     ext = P.training_extract(t.store_skus, t.sku_labels, t.stores)
-    return write_table(P.training_table(ext), out or fresh_path(spark, "training_table"))
+    path = out or fresh_path(spark, "training_table")
+    table = write_table(P.training_table(ext), path)
+    label_counts(table).coalesce(1).write.mode("overwrite").parquet(f"{path}_report/positives")
+    P.stage_counts(ext).coalesce(1).write.mode("overwrite").parquet(f"{path}_report/stages")
+    return table
 
 
 def training_table_report(table: DataFrame) -> dict:

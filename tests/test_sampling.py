@@ -99,3 +99,12 @@ def test_support_prune_keeps_minimum(spark):
     after = S.support_prune(support, k=5).agg(*[F.sum(f).alias(f) for f in FLAG_COLUMNS]).first()
     for f in FLAG_COLUMNS:
         assert after[f] >= min(5, before[f])
+
+
+def test_query_set_is_the_rest_of_the_pool(spark):
+    df = _labeled(spark, 120, 3)
+    support = S.support_sample(df, k=3)
+    query = S.query_set(df, support)
+    pool = S.support_pool(df)
+    assert support.count() + query.count() == pool.count()
+    assert query.join(support, "id").count() == 0
