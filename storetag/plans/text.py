@@ -59,8 +59,10 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, dim: int = 32, min_coun
     words, _ = TX.dictionary_words(t.lexicon)
     corpus = t.stores.select(TX.segment(TX.clean_text("name"), words).alias("tokens")).filter(
         F.col("tokens").isNotNull() & (F.size("tokens") > 0))
+    # several partitions train in parallel and are merged by MLlib; one would be a single task
+    parts = max(1, min(8, spark.sparkContext.defaultParallelism))
     model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens", outputCol="_v",
-                     maxIter=5, windowSize=3).fit(corpus)
+                     maxIter=3, windowSize=3, numPartitions=parts).fit(corpus)
     vecs = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return write_table(vecs, out or fresh_path(spark, "word_vectors_fitted"))
 
