@@ -78,7 +78,7 @@ def stack_predict(features: DataFrame, coefficients: DataFrame, models: Sequence
 
 
 def kfold_select(features: DataFrame, folds: DataFrame, models: Sequence[str],
-                 settings: Sequence[float] = (1e-4, 1e-2, 1.0), steps: int = 6) -> DataFrame:
+                 settings: Sequence[float] = (1e-4, 1e-2, 1.0), steps: int = 6, n_folds: int = 5) -> DataFrame:
     """Choose the L2 strength of the stacker by k-fold cross-validation.
 
     Every (setting, held-out fold, label) is an independent fit, and all of them run as
@@ -87,7 +87,6 @@ def kfold_select(features: DataFrame, folds: DataFrame, models: Sequence[str],
     """
     spark = features.sparkSession
     cols = [f"score_{m}" for m in models]
-    n_folds = folds.agg(F.max("fold")).first()[0] or 0
     rows = complete_rows(features, models).join(folds, "id", "inner")
     setting_ids = list(range(len(settings)))
     rep = (rows.withColumn("heldout", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
