@@ -4,7 +4,6 @@ streaming scoring, the tagging run and lexicon files."""
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from storetag.operators import text as TX
