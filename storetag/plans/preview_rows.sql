@@ -1,2 +1,3 @@
 -- The ten stores with the smallest id.
-SELECT * FROM stores ORDER BY id LIMIT 10
+SELECT id, name, appcode, channeltype_new, category1_new, state, city, timezone('UTC', updated_at) AS updated_at
+FROM stores ORDER BY id LIMIT 10
