@@ -96,3 +96,20 @@ def profile_scores(scores: DataFrame, columns: list[str] = SCORE_COLUMNS) -> Dat
     return (stats.join(per_model, "model").join(med, ["model", "column"], "left")
             .select("model", "column", F.col("rows").cast("long"), F.col("distinct_ids").cast("long"), "nulls",
                     "nans", "min", "max", "mean", "stddev", "median"))
+
+
+def score_correlations(scores: DataFrame, columns: list[str] = SCORE_COLUMNS) -> DataFrame:
+    """Pearson correlation of every pair of score columns per model, over rows where both
+    scores are present (NULL and NaN skipped); NULL with fewer than two such rows."""
+    def v(c):
+        return F.when(~F.isnan(c), F.col(c))
+
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    g = scores.groupBy("model").agg(*[F.corr(v(a), v(b)).alias(f"{a}__{b}") for a, b in pairs],
+                                    *[F.count_if(v(a).isNotNull() & v(b).isNotNull()).alias(f"n_{a}__{b}")
+                                      for a, b in pairs])
+    return g.select("model", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 F.col(f"n_{a}__{b}").cast("long").alias("rows"),
+                 F.when(F.col(f"n_{a}__{b}") >= 2, F.col(f"{a}__{b}")).alias("correlation"))
+        for a, b in pairs])).alias("_u")).select("model", "_u.*")

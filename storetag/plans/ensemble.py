@@ -74,6 +74,11 @@ def profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.profile_scores(Tables(spark, data_dir).model_scores)
 
 
+def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of score columns per model, to see which labels a model confuses."""
+    return PR.score_correlations(Tables(spark, data_dir).model_scores)
+
+
 def vote_metrics(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_VOTERS) -> DataFrame:
     """The vote's per-cell accuracy and weighted precision, recall and F1 against the hand labels."""
     t = Tables(spark, data_dir)

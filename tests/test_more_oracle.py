@@ -48,3 +48,11 @@ def test_candidate_coverage_matches_sql(spark, data_root, which):
 
     d = f"{data_root}/{which}"
     assert_same(ensemble.candidate_coverage(spark, d), reference_sql("candidate_coverage"), d)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_score_correlations_matches_sql(spark, data_root, which):
+    from storetag.plans import ensemble
+
+    d = f"{data_root}/{which}"
+    assert_same(ensemble.score_correlations(spark, d), reference_sql("score_correlations"), d)
