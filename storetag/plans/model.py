@@ -28,18 +28,24 @@ SCORE_NAMES = [f"s_{c}" for c in SCORE_COLUMNS]
 
 
 class Encoder:
-    """Pair encoding plus the frozen encoder, configured from a token vocabulary."""
+    """Pair encoding plus the frozen encoder, configured from a token vocabulary.
 
-    def __init__(self, token_vocab: DataFrame, dim: int = ENCODER_DIM, seed: int = ENCODER_SEED):
+    ``encode_fn`` plugs in another frozen encoder (ids of shape (n, 14) to features); the
+    same one must then be passed when scoring with the fitted model. Its output must have
+    14 x dim values per row.
+    """
+
+    def __init__(self, token_vocab: DataFrame, dim: int = ENCODER_DIM, seed: int = ENCODER_SEED, encode_fn=None):
         self.token_vocab = token_vocab
         _, special = TX.vocab_map(token_vocab)
         self.pad = special[TX.PAD]
         self.vocab_size = int(token_vocab.agg(F.max("token_id")).first()[0]) + 1
-        self.dim, self.seed = dim, seed
+        self.dim, self.seed, self.encode_fn = dim, seed, encode_fn
 
     def features(self, df: DataFrame, name: str = "name", storetype: str = "storetype") -> DataFrame:
         enc = TX.encode_pairs(df, self.token_vocab, name, storetype)
-        return enc.withColumn("features", PM.embed_column("input_ids", self.vocab_size, self.dim, self.seed, self.pad))
+        return enc.withColumn("features", PM.embed_column("input_ids", self.vocab_size, self.dim, self.seed,
+                                                          self.pad, self.encode_fn))
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +64,11 @@ def _model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/models/prototype-{key}"
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, path: str, epochs: int = 20, lr: float = 2e-4) -> DataFrame:
+def fit_and_save(spark: SparkSession, data_dir: str, path: str, epochs: int = 20, lr: float = 2e-4,
+                 encoder: Encoder | None = None) -> DataFrame:
     """Fit the prototype model on 'train', select on 'valid', save parameters and history."""
     t = Tables(spark, data_dir)
-    enc = Encoder(t.token_vocab)
+    enc = encoder or Encoder(t.token_vocab)
     rows = model_rows(spark, data_dir)
     weights = _training_weights(rows)
     data = enc.features(rows.filter(F.col("split").isin("train", "valid"))).select(
@@ -115,11 +122,12 @@ def _encoder_for(spark, data_dir, meta) -> Encoder:
     return enc
 
 
-def scores_of(df: DataFrame, spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def scores_of(df: DataFrame, spark: SparkSession, data_dir: str, path: str | None = None,
+              encoder: Encoder | None = None) -> DataFrame:
     """Add the nine model scores (s_*) and flags (pred_*) to rows with name and storetype."""
     path = path or ensure_model(spark, data_dir)
     p, meta = load_model(spark, path)
-    enc = _encoder_for(spark, data_dir, meta)
+    enc = encoder or _encoder_for(spark, data_dir, meta)
     feats = enc.features(df)
     scored = feats.withColumn("_s", PM.score_column("features", p))
     return scored.select(

@@ -94,3 +94,20 @@ def test_batch_predict_one_row_per_candidate(spark, sf001, fitted):
 def test_evaluate_model_agrees_with_metrics(spark, sf001, fitted):
     r = M.evaluate_model(spark, sf001).first()
     assert r["rows"] > 0 and 0 <= r["accuracy"] <= 1 and 0 <= r["weighted_f1"] <= 1 and r["loss"] > 0
+
+
+def test_pluggable_encoder(spark, sf001):
+    from storetag.sources.tables import Tables
+
+    def one_hot_counts(ids):
+        # a made-up frozen encoder for the test: token counts of 14 x 8 buckets
+        out = np.zeros((len(ids), 14 * 8))
+        for i, row in enumerate(ids):
+            for t in row:
+                out[i, t % (14 * 8)] += 1
+        return out
+
+    enc = M.Encoder(Tables(spark, sf001).token_vocab, dim=8, encode_fn=one_hot_counts)
+    rows = M.model_rows(spark, sf001).limit(5)
+    feats = enc.features(rows).select("features").collect()
+    assert all(len(r["features"]) == 112 for r in feats)
