@@ -46,15 +46,39 @@ def clean_text(c: str | Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col, CLEAN_PASS_1, " "), CLEAN_PASS_2, " ")
 
 
-def _quote(word: str) -> str:
-    return r"\Q" + word.replace(r"\E", r"\E\\E\Q") + r"\E"
+def _char(c: str) -> str:
+    return c if c.isalnum() and c.isascii() else "\\x{%x}" % ord(c)
+
+
+def _trie(words: Sequence[str]) -> str:
+    """A regular expression matching the longest dictionary word at a position.
+
+    The words are laid out as a prefix tree: each character is matched once, and a
+    word's end is an optional group tried longest first, so matching costs about the
+    word length instead of one comparison per dictionary word.
+    """
+    root: dict = {}
+    for w in words:
+        node = root
+        for c in w:
+            node = node.setdefault(c, {})
+        node[""] = {}
+
+    def build(node: dict) -> str:
+        alts = [_char(c) + build(child) for c, child in sorted(node.items()) if c]
+        if not alts:
+            return ""
+        body = alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
+        return f"(?:{body})?" if "" in node else body
+
+    return build(root)
 
 
 def segment_pattern(words: Sequence[str]) -> str:
     """Regex that matches, at each position, the longest dictionary word, else an ASCII
     letter-and-digit run, else one non-space character."""
-    ordered = sorted(set(w for w in words if w), key=lambda w: (-len(w), w))
-    alts = [_quote(w) for w in ordered] + ["[A-Za-z0-9]+", r"[^\s]"]
+    uniq = sorted(set(w for w in words if w))
+    alts = ([_trie(uniq)] if uniq else []) + ["[A-Za-z0-9]+", r"[^\s]"]
     return "(?:" + "|".join(alts) + ")"
 
 
