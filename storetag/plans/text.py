@@ -62,7 +62,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, dim: int = 32, min_coun
     # several partitions train in parallel and are merged by MLlib; one would be a single task
     parts = max(1, min(8, spark.sparkContext.defaultParallelism))
     model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens", outputCol="_v",
-                     maxIter=3, windowSize=3, numPartitions=parts).fit(corpus)
+                     maxIter=1, windowSize=3, numPartitions=parts).fit(corpus)
     vecs = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return write_table(vecs, out or fresh_path(spark, "word_vectors_fitted"))
 
