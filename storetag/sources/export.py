@@ -30,17 +30,19 @@ def resumable_export(df: DataFrame, path: str, key: str, rows_per_file: int = 1_
     """
     spark = df.sparkSession
     meta_path = f"{path}/_meta"
+    staged = None
     try:
         n_chunks = spark.read.parquet(meta_path).first()["chunks"]
     except Exception:
-        staged_n = df.count()
-        n_chunks = max(1, -(-staged_n // rows_per_file))
+        # computed once per run in the shared checkpoint folder; the count and every chunk read it
+        staged = checkpointed(df)
+        n_chunks = max(1, -(-staged.count() // rows_per_file))
         spark.createDataFrame([(n_chunks,)], "chunks int").write.mode("overwrite").parquet(meta_path)
     done = _done_chunks(spark, path)
-    keyed = df.withColumn(CHUNK_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks)).cast("int"))
-    if len(done) < n_chunks and n_chunks > 1:
-        # computed once per run in the shared checkpoint folder; each chunk then reads its slice
-        keyed = checkpointed(keyed)
+    if staged is None and len(done) < n_chunks:
+        staged = checkpointed(df)
+    keyed = (staged if staged is not None else df).withColumn(
+        CHUNK_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks)).cast("int"))
     written = 0
     for c in range(n_chunks):
         if c in done:
