@@ -63,6 +63,8 @@ def fitted(spark, sf001):
 def test_fit_beats_majority_on_valid(spark, sf001, fitted):
     hist = spark.read.parquet(f"{fitted}/history").collect()
     assert len(hist) == 20 and all(np.isfinite(r["train_loss"]) for r in hist)
+    losses = [r["train_loss"] for r in sorted(hist, key=lambda r: r["epoch"])]
+    assert losses[-1] < losses[0]
     best = M.select_best_epoch_from(spark.read.parquet(f"{fitted}/history")).first()
     rows = M.model_rows(spark, sf001)
     train = rows.filter(F.col("split") == "train").agg(*[F.avg(f).alias(f) for f in FLAG_COLUMNS]).first()

@@ -56,3 +56,10 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "PushedFilters: [IsNotNull(sku_name)" in plan or "IsNotNull(sku_name)" in plan
     cand = plan_of(P.candidate_extract(t.stores, t.store_categories, t.store_skus, t.sku_labels))
     assert "StringContains(appcode,,)" in cand
+
+
+def test_no_unpartitioned_window_over_data(plans):
+    for name, plan in plans.items():
+        for line in plan.splitlines():
+            if line.strip().startswith(("Window ", "+- Window ", ":- Window ")) or " Window [" in line:
+                assert "], [], [" not in line, (name, line)
