@@ -137,3 +137,21 @@ def recall_against_known(votes: DataFrame, known: DataFrame, preds: Sequence[str
                  F.when(F.col(f"_k{k}") > 0, F.col(f"_f{k}") / F.col(f"_k{k}")).alias("recall"))
         for k, p in enumerate(preds)
     ])).alias("_u")).select("_u.*")
+
+
+def score_calibration(pairs: DataFrame, columns: Sequence[str] = SCORE_COLUMNS, flags: Sequence[str] = FLAG_COLUMNS,
+                      bins: int = 10) -> DataFrame:
+    """Reliability table: per model, label and score bin (0..bins-1, equal width on [0, 1]),
+    the cells, their mean score and the share of them whose flag is 1.
+
+    Cells count when the flag is 0 or 1 and the score is present (not NULL or NaN) and
+    within [0, 1]; a score of exactly 1 falls in the top bin.
+    """
+    cells = pairs.select("model", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("label"), F.col(c).alias("score"), F.col(f).alias("flag"))
+        for c, f in zip(columns, flags)])).alias("_c")).select("model", "_c.*")
+    ok = is_binary_flag("flag") & usable("score") & (F.col("score") >= 0) & (F.col("score") <= 1)
+    binned = cells.filter(ok).withColumn("bin", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int"))
+    return binned.groupBy("model", "label", "bin").agg(
+        F.count(F.lit(1)).alias("cells"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("flag").cast("double")).alias("positive_rate"))

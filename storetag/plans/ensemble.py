@@ -74,6 +74,11 @@ def profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.profile_scores(Tables(spark, data_dir).model_scores)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and label, the positive rate of hand labels in each score decile."""
+    return M.score_calibration(_pairs(spark, data_dir))
+
+
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every pair of score columns per model, to see which labels a model confuses."""
     return PR.score_correlations(Tables(spark, data_dir).model_scores)
