@@ -23,6 +23,10 @@ from storetag.llm.frames import free_name, saved
 
 #: Labelled documents to learn from, in expectation, and features kept in the classifier.
 SAMPLE_DOCS, FEATURES = 20_000, 100
+#: How many times likelier a feature must be in one domain than in another.
+TELLING = 10
+#: How often a document may appear.
+MOST = 4.0
 
 
 def _words(text: Column) -> Column:
@@ -89,6 +93,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id
     base, weights = [math.log((s + 1) / (total + k)) for s in sizes], {}
     for row in best:
         p = [(row[i + 1] + 0.5) / (s + 1) for i, s in enumerate(sizes)]
+        if max(p) < TELLING * min(p):
+            continue  # common words go together, and many weak hints that repeat each other would mislead
         weights[row["f"]] = [math.log(x / (1 - x)) for x in p]
         base = [b + math.log(1 - x) for b, x in zip(base, p, strict=True)]
     return DomainModel(domains, base, weights or {"": [0.0] * k})
@@ -97,14 +103,15 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id
 def _rate(p: Column, steps: Sequence[Sequence[float]]) -> Column:
     rate = F.lit(1.0)
     for errors in steps:
-        rate = F.greatest(F.lit(0.0), rate - sum(p[i] * e for i, e in enumerate(errors)))
+        rate = F.least(F.lit(MOST), F.greatest(F.lit(0.0), rate - sum(p[i] * e for i, e in enumerate(errors))))
     return rate
 
 
 def fit_rates(rows: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most_steps: int = 20) -> list[list[float]]:
     """Errors of each gradient step over ``rows`` (``tokens``, ``p``); ``_rate`` turns them into rates.
 
-    The targets are ``weights`` times the largest token total that asks no domain for more than it has.
+    The targets are ``weights`` times the token total for which the domain of largest weight appears just
+    once; scarcer domains are repeated, up to ``MOST`` times.
     Each error is relative to the domain's tokens, which makes a full step safe. Steps end once the errors
     settle; they may settle above zero where no nonnegative rates meet all targets. Domains without
     tokens are left out.
@@ -116,7 +123,8 @@ def fit_rates(rows: DataFrame, weights: Sequence[float], tolerance: float = 1e-3
         return [x or 0.0 for x in row]
 
     have = totals([])
-    total = min((h / w for h, w in zip(have, weights, strict=True) if h and w), default=0.0)
+    main = max(range(len(weights)), key=lambda i: weights[i] if have[i] else -1.0)
+    total = have[main] / weights[main] if weights[main] else 0.0
     steps: list[list[float]] = []
     if not total:
         return steps
