@@ -33,13 +33,19 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{P}\p{S}]+")
 
 
-def _features(text: Column) -> Column:
-    """Distinct words of the whole text, and how much of it is repetition or made of symbols."""
-    text, words = F.coalesce(text, F.lit("")), _words(text)
-    plain = F.length(F.translate(text, "!*$%&#|", ""))
-    symbols = F.ceil(20 * (1 - plain / F.greatest(F.length(text), F.lit(1))))
-    fresh = F.floor(10 * F.size(F.array_distinct(words)) / F.size(words))
-    return F.array_union(words, F.array(F.concat(F.lit("symbols="), symbols), F.concat(F.lit("fresh="), fresh)))
+def _described(docs: DataFrame, text_col: str) -> tuple[DataFrame, str, str]:
+    """``docs`` with two more columns, whose names are returned: the words of the whole text, and its features:
+    distinct words, how much of the text is new rather than repeated, and how much is made of symbols.
+
+    Each column is built in a step of its own, so that the text is split only once.
+    """
+    words, distinct, features = free_name(docs, "_words"), free_name(docs, "_distinct"), free_name(docs, "_features")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    symbols = F.ceil(20 * (1 - F.length(F.translate(text, "!*$%&#|", "")) / F.greatest(F.length(text), F.lit(1))))
+    fresh = F.floor(10 * F.size(distinct) / F.size(words))
+    style = F.array(F.concat(F.lit("symbols="), symbols), F.concat(F.lit("fresh="), fresh))
+    found = docs.withColumn(words, _words(text)).withColumn(distinct, F.array_distinct(words))
+    return found.withColumn(features, F.concat(distinct, style)).drop(distinct), words, features
 
 
 class DomainModel:
@@ -48,13 +54,13 @@ class DomainModel:
     def __init__(self, domains: Sequence[str], base: Sequence[float], weights: Mapping[str, Sequence[float]]):
         self.domains, self.base, self.weights = list(domains), list(base), dict(weights)
 
-    def posteriors(self, text: Column) -> Column:
+    def posteriors(self, features: Column) -> Column:
         """Probability of each domain, in the order of ``domains``."""
         known = F.from_json(F.lit(json.dumps(list(self.weights))), "array<string>")
         table = F.from_json(F.lit(json.dumps(self.weights)), "map<string,array<double>>")
         base = F.array(*map(F.lit, self.base))
         score = F.aggregate(
-            F.array_intersect(_features(text), known),
+            F.array_intersect(features, known),
             base,
             lambda total, word: F.zip_with(total, F.element_at(table, word), lambda a, b: a + b),
             lambda total: F.transform(total, lambda x: F.exp(x - F.array_max(total))),
@@ -73,7 +79,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id
     sample = labelled.where(F.pmod(F.xxhash64("_id", F.lit("domains")), F.lit(1_000_000)) < 1_000_000 * share)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     # the sample has a fixed expected size of two short columns
-    seen = saved(texts.join(F.broadcast(sample), "_id").select("domain", _features(F.col("_text")).alias("f")), "domain-sample")
+    described, _, features = _described(texts.join(F.broadcast(sample), "_id"), "_text")
+    seen = saved(described.select("domain", F.col(features).alias("f")), "domain-sample")
     docs_in = {r[0]: r[1] for r in seen.groupBy("domain").count().collect()}
     total, k = sum(docs_in.values()), len(domains)
     if not total:
@@ -164,11 +171,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_c
     """
     names = list(targets)
     model = fit_domains(docs, labelled, names, id_col, text_col)
-    text = F.col(text_col)
-    rows = saved(
-        docs.select(F.col(id_col).alias("id"), F.size(F.array_remove(_words(text), "")).alias("tokens"), model.posteriors(text).alias("p")),
-        "domain-tokens",
-    )
+    described, words, features = _described(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    tokens = F.size(F.array_remove(words, ""))
+    rows = saved(described.select("id", tokens.alias("tokens"), model.posteriors(F.col(features)).alias("p")), "domain-tokens")
     whole = sum(targets.values())
     fitted = Mix(model, fit_rates(rows, [targets[n] / whole for n in names]))
     domains = F.map_from_arrays(F.array(*map(F.lit, names)), F.col("p"))
@@ -180,7 +185,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_c
 def apply_mix(docs: DataFrame, fitted: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each document repeated as its rate asks, or left out; columns are unchanged."""
     p, copy = free_name(docs, "_p"), free_name(docs, "_copy")
-    counted = docs.withColumn(p, fitted.model.posteriors(F.col(text_col)))
+    described, words, features = _described(docs, text_col)
+    counted = described.withColumn(p, fitted.model.posteriors(F.col(features))).drop(words, features)
     return (
         counted.withColumn(copy, F.array_repeat(F.lit(0), fitted.copies(fitted.rate(F.col(p)), F.col(id_col))))
         .withColumn(copy, F.explode(copy))
