@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from storetag.llm.word_bpe import WordBPE, resident
 
 
+#: Some token id.
+ANY = bytes(4)
+
+
 class TokenCounter(WordBPE):
     """Counts tokens like the tokenizer library does for the JSON text ``spec``."""
 
     def __init__(self, spec: str, single: frozenset[str] = frozenset()):
-        super().__init__(spec, len)
+        super().__init__(spec)
         self.single = single
 
     def prove(self) -> frozenset[str]:
@@ -37,11 +41,10 @@ class TokenCounter(WordBPE):
         alone = self.library.encode_batch_fast(strings, add_special_tokens=False)
         return frozenset(s for s, e in zip(strings, alone, strict=True) if len(e.ids) == 1)
 
-    def merge(self, pretokens: list[str]) -> list[np.ndarray]:
-        rest = [p for p in pretokens if p not in self.single]
-        merged = iter(super().merge(rest))
-        one = np.zeros(1, np.uint32)
-        return [one if p in self.single else next(merged) for p in pretokens]
+    def merge(self, pretokens: list[str]) -> list[bytes]:
+        """Ids of each pre-token, where all that matters is their number."""
+        merged = iter(super().merge([p for p in pretokens if p not in self.single]))
+        return [ANY if p in self.single else next(merged) for p in pretokens]
 
 
 def count_tokens(docs: DataFrame, spec: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,7 +58,8 @@ def count_tokens(docs: DataFrame, spec: str, limit: int, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = resident(shared, lambda: TokenCounter(shared.value["spec"], shared.value["single"]))
         for batch in batches:
-            counts = pa.array([sum(w) for w in counter.words(batch.column(1).to_pylist())], pa.int64())
+            ends = [ends for _, ends in counter.encode(batch.column(1))]
+            counts = pa.array(np.concatenate([np.diff(e, prepend=0) for e in ends]) if ends else [], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), counts], names=["id", "n_bytes", "n_tokens"])
 
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long")

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,45 +21,38 @@ from storetag.llm.huffman import Codebook, decode, encode
 from storetag.llm.word_bpe import WordBPE, resident
 from storetag.session import fresh_path
 
-#: Tokens after which a block is closed.
+#: Tokens after which a block is closed; documents are added up to 2,000 at a time.
 BLOCK = 1 << 19
 
 
-def _pack(word_ids: np.ndarray) -> bytes:
-    return word_ids.astype("<u4").tobytes()
-
-
-def _as_blocks(shared, end_id: int, id_kind: pa.DataType):
+def _as_blocks(shared: Broadcast, end_id: int):
     """Encode the documents of one sorted partition into blocks of raw ids."""
-    end = np.array([end_id], "<u4").tobytes()
 
-    def block(offset: int, docs: list, sizes: list, parts: list) -> tuple[int, pa.RecordBatch]:
+    def block(offset: int, docs: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         from pyspark import TaskContext
 
-        ids = np.frombuffer(b"".join(parts), "<u4")
+        ids = np.concatenate(ids)
         raw = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4").tobytes()
-        values = [TaskContext.get().partitionId(), offset, docs, sizes, raw]
-        kinds = [pa.int32(), pa.int64(), pa.list_(id_kind), pa.list_(pa.int32()), pa.binary()]
-        names = ["part", "start", "docs", "sizes", "ids"]
-        return offset + len(ids), pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
+        docs, sizes = (pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.concat_arrays(docs), pa.array(np.concatenate(sizes), pa.int32())))
+        columns = [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([offset]), docs, sizes, pa.array([raw], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["part", "start", "docs", "sizes", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = resident(shared, lambda: WordBPE(shared.value["spec"], _pack))
+        tokenizer = resident(shared, lambda: WordBPE(shared.value["spec"]))
         offset, held, docs, sizes, parts = 0, 0, [], [], []
         for batch in batches:
-            texts = tokenizer.words(batch.column(1).to_pylist())
-            for doc, words in zip(batch.column(0).to_pylist(), texts, strict=True):
-                raw = b"".join(words) + end
-                docs.append(doc)
-                sizes.append(len(raw) // 4)
-                parts.append(raw)
-                held += sizes[-1]
+            at = 0
+            for ids, ends in tokenizer.encode(batch.column(1)):
+                docs.append(batch.column(0).slice(at, len(ends)))
+                sizes.append(np.diff(ends, prepend=0) + 1)
+                parts.append(np.insert(ids, ends, end_id))
+                at += len(ends)
+                held += len(parts[-1])
                 if held >= BLOCK:
-                    offset, out = block(offset, docs, sizes, parts)
-                    yield out
-                    held, docs, sizes, parts = 0, [], [], []
+                    yield block(offset, docs, sizes, parts)
+                    offset, held, docs, sizes, parts = offset + held, 0, [], [], []
         if docs:
-            yield block(offset, docs, sizes, parts)[1]
+            yield block(offset, docs, sizes, parts)
 
     return run
 
@@ -90,12 +84,11 @@ def write_store(docs: DataFrame, path: str, spec: str, end_id: int, id_col: str
     shared = spark.sparkContext.broadcast({"spec": spec})
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    id_kind = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     encoded = fresh_path(spark, "token-ids")
     (
         rows.repartitionByRange(n, "id")
         .sortWithinPartitions("id")
-        .mapInArrow(_as_blocks(shared, end_id, id_kind), f"part int, start long, docs array<{kind}>, sizes array<int>, ids binary")
+        .mapInArrow(_as_blocks(shared, end_id), f"part int, start long, docs array<{kind}>, sizes array<int>, ids binary")
         .write.option("compression", "zstd")
         .parquet(encoded)
     )

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 #: Words of these characters alone are unchanged by NFC and cut alike by any Unicode version.
-_PLAIN = regex.compile(r"[\x21-\x7e¡-ɏ]+")
+_PLAIN = regex.compile(r"[\x21-\x7e¡-ɏ]+").fullmatch
 #: Words remembered between batches; the most frequent ones come early and stay.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -37,30 +40,18 @@ def resident(shared: Broadcast, build: Callable[[], object]):
     return held["built"]
 
 
-class _Both(dict):
-    """Words of one batch; those it lacks are looked up in ``known``."""
-
-    def __init__(self, known: dict, learned: dict):
-        super().__init__(learned)
-        self.known = known
-
-    def __missing__(self, word: bytes):
-        return self.known[word]
-
-
 class WordBPE:
     """Encodes texts like ``tokenizers`` does for the JSON text ``spec``, without added special tokens.
 
-    ``make`` turns the token ids of one word into what is remembered for it.
+    Token ids are handled as bytes, four to an id, lowest first.
     """
 
-    def __init__(self, spec: str, make: Callable[[np.ndarray], object]):
-        self.make = make
+    def __init__(self, spec: str):
         config = json.loads(spec)
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [t["content"].lower().encode() for t in config["added_tokens"]]
+        self.special = [t["content"].lower() for t in config["added_tokens"]]
         suffix = config["model"].get("end_of_word_suffix")
         steps = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s.get("invert")]
@@ -72,47 +63,71 @@ class WordBPE:
         vocab = self.library.get_vocab()
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
         self.ends[[i for t, i in vocab.items() if t.endswith(suffix)]] = True
-        self.known: dict[bytes, object] = {}
+        self.known = pa.array([""])
+        self.data, self.starts, self.sizes = b"", np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _whole(self, text: str) -> bytes:
+        """Ids straight from the library."""
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def merge(self, pretokens: list[str]) -> list[np.ndarray]:
-        """Token ids of each pre-token, by the merge rules alone."""
+    def merge(self, pretokens: list[str]) -> list[bytes]:
+        """Ids of each pre-token, by the merge rules alone."""
         groups = [" ".join(pretokens[i : i + 500]) for i in range(0, len(pretokens), 500)]
         groups = [g.encode().decode("latin-1").translate(self.alphabet) for g in groups]
         found = self.model.encode_batch_fast(groups, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found]) if found else np.empty(0, np.uint32)
-        return np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1) if len(ids) else []
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, object]:
-        plain, learned = [], {}
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            if _PLAIN.fullmatch(text):
-                plain.append((word, self.pattern.findall(text.lower())))
-            else:
-                learned[word] = self.make(np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32))
-        parts = list({p for _, cut in plain for p in cut})
-        ids = dict(zip(parts, self.merge(parts), strict=True))
-        for word, cut in plain:
-            learned[word] = self.make(ids[cut[0]] if len(cut) == 1 else np.concatenate([ids[p] for p in cut]))
-        return learned
-
-    def words(self, texts: list[str | None]) -> Iterator[list]:
-        """For each whole text, what ``make`` returned for its words in order; NULL counts as empty."""
-        for at in range(0, len(texts), 500):
-            part = [(t or "").encode("utf-8", "replace") for t in texts[at : at + 500]]
-            lower = [t.lower() for t in part]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found]) if found else np.empty(0, "<u4")
+        ends, data = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of each of some distinct words."""
+        lower = [w.lower() if _PLAIN(w) else None for w in words]
+        cut = [w and ((w,) if w.isalpha() else self.pattern.findall(w)) for w in lower]
+        parts = list(set(chain.from_iterable(filter(None, cut))))
+        find = dict(zip(parts, self.merge(parts), strict=True))
+        return [
+            self._whole(w) if c is None else find[c[0]] if len(c) == 1 else b"".join([find[p] for p in c])
+            for w, c in zip(words, cut, strict=True)
+        ]
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some texts at a time, the ids of all of them in a row and where each whole text ends in it.
+        NULL counts as empty."""
+        for at in range(0, len(texts), 2000):
+            raw = pc.fill_null(texts.slice(at, 2000), "")
+            lower = pc.ascii_lower(raw)
             # the library finds special strings in the raw text, before any other step
-            whole = {i for i, t in enumerate(lower) if any(s in t for s in self.special)}
-            cut = [[] if i in whole else t.split() for i, t in enumerate(lower)]
-            new = set().union(*cut).difference(self.known)
-            learned = self._learn(list(new))
-            if len(self.known) < REMEMBERED:
-                self.known.update(learned)
-                find = self.known.__getitem__
-            else:
-                find = _Both(self.known, learned).__getitem__
-            for i, words in enumerate(cut):
-                if i in whole:
-                    yield [self.make(np.array(self.library.encode(part[i].decode(), add_special_tokens=False).ids, np.uint32))]
-                else:
-                    yield list(map(find, words))
+            special = np.zeros(len(raw), bool)
+            for mark in self.special:
+                special |= pc.match_substring(lower, mark).to_numpy(zero_copy_only=False)
+            if special.any():
+                lower = pc.if_else(pa.array(special), "", lower)
+            ids, ends = self._join(pc.ascii_split_whitespace(lower))
+            if special.any():
+                parts = np.split(ids, ends[:-1])
+                for i in np.flatnonzero(special):
+                    parts[i] = np.frombuffer(self._whole(raw[i].as_py()), "<u4")
+                ids, ends = np.concatenate(parts), np.cumsum(list(map(len, parts)))
+            yield ids, ends
+
+    def _join(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        found = texts.flatten().dictionary_encode()
+        words, place = found.dictionary, found.indices.to_numpy()
+        at = pc.index_in(words, value_set=self.known)
+        new = at.is_null().to_numpy(zero_copy_only=False)
+        fresh = words.filter(at.is_null())
+        learned = self._learn(fresh.to_pylist())
+        # where the ids of each distinct word start, and how many there are
+        data, held = self.data + b"".join(learned), len(self.data) // 4
+        added = np.fromiter(map(len, learned), np.int64, len(learned)) // 4
+        starts, sizes = np.concatenate([self.starts, held + np.cumsum(added) - added]), np.concatenate([self.sizes, added])
+        entry = at.fill_null(0).to_numpy().astype(np.int64)
+        entry[new] = len(self.known) + np.arange(len(learned))
+        if len(self.known) < REMEMBERED:
+            self.known, self.data, self.starts, self.sizes = pa.concat_arrays([self.known, fresh]), data, starts, sizes
+        n = sizes[entry][place]
+        ends = np.cumsum(n)
+        take = np.repeat(starts[entry][place] - ends + n, n)
+        take += np.arange(len(take))
+        ends = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(texts).to_numpy(zero_copy_only=False))]
+        return np.frombuffer(data, "<u4")[take], ends
