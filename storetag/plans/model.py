@@ -21,7 +21,7 @@ from storetag.sources.tables import Tables
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
 # Bump when the model's format or fitting changes, so saved models of older code are not reused.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 ENCODER_DIM = 32
 ENCODER_SEED = 7
 SCORE_NAMES = [f"s_{c}" for c in SCORE_COLUMNS]
@@ -70,7 +70,8 @@ def fit_and_save(spark: SparkSession, data_dir: str, path: str, epochs: int = 20
     t = Tables(spark, data_dir)
     enc = encoder or Encoder(t.token_vocab)
     rows = model_rows(spark, data_dir)
-    weights = _training_weights(rows)
+    # the same weights as the label_weights job: over all training rows, also those not usable for the model
+    weights = _training_weights(S.split_train_valid_test(t.labeled_stores))
     data = enc.features(rows.filter(F.col("split").isin("train", "valid"))).select(
         "features", F.array(*FLAG_COLUMNS).alias("labels"), (F.col("split") == "train").alias("is_train"))
     best, history = PM.fit(data, weights, epochs=epochs, lr=lr)

@@ -83,3 +83,14 @@ def test_resume_export_exactly_once(spark, sf001):
     assert spark_rows(full) == spark_rows(ext)
     for f in glob.glob(os.path.join(path, "data", "*", "*.parquet")):
         assert pq.read_metadata(f).num_rows <= 1000
+
+
+def test_tagging_publishes_scored_stores_only(spark, sf001):
+    from storetag.plans import model, tagging
+    from storetag.session import fresh_path
+    from storetag.sources import lake
+
+    path = fresh_path(spark, "tagged")
+    scored = tagging.tag_stores(spark, sf001, lake_path=path)
+    published = lake.merge(scored.limit(0), path, ["id"])
+    assert published.count() == scored.count() == model.batch_predict(spark, sf001).count()
