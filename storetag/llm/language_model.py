@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from storetag.llm.frames import saved
 
 #: Documents and words in a block at most (one more document may go over the words).
-DOCS, WORDS = 8192, 1 << 21
+DOCS, WORDS = 8192, 1 << 22
 #: Slots of each predictor's table (a power of two), and slots that travel together when tables are added.
 SLOTS, PIECE = 1 << 18, 1 << 14
 ORDERS = 5
@@ -136,24 +136,28 @@ class Mixer:
     """The bit predictors' tables, the gated weights and the final adaptive table."""
 
     def __init__(self, table: np.ndarray):
-        self.table = table  # (predictor, slot, bit)
+        counts = table.astype(np.float32)  # (predictor, slot, bit)
+        zeros, ones = counts[..., 0], counts[..., 1]
+        self.logits = np.log((ones + 0.2) / (zeros + 0.2))
+        # the same for a word that is part of the counts, leaving it out: by slot and the word's own bit
+        without = [np.log((ones + 0.2) / np.maximum(zeros - 0.8, 0.2)), np.log(np.maximum(ones - 0.8, 0.2) / (zeros + 0.2))]
+        self.without = np.stack(without, -1).reshape(ORDERS, -1)
+        self.level = np.minimum(np.log2(counts[-1].sum(-1) + 1), 3).astype(np.int64)
+        self.table = table
         self.weights = np.full((GATES, ORDERS), 0.3)
         self.seen = np.tile(_squash(np.linspace(-8, 8, STEPS))[:, None] * [-20.0, 20.0] + [20.0, 0.0], (8, 1, 1))
 
-    def inputs(self, k: int, bit: np.ndarray, slots: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Logits of the predictors and the gate of each bit. ``own`` 1 leaves the word itself out."""
-        counts = self.table[np.arange(ORDERS)[:, None], slots].astype(np.float32)
-        ones, both = counts[..., 1] - own * bit, counts.sum(-1) - own
-        logit = np.log((ones + 0.2) / (both - ones + 0.2))
-        gate = k * 4 + np.minimum(np.log2(np.maximum(both[-1], 0) + 1), 3).astype(np.int64)
-        return logit, gate
+    def inputs(self, k: int, bit: np.ndarray, slots: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Logits of the predictors and the gate of each bit. ``own`` leaves the word itself out."""
+        table, place = (self.without, slots * 2 + bit) if own else (self.logits, slots)
+        return np.stack([table[i].take(place[i]) for i in range(ORDERS)]), k * 4 + self.level.take(slots[-1])
 
     def mixed(self, logit: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((self.weights[gate].T * logit).sum(0), -7.99, 7.99)
+        return np.clip(sum(self.weights[:, i].take(gate) * x for i, x in enumerate(logit)), -7.99, 7.99)
 
     def learn(self, bits: _Bits) -> None:
         for k, bit, slots in bits:
-            logit, gate = self.inputs(k, bit, slots, 1)
+            logit, gate = self.inputs(k, bit, slots, True)
             for at in range(0, len(bit), 4096):
                 part = slice(at, at + 4096)
                 x, g, b = logit[:, part], gate[part], bit[part]
@@ -169,7 +173,7 @@ class Mixer:
         total = np.zeros(len(bits.text))
         share = np.log2(self.seen / self.seen.sum(-1, keepdims=True))
         for k, bit, slots in bits:
-            now = (self.mixed(*self.inputs(k, bit, slots, 0)) + 8) * 2
+            now = (self.mixed(*self.inputs(k, bit, slots, False)) + 8) * 2
             low = now.astype(np.int64)
             part = now - low
             # between two steps of the table, interpolate the probability itself so that both bits add up to one
@@ -211,23 +215,28 @@ def _fit(known: DataFrame) -> Mixer:
     return start
 
 
-def _sum_documents(kind: str, id_col: str):
+def _sum_documents(kind: str, names: list[str]):
+    """Add up what each block's words are worth to its documents; all rows of a block are in one partition."""
     ids = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
 
-    def run(block: pa.Table) -> pa.Table:
-        docs = next(d for d in block["docs"].to_pylist() if d is not None)
-        places = block["places"].combine_chunks()
-        pairs = np.frombuffer(b"".join(places.to_pylist()), "<u2").reshape(-1, 2)
-        row = np.repeat(np.arange(len(places)), np.array(block["size"]) // 4)
-        times = pairs[:, 1].astype(np.float64)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(pairs[:, 0], weights=times * values[row], minlength=len(docs))
-
-        values = {c: np.array(block[c]) for c in ("known", "base", "model", "bytes")}
-        whole = [total(np.ones(len(places))), total(values["known"]), total(values["bytes"])]
-        columns = [pa.array(docs, ids), *[pa.array(w.astype(np.int64)) for w in whole], pa.array(total(values["base"])), pa.array(total(values["model"]))]
-        return pa.table(columns, names=[id_col, "n_tokens", "n_known", "n_bytes", "base_score", "score"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, sums = {}, defaultdict(lambda: np.zeros((5, DOCS)))
+        for batch in batches:
+            block, places, listed = batch.columns[:3]
+            values = [np.ones(batch.num_rows), *(np.array(c).astype(np.float64) for c in batch.columns[3:])]
+            pairs = np.frombuffer(b"".join(places.to_pylist()), "<u2").reshape(-1, 2)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(np.frombuffer(places.buffers()[1], np.int32)[places.offset :][: batch.num_rows + 1]) // 4)
+            keys, at = np.unique(np.array(block), return_inverse=True)
+            cell = at[row] * DOCS + pairs[:, 0]
+            for i, value in enumerate(values):
+                total = np.bincount(cell, weights=pairs[:, 1] * value[row], minlength=len(keys) * DOCS).reshape(-1, DOCS)
+                for key, part in zip(keys.tolist(), total, strict=True):
+                    sums[key][i] += part
+            for i in np.flatnonzero(listed.is_valid().to_numpy(zero_copy_only=False)):
+                docs[block[i].as_py()] = listed[i].as_py()
+        for key, total in sums.items():
+            whole = [pa.array(x[: len(docs[key])].astype(np.int64)) for x in total[:3]]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[key], ids), *whole, *(pa.array(x[: len(docs[key])]) for x in total[3:])], names)
 
     return run
 
@@ -268,10 +277,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             yield pa.RecordBatch.from_arrays(values, ["word", "known", "bytes", "base", "model"])
 
     scored = words.mapInArrow(run, "word binary, known int, bytes int, base double, model double")
-    found = blocks.join(scored, "word").select("block", "places", F.octet_length("places").alias("size"), "docs", "known", "bytes", "base", "model")
-    out = found.groupBy("block").applyInArrow(
-        _sum_documents(kind, id_col), f"`{id_col}` {kind}, n_tokens long, n_known long, n_bytes long, base_score double, score double"
-    )
+    found = blocks.join(scored, "word").select("block", "places", "docs", "known", "bytes", "base", "model").repartition("block")
+    names = [id_col, "n_tokens", "n_known", "n_bytes", "base_score", "score"]
+    out = found.mapInArrow(_sum_documents(kind, names), f"`{id_col}` {kind}, n_tokens long, n_known long, n_bytes long, base_score double, score double")
     return out.select(
         id_col, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score",
         (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
