@@ -46,6 +46,8 @@ class TokenCounter(WordBPE):
         merged = iter(super().merge([p for p in pretokens if p not in self.single]))
         return [ANY if p in self.single else next(merged) for p in pretokens]
 
+    _learn_ascii = WordBPE._learn_each  # merges only what is no shortcut
+
 
 def count_tokens(docs: DataFrame, spec: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit``).

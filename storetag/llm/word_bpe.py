@@ -2,7 +2,8 @@
 
 The library spends most of its time on words it has seen before and on tracking character offsets.
 Here each distinct word is encoded once: unknown words are cut into pre-tokens, all of which go to the
-library's merge model in one call, and the result is remembered.
+library's merge model in one call, and the result is remembered. Words of ASCII characters, nearly all in most
+corpora, take this way as whole Arrow arrays, without Python code for each word.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class WordBPE:
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s.get("invert")]
         if not suffix or len(patterns) != 1 or {"type": "Lowercase"} not in (config["normalizer"] or {}).get("normalizers", []):
             raise ValueError("the tokenizer must lower-case, split by one pattern and mark word ends")
-        self.pattern = regex.compile(patterns[0])
+        self.pattern, self.cut = regex.compile(patterns[0]), patterns[0]
         self.model = Tokenizer.from_str(json.dumps(config | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}))
         self.alphabet = {b: c for b, c in _byte_alphabet().items() if b != 32}
         vocab = self.library.get_vocab()
@@ -90,6 +91,22 @@ class WordBPE:
             for w, c in zip(words, cut, strict=True)
         ]
 
+    def _learn_each(self, words: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The ids of some distinct words in a row, and how many each word has."""
+        learned = self._learn(words.to_pylist())
+        return b"".join(learned), np.fromiter(map(len, learned), np.int64, len(learned)) // 4
+
+    def _learn_ascii(self, words: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The same for lower-case words of visible ASCII characters, which byte-level vocabularies hold as they are."""
+        if not len(words):
+            return b"", np.empty(0, np.int64)
+        pretokens = pc.replace_substring_regex(words, self.cut, r"\0 ")
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(words), 500), len(words)], pa.int32()), pretokens)
+        found = self.model.encode_batch_fast(pc.binary_join(groups, "").to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        last = np.cumsum(pc.count_substring(pretokens, " ").to_numpy()) - 1
+        return ids.tobytes(), np.diff(np.flatnonzero(self.ends[ids])[last] + 1, prepend=0)
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some texts at a time, the ids of all of them in a row and where each whole text ends in it.
         NULL counts as empty."""
@@ -114,15 +131,18 @@ class WordBPE:
         found = texts.flatten().dictionary_encode()
         words, place = found.dictionary, found.indices.to_numpy()
         at = pc.index_in(words, value_set=self.known)
-        new = at.is_null().to_numpy(zero_copy_only=False)
-        fresh = words.filter(at.is_null())
-        learned = self._learn(fresh.to_pylist())
+        new = np.flatnonzero(at.is_null().to_numpy(zero_copy_only=False))
+        fresh = words.take(pa.array(new))
+        simple = pc.match_substring_regex(fresh, "^[!-~]+$")
+        first, rest = fresh.filter(simple), fresh.filter(pc.invert(simple))
+        (data, added), (more, others) = self._learn_ascii(first), self._learn_each(rest)
         # where the ids of each distinct word start, and how many there are
-        data, held = self.data + b"".join(learned), len(self.data) // 4
-        added = np.fromiter(map(len, learned), np.int64, len(learned)) // 4
+        held, added, fresh = len(self.data) // 4, np.concatenate([added, others]), pa.concat_arrays([first, rest])
+        data = b"".join([self.data, data, more])
         starts, sizes = np.concatenate([self.starts, held + np.cumsum(added) - added]), np.concatenate([self.sizes, added])
         entry = at.fill_null(0).to_numpy().astype(np.int64)
-        entry[new] = len(self.known) + np.arange(len(learned))
+        simple = simple.to_numpy(zero_copy_only=False)
+        entry[np.concatenate([new[simple], new[~simple]])] = len(self.known) + np.arange(len(new))
         if len(self.known) < REMEMBERED:
             self.known, self.data, self.starts, self.sizes = pa.concat_arrays([self.known, fresh]), data, starts, sizes
         n = sizes[entry][place]
