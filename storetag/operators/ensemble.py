@@ -136,6 +136,7 @@ def stack_features(scores: DataFrame, labeled: DataFrame, models: Sequence[str]
 def model_agreement(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """How often two models give the same flag, per unordered model pair and label.
 
+    A pair without a common id has zero cells and a NULL rate for every label.
     Each id has at most one counting row per model, so the self-join on id pairs a
     bounded number of rows per id (the number of model pairs).
     """
@@ -148,7 +149,10 @@ def model_agreement(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -
         both = usable(f"a_{c}") & usable(f"b_{c}")
         aggs += [F.count_if(both).alias(f"_n_{c}"),
                  F.count_if(both & (threshold(f"a_{c}") == threshold(f"b_{c}"))).alias(f"_a_{c}")]
-    g = pairs.groupBy("model_a", "model_b").agg(*aggs)
+    # every pair of models, from one row that holds their names
+    names = u.agg(F.collect_set("model").alias("_all")).select("_all", F.explode("_all").alias("model_a"))
+    every = names.select("model_a", F.explode(F.filter("_all", lambda m: m > F.col("model_a"))).alias("model_b"))
+    g = every.join(pairs.groupBy("model_a", "model_b").agg(*aggs), ["model_a", "model_b"], "left").fillna(0)
     return g.select("model_a", "model_b", F.explode(F.array(*[
         F.struct(F.lit(c).alias("label"), F.col(f"_n_{c}").cast("long").alias("cells"),
                  F.col(f"_a_{c}").cast("long").alias("agree"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storetag.functions.exprs import sigmoid, threshold, usable
+from storetag.operators.ensemble import unique_model_rows
 from storetag.operators.logistic import fit_logistic
+from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
 COEF_SCHEMA = T.StructType([T.StructField("label", T.StringType()), T.StructField("feature", T.StringType()),
                             T.StructField("weight", T.DoubleType())])
@@ -77,6 +79,32 @@ def stack_predict(features: DataFrame, coefficients: DataFrame, models: Sequence
     return j.select("id", "label", s.alias("score"), F.when(s > 0.5, 1).otherwise(0).cast("int").alias("pred"))
 
 
+def stacked_vote(scores: DataFrame, coefficients: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The stacking model's nine flags for every id that any of ``models`` has exactly one row for.
+
+    A flag is 0 where a model has no single row or no usable score for it, and for labels without
+    coefficients. name and storetype come from the first model with a single row.
+    """
+    # one weight per label and feature
+    weight = {(r["label"], r["feature"]): r["weight"] for r in coefficients.collect()}
+    rows = unique_model_rows(scores, models).groupBy("id").agg(*[
+        F.max(F.when(F.col("model") == m, F.struct("name", "storetype", *SCORE_COLUMNS))).alias(f"_m{i}")
+        for i, m in enumerate(models)])
+
+    def flag(label: str, score: str):
+        if (label, "bias") not in weight:
+            return F.lit(0)
+        z, known = F.lit(weight[label, "bias"]), F.lit(True)
+        for i, m in enumerate(models):
+            s = F.col(f"_m{i}")[score]
+            z, known = z + F.lit(weight[label, m]) * s, known & usable(s)
+        return F.when(known & (sigmoid(z) > 0.5), 1).otherwise(0)
+
+    first = F.coalesce(*[F.col(f"_m{i}") for i in range(len(models))])
+    return rows.select("id", first["name"].alias("name"), first["storetype"].alias("storetype"),
+                       *[flag(f, s).cast("int").alias(p) for f, s, p in zip(FLAG_COLUMNS, SCORE_COLUMNS, PRED_COLUMNS)])
+
+
 def kfold_select(features: DataFrame, folds: DataFrame, models: Sequence[str],
                  settings: Sequence[float] = (1e-4, 1e-2, 1.0), steps: int = 6, n_folds: int = 5) -> DataFrame:
     """Choose the L2 strength of the stacker by k-fold cross-validation.

@@ -17,7 +17,3 @@ def reference_sql(name: str) -> str:
     """DuckDB SQL stating what query ``name`` returns, over views named like the input tables."""
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
-
-
-def available_sql() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ from storetag.operators import prepare as P
 from storetag.operators import stacking as ST
 from storetag.plans.extract import candidate_rows, write_table
 from storetag.operators.prepare import candidate_known_flags as known_flags
-from storetag.session import fresh_path, shared_dir
+from storetag.session import fresh_path
 from storetag.sources.tables import Tables
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
@@ -208,34 +206,32 @@ def fit_stacker(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DE
     return write_table(coef, out or fresh_path(spark, "stacker"))
 
 
-# Bump when the stacker's fitting changes, so coefficients saved by older code are not reused.
-STACKER_VERSION = 1
+def _coefficients(spark: SparkSession, data_dir: str, models: Sequence[str], saved: str | None) -> DataFrame:
+    return spark.read.schema(ST.COEF_SCHEMA).parquet(saved) if saved else fit_stacker(spark, data_dir, models)
 
 
-def ensure_stacker(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> str:
-    """Path of the saved stacking coefficients for these tables; fitted once and then reused."""
-    key = hashlib.md5(f"{STACKER_VERSION}:{','.join(models)}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
-    path = f"{shared_dir(spark).rstrip('/')}/models/stacker-{key}"
-    try:
-        spark.read.schema(ST.COEF_SCHEMA).parquet(path).limit(1).count()
-    except Exception:
-        fit_stacker(spark, data_dir, models, out=path)
-    return path
+def stack_predict(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS,
+                  coefficients: str | None = None) -> DataFrame:
+    """Scores and flags of every complete stacking row, by the coefficients saved at the path
+    ``coefficients`` or fitted anew."""
+    return ST.stack_predict(stack_features(spark, data_dir, models), _coefficients(spark, data_dir, models, coefficients), models)
 
 
-def stack_predict(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> DataFrame:
-    """Scores and flags of the saved stacking model for every complete stacking row."""
-    coef = spark.read.schema(ST.COEF_SCHEMA).parquet(ensure_stacker(spark, data_dir, models))
-    return ST.stack_predict(stack_features(spark, data_dir, models), coef, models)
+def stacked_vote(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS,
+                 coefficients: str | None = None, out: str | None = None) -> DataFrame:
+    """The nine published flags of every scored store by the stacking model, written as a table.
 
+    The coefficients are read from the path ``coefficients`` or fitted anew and saved."""
+    votes = ST.stacked_vote(Tables(spark, data_dir).model_scores, _coefficients(spark, data_dir, models, coefficients), models)
+    return write_table(votes, out or fresh_path(spark, "stacked_vote"))
 
-def model_store(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> DataFrame:
-    """Save the stacking coefficients as a table and reload them in a new session."""
-    coef = spark.read.schema(ST.COEF_SCHEMA).parquet(ensure_stacker(spark, data_dir, models))
+
+def model_store(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS,
+                coefficients: str | None = None) -> DataFrame:
+    """Save given or freshly fitted stacking coefficients as a table and reload them in a new session."""
     path = fresh_path(spark, "stacker_store")
-    coef.write.mode("overwrite").parquet(path)
-    other = spark.newSession()
-    return other.read.schema(ST.COEF_SCHEMA).parquet(path)
+    write_table(_coefficients(spark, data_dir, models, coefficients), path)
+    return spark.newSession().read.schema(ST.COEF_SCHEMA).parquet(path)
 
 
 def kfold_select(spark: SparkSession, data_dir: str, models: Sequence[str] = E.DEFAULT_STACK_MODELS) -> DataFrame:

@@ -41,12 +41,6 @@ def training_table(spark: SparkSession, data_dir: str, out: str | None = None) -
     return table
 
 
-def training_table_report(table: DataFrame) -> dict:
-    """Positives per label of a written training table, as a small dict for logs."""
-    row = table.agg(*[F.sum(f).alias(f) for f in FLAG_COLUMNS], F.count(F.lit(1)).alias("rows")).first()
-    return {"rows": row["rows"], **{lab: row[f] or 0 for lab, f in zip(LABELS, FLAG_COLUMNS)}}
-
-
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return P.stage_counts(P.training_extract(t.store_skus, t.sku_labels, t.stores))

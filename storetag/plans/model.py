@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +13,10 @@ from storetag.operators import text as TX
 from storetag.operators.metrics import all_binary, cell_log_loss, multilabel_metrics
 from storetag.operators.profile import label_weights
 from storetag.plans.extract import candidate_rows, write_table
-from storetag.session import fresh_path, shared_dir
+from storetag.session import fresh_path
 from storetag.sources.tables import Tables
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
-# Bump when the model's format or fitting changes, so saved models of older code are not reused.
-MODEL_VERSION = 2
 ENCODER_DIM = 32
 ENCODER_SEED = 7
 SCORE_NAMES = [f"s_{c}" for c in SCORE_COLUMNS]
@@ -59,11 +54,6 @@ def _training_weights(rows: DataFrame) -> list[float]:
     return [float(w.get(f) or 0.0) for f in FLAG_COLUMNS]
 
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.md5(f"{MODEL_VERSION}:{os.path.abspath(data_dir)}".encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/models/prototype-{key}"
-
-
 def fit_and_save(spark: SparkSession, data_dir: str, path: str, epochs: int = 20, lr: float = 2e-4,
                  encoder: Encoder | None = None) -> DataFrame:
     """Fit the prototype model on 'train', select on 'valid', save parameters and history."""
@@ -89,22 +79,16 @@ def load_model(spark: SparkSession, path: str) -> tuple[dict, dict]:
     return PM.rows_to_params(rows)
 
 
-def ensure_model(spark: SparkSession, data_dir: str) -> str:
-    """Path of the saved prototype model for these tables; fitted once and then reused."""
-    path = _model_path(spark, data_dir)
-    try:
-        spark.read.parquet(f"{path}/history").limit(1).count()
-        spark.read.parquet(f"{path}/params").limit(1).count()
-        return path
-    except Exception:
-        fit_and_save(spark, data_dir, path)
-        return path
+def fit_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the prototype model on the current tables; returns the path it is saved at."""
+    path = fresh_path(spark, "prototype_model")
+    fit_and_save(spark, data_dir, path)
+    return path
 
 
 def fit_prototype_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch history of a fresh fit; the best epoch's parameters are saved as a model table."""
-    path = fresh_path(spark, "prototype_model")
-    return fit_and_save(spark, data_dir, path)
+    return spark.read.parquet(f"{fit_model(spark, data_dir)}/history")
 
 
 def select_best_epoch_from(history: DataFrame) -> DataFrame:
@@ -113,8 +97,9 @@ def select_best_epoch_from(history: DataFrame) -> DataFrame:
     return ok.orderBy(F.col("valid_accuracy").desc(), F.col("epoch").asc()).limit(1).select("epoch", "valid_accuracy")
 
 
-def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = ensure_model(spark, data_dir)
+def select_best_epoch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The best epoch of the model saved at ``model_path``, or of a fresh fit."""
+    path = model_path or fit_model(spark, data_dir)
     return select_best_epoch_from(spark.read.parquet(f"{path}/history"))
 
 
@@ -126,7 +111,7 @@ def _encoder_for(spark, data_dir, meta) -> Encoder:
 def scores_of(df: DataFrame, spark: SparkSession, data_dir: str, path: str | None = None,
               encoder: Encoder | None = None) -> DataFrame:
     """Add the nine model scores (s_*) and flags (pred_*) to rows with name and storetype."""
-    path = path or ensure_model(spark, data_dir)
+    path = path or fit_model(spark, data_dir)
     p, meta = load_model(spark, path)
     enc = encoder or _encoder_for(spark, data_dir, meta)
     feats = enc.features(df)
@@ -143,16 +128,20 @@ def candidates_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("id", "_m.name", "_m.storetype")
 
 
-def batch_predict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score every candidate store once with the saved model; the score table is written."""
-    path = ensure_model(spark, data_dir)
+def batch_predict(spark: SparkSession, data_dir: str, out: str | None = None,
+                  model_path: str | None = None) -> DataFrame:
+    """Score every candidate store once with the model saved at ``model_path``, or with a fresh fit;
+    the score table is written."""
+    path = model_path or fit_model(spark, data_dir)
     scored = scores_of(candidates_to_score(spark, data_dir), spark, data_dir, path)
     return write_table(scored, out or fresh_path(spark, "candidate_scores"))
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Loss and metrics of the saved model on the whole test split; test predictions are written."""
-    path = ensure_model(spark, data_dir)
+def evaluate_model(spark: SparkSession, data_dir: str, out: str | None = None,
+                   model_path: str | None = None) -> DataFrame:
+    """Loss and metrics on the whole test split of the model saved at ``model_path``, or of a fresh fit;
+    test predictions are written."""
+    path = model_path or fit_model(spark, data_dir)
     _, meta = load_model(spark, path)
     weights = [meta.get(f"weight_{i}", 1.0) for i in range(len(FLAG_COLUMNS))]
     test = model_rows(spark, data_dir).filter(F.col("split") == "test")
@@ -175,18 +164,18 @@ def embed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Encoder(t.token_vocab).features(pairs).select("name", "storetype", "features")
 
 
-def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encoder features mapped by the saved model's projection to 128 values per pair."""
-    path = ensure_model(spark, data_dir)
+def project_features(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encoder features mapped by the projection of a saved or freshly fitted model to 128 values per pair."""
+    path = model_path or fit_model(spark, data_dir)
     p, _ = load_model(spark, path)
     emb = embed_names(spark, data_dir)
     return emb.select("name", "storetype", PM.project_column("features", p["W"], p["b"]).alias("projected"))
 
 
-def score_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_head(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores of the labeled stores: normalised prototype distances, mixed and squashed per label."""
     rows = model_rows(spark, data_dir).select("id", "name", "storetype", "split")
-    return scores_of(rows, spark, data_dir).drop(*PRED_COLUMNS)
+    return scores_of(rows, spark, data_dir, model_path).drop(*PRED_COLUMNS)
 
 
 def prototype_distances(spark: SparkSession, data_dir: str, dim: int = 32, max_classes: int = 10_000) -> DataFrame:

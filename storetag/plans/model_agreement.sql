@@ -1,4 +1,4 @@
--- How often two models give the same flag.
+-- How often two models give the same flag; pairs without a common id have zero cells.
 WITH uniq AS (
   SELECT * EXCLUDE (n) FROM (SELECT *, count(*) OVER (PARTITION BY model, id) AS n FROM model_scores) WHERE n = 1
 ), c AS (
@@ -29,5 +29,9 @@ WITH uniq AS (
   UNION ALL SELECT a.model AS model_a, b.model AS model_b, 'special' AS label, count(*) FILTER (WHERE (a.special IS NOT NULL AND NOT isnan(a.special)) AND (b.special IS NOT NULL AND NOT isnan(b.special))) AS cells,
     count(*) FILTER (WHERE (a.special IS NOT NULL AND NOT isnan(a.special)) AND (b.special IS NOT NULL AND NOT isnan(b.special)) AND (CASE WHEN (a.special IS NOT NULL AND NOT isnan(a.special)) AND a.special > 0.5 THEN 1 ELSE 0 END) = (CASE WHEN (b.special IS NOT NULL AND NOT isnan(b.special)) AND b.special > 0.5 THEN 1 ELSE 0 END)) AS agree
   FROM uniq a JOIN uniq b ON a.id = b.id AND a.model < b.model GROUP BY a.model, b.model
-)
-SELECT model_a, model_b, label, cells::BIGINT AS cells, agree::BIGINT AS agree, CASE WHEN cells > 0 THEN agree / cells END AS rate FROM c
+), models AS (SELECT DISTINCT model FROM uniq),
+labels AS (SELECT unnest(['plant', 'juice', 'protein', 'flavored', 'tea', 'carbonated', 'coffee', 'water', 'special']) AS label)
+SELECT a.model AS model_a, b.model AS model_b, l.label, coalesce(c.cells, 0)::BIGINT AS cells, coalesce(c.agree, 0)::BIGINT AS agree,
+  CASE WHEN c.cells > 0 THEN c.agree / c.cells END AS rate
+FROM models a JOIN models b ON a.model < b.model CROSS JOIN labels l
+LEFT JOIN c ON c.model_a = a.model AND c.model_b = b.model AND c.label = l.label

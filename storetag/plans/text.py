@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetag.functions.exprs import not_blank
@@ -119,14 +119,21 @@ def augment_text(spark: SparkSession, data_dir: str, num_aug: float = 9, seed: i
 
 def augment_training_set(spark: SparkSession, data_dir: str, num_aug: float = 9, seed: int = 2023,
                          out: str | None = None) -> DataFrame:
-    """Augmented train rows plus untouched valid and test rows, written as a table."""
+    """Augmented train rows plus every valid and test row, written as a table.
+
+    Held-out rows are never augmented; several distinct rows of one id are told apart by ``variant``.
+    """
     t = Tables(spark, data_dir)
-    split = S.split_train_valid_test(t.labeled_stores).select("id", "split").distinct()
-    rows = augmentation_input(spark, data_dir).join(split, "id", "inner")
-    train = _augmented(rows.filter(F.col("split") == "train").drop("split"), num_aug, seed).withColumn(
+    split = S.split_train_valid_test(t.labeled_stores)
+    in_train = split.filter(F.col("split") == "train").select("id").distinct()
+    train = _augmented(augmentation_input(spark, data_dir).join(in_train, "id", "left_semi"), num_aug, seed).withColumn(
         "split", F.lit("train"))
-    held = rows.filter(F.col("split") != "train").select(
-        "id", F.lit(0).alias("variant"), F.lit(True).alias("is_original"), F.array_join("words", " ").alias("text"),
+    words, stops = TX.dictionary_words(t.lexicon)
+    text = TX.strip_stop_words(TX.segment(TX.clean_text("name"), words), stops)
+    order = [F.asc_nulls_first(c) for c in ("name", "storetype", *FLAG_COLUMNS)]
+    number = F.row_number().over(Window.partitionBy("id").orderBy(*order)) - 1
+    held = split.filter(F.col("split") != "train").select(
+        "id", number.alias("variant"), F.lit(True).alias("is_original"), F.array_join(TX.words_of(text), " ").alias("text"),
         *AUGMENT_CARRY, "split")
     both = train.unionByName(held).select("id", "variant", "is_original", "text", "storetype", "split", *FLAG_COLUMNS)
     return write_table(both, out or fresh_path(spark, "augmented_training_set"))

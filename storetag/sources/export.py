@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetag.session import checkpointed
+from storetag.sources.tables import read_if_present
 
 CHUNK_COL = "_chunk"
 
 
 def _done_chunks(spark, path: str) -> set[int]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{path}/_done").select(CHUNK_COL).distinct().collect()}
-    except Exception:
-        return set()
+    done = read_if_present(spark, f"{CHUNK_COL} int", f"{path}/_done")
+    return set() if done is None else {r[0] for r in done.distinct().collect()}
 
 
 def resumable_export(df: DataFrame, path: str, key: str, rows_per_file: int = 1_000_000,
@@ -31,9 +30,11 @@ def resumable_export(df: DataFrame, path: str, key: str, rows_per_file: int = 1_
     spark = df.sparkSession
     meta_path = f"{path}/_meta"
     staged = None
-    try:
-        n_chunks = spark.read.parquet(meta_path).first()["chunks"]
-    except Exception:
+    meta = read_if_present(spark, "chunks int", meta_path)
+    first = None if meta is None else meta.first()
+    if first is not None:
+        n_chunks = first["chunks"]
+    else:
         # computed once per run in the shared checkpoint folder; the count and every chunk read it
         staged = checkpointed(df)
         n_chunks = max(1, -(-staged.count() // rows_per_file))

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from storetag.plans import ensemble as EN
-from storetag.plans import io
+from storetag.plans import io, model, tagging
 from storetag.session import fresh_path
+from storetag.sources import lake
 from storetag.sources.tables import Tables
 from tests.oracle import spark_rows
 
@@ -85,12 +86,19 @@ def test_resume_export_exactly_once(spark, sf001):
         assert pq.read_metadata(f).num_rows <= 1000
 
 
-def test_tagging_publishes_scored_stores_only(spark, sf001):
-    from storetag.plans import model, tagging
-    from storetag.session import fresh_path
-    from storetag.sources import lake
+def test_merge_ignores_a_half_written_snapshot(spark):
+    # made-up rows for the test
+    path = fresh_path(spark, "merge_stop_test")
+    old = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "id string, v int")
+    lake.merge(old, path, ["id"])
+    old.limit(1).write.parquet(f"{path}/snapshots/left-by-a-stopped-run")
+    lake.merge(spark.createDataFrame([("b", 2), ("d", 2)], "id string, v int"), path, ["id"])
+    assert sorted(map(tuple, lake.current_snapshot(spark, path).collect())) == [("a", 1), ("b", 2), ("c", 1), ("d", 2)]
+
 
+def test_tagging_publishes_scored_stores_only(spark, sf001):
     path = fresh_path(spark, "tagged")
-    scored = tagging.tag_stores(spark, sf001, lake_path=path)
-    published = lake.merge(scored.limit(0), path, ["id"])
-    assert published.count() == scored.count() == model.batch_predict(spark, sf001).count()
+    for _ in range(2):
+        tagging.tag_stores(spark, sf001, path=path)
+    published = [r["id"] for r in lake.current_snapshot(spark, path).collect()]
+    assert sorted(published) == sorted(r["id"] for r in model.candidates_to_score(spark, sf001).collect())

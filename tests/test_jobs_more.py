@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from storetag.operators import text as TX
+from storetag.operators.sampling import split_train_valid_test
 from storetag.plans import model as M
 from storetag.plans import streaming_jobs as SJ
-from storetag.plans import tagging
 from storetag.plans import text as T
 from storetag.sources.tables import Tables, read_lexicon_files
+from tests.oracle import spark_rows
 
 
 def test_fit_word_vectors(spark, sf001):
@@ -45,18 +46,18 @@ def test_select_best_epoch_ignores_nan(spark):
 
 def test_augment_training_set_shape(spark, sf001):
     out = T.augment_training_set(spark, sf001)
-    per = {r["split"]: (r["ids"], r["rows"]) for r in out.groupBy("split").agg(
-        F.countDistinct("id").alias("ids"), F.count(F.lit(1)).alias("rows")).collect()}
-    assert per["valid"][0] == per["valid"][1] and per["test"][0] == per["test"][1]
-    assert out.filter((F.col("split") != "train") & (F.col("variant") != 0)).count() == 0
+    held = [c for c in out.columns if c not in ("variant", "is_original", "text")]
+    split = split_train_valid_test(Tables(spark, sf001).labeled_stores).filter("split <> 'train'")
+    assert spark_rows(out.filter("split <> 'train'").select(*held)) == spark_rows(split.select(*held))
+    assert out.filter("split <> 'train' AND NOT is_original").count() == 0
     counts = out.filter(F.col("split") == "train").groupBy("id").count()
     assert counts.filter(~F.col("count").isin(1, 7)).count() == 0
     assert out.select("id", "variant").distinct().count() == out.count()
 
 
 def test_stream_candidate_scoring_matches_model(spark, sf001):
-    path = M.ensure_model(spark, sf001)
-    out = SJ.stream_candidate_scoring(spark, sf001)
+    path = M.fit_model(spark, sf001)
+    out = SJ.stream_candidate_scoring(spark, sf001, model_path=path)
     assert out.select("id").distinct().count() == out.count()
     direct = M.scores_of(out.select("id", "name", "storetype"), spark, sf001, path)
     a = {r["id"]: r["s_tea"] for r in out.collect()}
@@ -64,12 +65,6 @@ def test_stream_candidate_scoring_matches_model(spark, sf001):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
 
 
-def test_tag_stores_publishes_each_scored_store_once(spark, sf001):
-    out = tagging.tag_stores(spark, sf001)
-    n = out.count()
-    assert n > 0 and out.select("id").distinct().count() == n
-
-
 def test_lexicon_files(spark, tmp_path):
     # made-up dictionary files for the test
     (tmp_path / "retail.txt").write_text("超市\n 便利店　\n\n超市\n", encoding="utf-8")

@@ -57,7 +57,7 @@ def test_model_table_round_trip(spark):
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
-    return M.ensure_model(spark, sf001)
+    return M.fit_model(spark, sf001)
 
 
 def test_fit_beats_majority_on_valid(spark, sf001, fitted):
@@ -84,7 +84,7 @@ def test_saved_model_scores_reproduce(spark, sf001, fitted):
 
 
 def test_batch_predict_one_row_per_candidate(spark, sf001, fitted):
-    out = M.batch_predict(spark, sf001)
+    out = M.batch_predict(spark, sf001, model_path=fitted)
     ids = [r["id"] for r in out.select("id").collect()]
     assert len(ids) == len(set(ids)) == M.candidates_to_score(spark, sf001).count()
     bad = out.filter(" OR ".join(f"(s_{c} > 0.5) <> (pred_{c} = 1)" for c in
@@ -94,7 +94,7 @@ def test_batch_predict_one_row_per_candidate(spark, sf001, fitted):
 
 
 def test_evaluate_model_agrees_with_metrics(spark, sf001, fitted):
-    r = M.evaluate_model(spark, sf001).first()
+    r = M.evaluate_model(spark, sf001, model_path=fitted).first()
     assert r["rows"] > 0 and 0 <= r["accuracy"] <= 1 and 0 <= r["weighted_f1"] <= 1 and r["loss"] > 0
 
 

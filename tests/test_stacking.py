@@ -10,7 +10,9 @@ from storetag.operators import ensemble as E
 from storetag.operators import sampling as S
 from storetag.operators import stacking as ST
 from storetag.plans import ensemble as EN
+from storetag.session import fresh_path
 from storetag.sources.tables import Tables
+from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS
 from tests.oracle import spark_rows
 
 MODELS = E.DEFAULT_STACK_MODELS
@@ -46,8 +48,9 @@ def test_scores_recompute_from_coefficients(spark, parts):
 
 
 def test_model_store_reloads_identically(spark, sf001):
-    saved = spark.read.parquet(EN.ensure_stacker(spark, sf001))
-    reloaded = EN.model_store(spark, sf001)
+    path = fresh_path(spark, "stacker_test")
+    saved = EN.fit_stacker(spark, sf001, out=path)
+    reloaded = EN.model_store(spark, sf001, coefficients=path)
     assert spark_rows(reloaded, places=17) == spark_rows(saved, places=17)
     feats = EN.stack_features(spark, sf001)
     a = ST.stack_predict(feats, saved, MODELS)
@@ -61,3 +64,25 @@ def test_kfold_select_picks_one_setting(spark, sf001):
     best = max(r["mean_accuracy"] for r in rows)
     assert [r for r in rows if r["chosen"]][0]["mean_accuracy"] == best
     assert all(r["folds"] == 5 for r in rows)
+
+
+def test_stacked_vote_agrees_with_label_predictions(spark, parts, sf001):
+    feats, _, coef = parts
+    scores = Tables(spark, sf001).model_scores
+    votes = {r["id"]: r for r in ST.stacked_vote(scores, coef, MODELS).collect()}
+    assert votes.keys() == {r["id"] for r in E.unique_model_rows(scores, MODELS).select("id").collect()}
+    column = dict(zip(FLAG_COLUMNS, PRED_COLUMNS))
+    known = {(r["id"], column[r["label"]]): r["pred"] for r in ST.stack_predict(feats, coef, MODELS).collect()}
+    assert known and all(votes[i][c] == p for (i, c), p in known.items())
+
+
+def test_changed_labels_change_the_predictions(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    t.model_scores.write.parquet(f"{tmp_path}/model_scores.parquet")
+    flipped = [(1 - F.col(f)).alias(f) for f in FLAG_COLUMNS]
+    labeled = t.labeled_stores
+    labeled.write.parquet(f"{tmp_path}/labeled_stores.parquet")
+    before = EN.stack_predict(spark, str(tmp_path)).agg(F.avg("pred")).first()[0]
+    labeled.select("id", "name", "storetype", *flipped).write.mode("overwrite").parquet(f"{tmp_path}/labeled_stores.parquet")
+    after = EN.stack_predict(spark, str(tmp_path)).agg(F.avg("pred")).first()[0]
+    assert abs(before + after - 1) < 0.2 and before != after
