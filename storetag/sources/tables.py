@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from storetag.vocab import FLAG_COLUMNS, SCORE_COLUMNS
+from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
 _S = T.StringType()
 _TS = T.TimestampType()
@@ -56,6 +56,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "word_vectors": T.StructType(
         [T.StructField("word", _S), T.StructField("vector", T.ArrayType(T.FloatType()))]
     ),
+    "published_labels": T.StructType(
+        [T.StructField(c, _S) for c in ("id", "name", "storetype")]
+        + [T.StructField(c, T.IntegerType()) for c in PRED_COLUMNS] + [T.StructField("published_at", _TS)]
+    ),
     "token_vocab": T.StructType([T.StructField("token", _S), T.StructField("token_id", T.IntegerType())]),
 }
 

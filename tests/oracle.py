@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["stores", "sku_labels", "store_skus", "store_categories", "labeled_stores", "model_scores",
-          "lexicon", "word_vectors", "token_vocab"]
+          "lexicon", "word_vectors", "token_vocab", "published_labels"]
 
 
 def data_root() -> str | None:
