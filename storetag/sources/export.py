@@ -5,56 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetag.session import checkpointed
 from storetag.sources.tables import read_if_present
 
-CHUNK_COL = "_chunk"
+STEP_COL = "_step"
 
 
-def _done_chunks(spark, path: str) -> set[int]:
-    done = read_if_present(spark, f"{CHUNK_COL} int", f"{path}/_done")
-    return set() if done is None else {r[0] for r in done.distinct().collect()}
-
-
-def resumable_export(df: DataFrame, path: str, key: str, rows_per_file: int = 1_000_000,
+def resumable_export(df: DataFrame, path: str, rows_per_file: int = 1_000_000, steps: int = 16,
                      stop_after: int | None = None) -> DataFrame:
-    """Write ``df`` under ``path`` in chunks of about ``rows_per_file`` rows and return all
-    exported rows read back.
+    """Export ``df`` under ``path`` in files of at most ``rows_per_file`` rows; returns all exported rows read back.
 
-    A chunk is all rows whose ``key`` hashes to it, so chunk contents are the same in
-    every run. The number of chunks is fixed by the first run and stored with the
-    markers. A chunk is written (overwriting any partial earlier attempt) and then
-    recorded as done; a restart skips done chunks. No file holds more than
-    ``rows_per_file`` rows.
+    The first run stages the rows under ``path``, dealt evenly into ``steps`` folders. Each step then reads its own
+    folder alone, writes its files (over those of a stopped attempt) and is recorded as done. A restart uses
+    the staged rows and skips recorded steps. ``stop_after`` ends a run after so many steps, as a stop would;
+    an unfinished export returns no rows.
     """
     spark = df.sparkSession
-    meta_path = f"{path}/_meta"
-    staged = None
-    meta = read_if_present(spark, "chunks int", meta_path)
-    first = None if meta is None else meta.first()
-    if first is not None:
-        n_chunks = first["chunks"]
+    staged, done_path = f"{path}/_staged", f"{path}/_done"
+    plan = read_if_present(spark, "steps int", f"{path}/_plan")
+    if plan is None:
+        # random places spread equal rows too; they are drawn once, since later runs read what is staged
+        df.withColumn(STEP_COL, F.floor(F.rand() * steps).cast("int")).write.mode("overwrite").partitionBy(STEP_COL).parquet(staged)
+        spark.createDataFrame([(steps,)], "steps int").coalesce(1).write.mode("overwrite").parquet(f"{path}/_plan")
     else:
-        # computed once per run in the shared checkpoint folder; the count and every chunk read it
-        staged = checkpointed(df)
-        n_chunks = max(1, -(-staged.count() // rows_per_file))
-        spark.createDataFrame([(n_chunks,)], "chunks int").write.mode("overwrite").parquet(meta_path)
-    done = _done_chunks(spark, path)
-    if staged is None and len(done) < n_chunks:
-        staged = checkpointed(df)
-    keyed = (staged if staged is not None else df).withColumn(
-        CHUNK_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks)).cast("int"))
-    written = 0
-    for c in range(n_chunks):
-        if c in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        (keyed.filter(F.col(CHUNK_COL) == c).drop(CHUNK_COL).write.mode("overwrite")
-         .option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/data/{CHUNK_COL}={c}"))
-        spark.createDataFrame([(c,)], f"{CHUNK_COL} int").write.mode("append").parquet(f"{path}/_done")
-        written += 1
-    done = _done_chunks(spark, path)
-    if len(done) < n_chunks:
-        return spark.createDataFrame([], df.schema)
-    return spark.read.parquet(f"{path}/data").drop(CHUNK_COL).select(*df.columns)
+        steps = plan.first()[0]
+    marks = read_if_present(spark, f"{STEP_COL} int", done_path)
+    done = set() if marks is None else {r[0] for r in marks.distinct().collect()}
+    for step in [s for s in range(steps) if s not in done][:stop_after]:
+        rows = read_if_present(spark, df.schema, f"{staged}/{STEP_COL}={step}")
+        if rows is not None:
+            files = -(-rows.count() // rows_per_file)
+            rows.repartition(files).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(
+                f"{path}/data/{STEP_COL}={step}")
+        spark.createDataFrame([(step,)], f"{STEP_COL} int").coalesce(1).write.mode("append").parquet(done_path)
+        done.add(step)
+    back = read_if_present(spark, df.schema, f"{path}/data/*") if len(done) == steps else None
+    return spark.createDataFrame([], df.schema) if back is None else back

@@ -74,7 +74,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, schema: str | T.StructType, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where that path does not exist; any other error is raised."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from storetag.plans import ensemble as EN
-from storetag.plans import io, model, tagging
+from storetag.plans import io, model, reference_sql, tagging
 from storetag.session import fresh_path
-from storetag.sources import lake
+from storetag.sources import jdbc, lake
 from storetag.sources.tables import Tables
-from tests.oracle import spark_rows
+from storetag.vocab import PRED_COLUMNS
+from tests.oracle import assert_same, spark_rows
 
 
 def test_csv_round_trip_is_lossless(spark, odd):
@@ -46,6 +47,20 @@ def test_publish_serving_replaces_contents(spark, sf001):
         assert rows == n and pos == votes.filter(F.col(c) == 1).count()
 
 
+def test_publishing_keeps_the_table_definition(spark, sf001):
+    url = io.local_serving_url(spark)
+    flags = ", ".join(f'"{c}" SMALLINT' for c in PRED_COLUMNS)
+    jdbc.run_statements(spark, url, [f'CREATE TABLE defined ("id" VARCHAR(20) PRIMARY KEY, "storetype" VARCHAR(90), "name" CLOB, {flags})'])
+    for _ in range(2):
+        assert spark_rows(io.publish_serving(spark, sf001, url=url, table="defined")) == spark_rows(EN.vote_rows(spark, sf001))
+    with jdbc.connection(spark, url) as opened:
+        assert opened.getMetaData().getPrimaryKeys(None, None, "DEFINED").next()
+
+
+def test_output_table_life(spark, odd):
+    assert_same(io.ensure_output_table(spark, odd), reference_sql("ensure_output_table"), odd)
+
+
 def test_lake_append_twice_keeps_both(spark, sf001):
     path = fresh_path(spark, "lake_test")
     a = io.lake_append(spark, sf001, path=path)
@@ -78,12 +93,13 @@ def test_resume_export_exactly_once(spark, sf001):
     from storetag.operators import prepare as P
     from storetag.sources.export import resumable_export
     ext = P.candidate_extract(t.stores, t.store_categories, t.store_skus, t.sku_labels)
-    partial = resumable_export(ext, path, "id", rows_per_file=1000, stop_after=2)
+    partial = resumable_export(ext, path, rows_per_file=100, steps=4, stop_after=2)
     assert partial.count() == 0
-    full = resumable_export(ext, path, "id", rows_per_file=1000)
+    # a restart exports the staged rows, so it does not matter that the source is gone by now
+    full = resumable_export(ext.limit(0), path, rows_per_file=100)
     assert spark_rows(full) == spark_rows(ext)
     for f in glob.glob(os.path.join(path, "data", "*", "*.parquet")):
-        assert pq.read_metadata(f).num_rows <= 1000
+        assert pq.read_metadata(f).num_rows <= 100
 
 
 def test_merge_ignores_a_half_written_snapshot(spark):
