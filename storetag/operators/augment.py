@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetag.functions.exprs import seeded_uniform
-from storetag.functions.joins import broadcast_if_small
 
-MAX_BROADCAST_SYNONYMS = 2_000_000
 SWAP_TRIES = 3
 INSERT_TRIES = 10
 
@@ -133,11 +131,10 @@ def synonym_insert(words: Column, syns: Column, key: Column, variant: Column, se
 def attach_synonyms(rows: DataFrame, synonyms: DataFrame, words: str = "words", key: str = "id") -> DataFrame:
     """Add ``syns``: per position of ``words``, the word's synonyms (nearest first, [] if none).
 
-    Words are exploded, looked up in the synonym table (broadcast after a size check, so
-    a very common word is no hot key), and regrouped by row key with one shuffle.
+    Words are exploded, looked up in the synonym table (adaptive execution
+    broadcasts it or splits very common words), and regrouped by row key with one shuffle.
     """
-    syn = broadcast_if_small(synonyms.select(F.col("word").alias("_w"), F.col("synonyms").alias("_s")),
-                             MAX_BROADCAST_SYNONYMS)
+    syn = synonyms.select(F.col("word").alias("_w"), F.col("synonyms").alias("_s"))
     others = [c for c in rows.columns if c != key]
     ex = rows.select(key, F.struct(*others).alias("_row"), F.posexplode_outer(words).alias("_p", "_w"))
     j = ex.join(syn, "_w", "left")

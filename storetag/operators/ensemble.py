@@ -166,12 +166,10 @@ def candidate_coverage(candidates: DataFrame, scores: DataFrame, models: Sequenc
 
     ``candidates`` holds (id, storetype) pairs; a store counts as scored when the model
     has exactly one row for its id. ``models`` defaults to the models present in
-    ``scores`` (a short list, checked).
+    ``scores`` (a short list).
     """
     if models is None:
-        from storetag.functions.joins import collect_bounded
-
-        models = sorted(r["model"] for r in collect_bounded(scores.select("model").distinct(), 10_000, "model list"))
+        models = sorted(r["model"] for r in scores.select("model").distinct().collect())
     scored = unique_model_rows(scores, models).select("model", "id")
     hits = scored.groupBy("id").agg(*[F.max(F.when(F.col("model") == m, 1).otherwise(0)).alias(f"_h{i}")
                                       for i, m in enumerate(models)])

@@ -1,10 +1,9 @@
 """Nearest words by cosine similarity, used as synonyms for text augmentation.
 
-The exact search never materialises word pairs. Candidate vectors are split into
-chunks of bounded size; each chunk is checked for size, broadcast, and scored against
-all query words with one matrix product per Arrow batch inside ``mapInPandas``, which
-keeps only the best k per query. The per-chunk winners (k per word and chunk) are then
-merged with a window partitioned by word.
+Neither search materialises word pairs or gathers vectors on the driver. Words are dealt into blocks of
+bounded size; a task compares one block of words with one block of candidates by a matrix product and keeps
+only the best k per word, and the winners are then merged. The exact search compares every block with every
+other, the approximate one only blocks of the same or a near cell.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storetag.functions.joins import collect_bounded
 from storetag.session import checkpointed
 
 NEIGHBOR_SCHEMA = T.StructType([
@@ -69,40 +67,40 @@ def top_k_against(queries: pd.DataFrame, words: np.ndarray, unit: np.ndarray, k:
                          "cosine": out_c})
 
 
-def similar_words(vectors: DataFrame, k: int = 3, chunk_rows: int = 50_000) -> DataFrame:
-    """Top-k other words by cosine for every word with a usable vector (same length only)."""
-    spark = vectors.sparkSession
-    usable = checkpointed(usable_vectors(vectors))
-    dims = [r["dim"] for r in usable.select("dim").distinct().collect()]
-    parts = []
-    for dim in dims:
-        cand_all = usable.filter(F.col("dim") == dim)
-        n = cand_all.count()
-        n_chunks = max(1, -(-n // chunk_rows))
-        for chunk in range(n_chunks):
-            cand = cand_all.filter(F.pmod(F.xxhash64("word"), F.lit(n_chunks)) == chunk) if n_chunks > 1 else cand_all
-            rows = collect_bounded(cand.select("word", "vector"), chunk_rows * 2, "candidate chunk")
-            rows.sort(key=lambda r: r["word"])
-            words = np.array([r["word"] for r in rows], dtype=object)
-            mat = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-            unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-            bc = spark.sparkContext.broadcast((words, unit))
-
-            def score(batches, bc=bc):
-                w, u = bc.value
-                for pdf in batches:
-                    yield top_k_against(pdf, w, u, k)
-
-            parts.append(usable.filter(F.col("dim") == dim).select("word", "vector").mapInPandas(score, NEIGHBOR_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], NEIGHBOR_SCHEMA)
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    if len(parts) == 1:
-        return allp
+def _search(queries: DataFrame, candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Compare ``queries`` with the ``candidates`` that share their ``keys`` (both: word, vector of length one) and
+    return the best k of each word."""
+    def best(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if len(q) == 0 or len(c) == 0:
+            return pd.DataFrame({"word": [], "rank": [], "similar": [], "cosine": []})
+        c = c.sort_values("c_word")
+        return top_k_against(q[["word", "vector"]], c["c_word"].to_numpy(), np.stack(c["c_vector"].to_numpy()), k)
+
+    # both sides may come from one DataFrame, so the columns of one are renamed
+    candidates = candidates.select(*[F.col(c).alias(f"c_{c}") for c in (*keys, "word", "vector")])
+    found = queries.groupBy(*keys).cogroup(candidates.groupBy(*[f"c_{c}" for c in keys])).applyInPandas(best, NEIGHBOR_SCHEMA)
     w = Window.partitionBy("word").orderBy(F.col("cosine").desc(), F.col("similar").asc())
-    return allp.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+
+
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    return checkpointed(usable_vectors(vectors).withColumn("vector", F.transform("vector", lambda x: x / norm)))
+
+
+def _dealt(rows: DataFrame, into: str, copied: str) -> DataFrame:
+    """Deal words by hash into ``into``, one of as many groups as the column of that name says, and copy them to each
+    group of ``copied``."""
+    return rows.withColumn(into, F.pmod(F.xxhash64("word"), F.col(f"{into}_groups")).cast("int")).withColumn(
+        copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}_groups") - 1)))
+
+
+def similar_words(vectors: DataFrame, k: int = 3, block_rows: int = 4_000) -> DataFrame:
+    """Top-k other words by cosine for every word with a usable vector (same length only)."""
+    unit = _unit_vectors(vectors)
+    n = F.lit(max(1, -(-unit.count() // block_rows)))
+    rows = unit.withColumns({"left_groups": n, "right_groups": n})
+    return _search(_dealt(rows, "left", "right"), _dealt(rows, "right", "left"), ["dim", "left", "right"], k)
 
 
 def synonyms_table(neighbors: DataFrame) -> DataFrame:
@@ -111,76 +109,42 @@ def synonyms_table(neighbors: DataFrame) -> DataFrame:
     return g.select("word", F.transform("_s", lambda x: x["similar"]).alias("synonyms"))
 
 
-def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, cluster_size: int = 50,
-                         block_rows: int = 2_000, query_rows: int = 2_000, seed: int = 2023,
-                         max_centroids: int = 100_000) -> DataFrame:
+def similar_words_approx(vectors: DataFrame, k: int = 3, probes: int = 8, block_rows: int = 4_000, seed: int = 2023) -> DataFrame:
     """Approximate top-k neighbours by an inverted file over k-means cells of the unit vectors.
 
-    Vectors are clustered with MLlib k-means into about n / ``cluster_size`` cells. Each
-    word is searched only against the members of its ``probes`` nearest cells. A cell's
-    members are split into blocks of about ``block_rows`` and the words probing it into
-    salts of about ``query_rows``, both sized from the cell's own counts, so one task
-    compares at most about block_rows x query_rows pairs however unbalanced the cells
-    are. Each (cell, block, salt) task computes exact cosines with a matrix product and
-    keeps the best k per query; the winners are merged per word.
+    The n vectors of one length are clustered into about the square root of n cells. Each word is compared only
+    with the members of its ``probes`` nearest cells. Members of a cell and words probing it are
+    dealt into groups of about ``block_rows``, so a task's work is bounded however unbalanced the cells are.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = vectors.sparkSession
-    base = usable_vectors(vectors)
-    norm = F.sqrt(F.aggregate(F.col("vector"), F.lit(0.0), lambda a, x: a + x * x))
-    unit = checkpointed(base.select("word", "dim", F.transform("vector", lambda x: x / norm).alias("u")))
-    parts = []
-    for dim in [r["dim"] for r in unit.select("dim").distinct().collect()]:
-        pts = unit.filter(F.col("dim") == dim)
-        n = pts.count()
-        n_cells = max(1, min(max_centroids, n // max(cluster_size, 1)))
-        km = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="_v").fit(pts.withColumn("_v", array_to_vector("u")))
-        cents = np.array([c.tolist() for c in km.clusterCenters()], dtype=np.float64)
-        n_probe = min(probes, len(cents))
-        bc = spark.sparkContext.broadcast(cents)
+    unit = _unit_vectors(vectors)
+    found = spark.createDataFrame([], NEIGHBOR_SCHEMA)
+    for dim, n in unit.groupBy("dim").count().collect():
+        points = unit.filter(F.col("dim") == dim)
+        kmeans = KMeans(k=max(1, round(n**0.5)), seed=seed, maxIter=5, featuresCol="_v")
+        centres = np.array(kmeans.fit(points.select(array_to_vector("vector").alias("_v"))).clusterCenters())
+        shared = spark.sparkContext.broadcast((centres, (centres**2).sum(1) / 2))
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def nearest_cells(u: pd.Series) -> pd.Series:
-            if len(u) == 0:
-                return pd.Series([], dtype=object)
-            x = np.stack(u.to_numpy()).astype(np.float64)
-            d = ((x[:, None, :] - bc.value[None, :, :]) ** 2).sum(-1)
-            return pd.Series(list(np.argsort(d, axis=1, kind="stable")[:, :n_probe].astype(np.int32)))
-
-        probed = checkpointed(pts.withColumn("_cells", nearest_cells("u")))
-        members0 = probed.select(F.col("_cells")[0].alias("cell"), F.col("word").alias("m_word"), F.col("u").alias("m_u"))
-        queries0 = probed.select(F.explode("_cells").alias("cell"), "word", "u")
-        sizes = (members0.groupBy("cell").agg(F.count(F.lit(1)).alias("_m"))
-                 .join(queries0.groupBy("cell").agg(F.count(F.lit(1)).alias("_q")), "cell", "inner")
-                 .select("cell", F.ceil(F.col("_m") / block_rows).cast("int").alias("_blocks"),
-                         F.ceil(F.col("_q") / query_rows).cast("int").alias("_salts")))
-        members = (members0.join(sizes, "cell")
-                   .withColumn("block", F.pmod(F.xxhash64("m_word"), F.col("_blocks")).cast("int"))
-                   .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-                   .drop("_blocks", "_salts"))
-        queries = (queries0.join(sizes, "cell")
-                   .withColumn("salt", F.pmod(F.xxhash64("word"), F.col("_salts")).cast("int"))
-                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-                   .drop("_blocks", "_salts"))
-
-        def search(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
-            if len(q) == 0 or len(m) == 0:
-                return pd.DataFrame({"word": [], "rank": [], "similar": [], "cosine": []})
-            m = m.sort_values("m_word")
-            words = m["m_word"].to_numpy()
-            unit_m = np.stack(m["m_u"].to_numpy()).astype(np.float64)
-            return top_k_against(q[["word", "u"]].rename(columns={"u": "vector"}), words, unit_m, k)
-
-        keys = ["cell", "block", "salt"]
-        parts.append(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(search, NEIGHBOR_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], NEIGHBOR_SCHEMA)
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    w = Window.partitionBy("word").orderBy(F.col("cosine").desc(), F.col("similar").asc())
-    dedup = allp.dropDuplicates(["word", "similar"])
-    return dedup.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
-        "word", "rank", "similar", "cosine")
+        def nearest_cells(column: pd.Series) -> pd.Series:
+            centres, half_norms = shared.value
+            cells = []
+            for at in range(0, len(column), QUERY_BLOCK):
+                near = np.stack(column[at:at + QUERY_BLOCK].to_numpy()) @ centres.T - half_norms
+                cells.extend(np.argsort(-near, axis=1, kind="stable")[:, :probes].astype(np.int32))
+            return pd.Series(cells, dtype=object)
+
+        probed = checkpointed(points.withColumn("cells", nearest_cells("vector")))
+        members = probed.select(F.col("cells")[0].alias("cell"), "word", "vector")
+        asking = probed.select(F.explode("cells").alias("cell"), "word", "vector")
+
+        def groups(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+        sizes = groups(asking, "left_groups").join(groups(members, "right_groups"), "cell")
+        found = found.unionByName(_search(_dealt(asking.join(sizes, "cell"), "left", "right"),
+                                          _dealt(members.join(sizes, "cell"), "right", "left"), ["cell", "left", "right"], k))
+    return found

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storetag.functions.exprs import is_binary_flag, seeded_hash_int
-from storetag.functions.joins import broadcast_if_small
 from storetag.functions.ranking import global_rank
 from storetag.session import checkpointed
 from storetag.vocab import FLAG_COLUMNS
@@ -94,7 +93,7 @@ def support_sample(labeled: DataFrame, k: int = 10, seed: int = 2023,
         need = k - counts[i]
         if need <= 0:
             continue
-        rest = pool.join(broadcast_if_small(drawn_ids, len(flags) * k), "id", "left_anti")
+        rest = pool.join(drawn_ids, "id", "left_anti")
         picked = rest.filter(F.col(f) == 1).orderBy("_u", "id").limit(need).collect()
         for row in picked:
             drawn.append(row)

@@ -3,7 +3,7 @@ stop-word removal and fixed-length token encoding.
 
 Everything runs as built-in Spark string and array expressions. The dictionary and
 the token vocabulary are small fixed lookup tables: they are read once on the driver
-(size-checked) and baked into the expression as a regular expression or a map
+and baked into the expression as a regular expression or a map
 literal, so the per-row work needs no join and no shuffle.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetag.functions.exprs import UNICODE_SPACE, unicode_trim
-from storetag.functions.joins import collect_bounded
 
 # Pass 1 of name cleaning: ASCII-bracketed text (shortest, not crossing a line feed),
 # every character that is not an ASCII letter, ASCII digit or CJK ideograph U+4E00-U+9FA5,
@@ -24,9 +23,6 @@ CLEAN_PASS_1 = r"(?d)\(.*?\)|[^a-zA-Z0-9\x{4E00}-\x{9FA5}]|丨"
 # Pass 2: an x or X between two CJK ideographs, and a lowercase x between two ASCII capitals.
 CLEAN_PASS_2 = r"(?<=[\x{4E00}-\x{9FA5}])[xX](?=[\x{4E00}-\x{9FA5}])|(?<=[A-Z])x(?=[A-Z])"
 
-MAX_LEXICON_WORDS = 200_000
-MAX_VOCAB_TOKENS = 1_000_000
-
 # Special tokens of the pair encoding.
 PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 PAIR_LENGTH = 14
@@ -83,8 +79,8 @@ def segment_pattern(words: Sequence[str]) -> str:
 
 
 def dictionary_words(lexicon: DataFrame) -> tuple[list[str], list[str]]:
-    """All dictionary words and the stop words of a lexicon, size-checked."""
-    rows = collect_bounded(lexicon_load(lexicon), MAX_LEXICON_WORDS, "lexicon")
+    """All dictionary words and the stop words of a lexicon."""
+    rows = lexicon_load(lexicon).collect()
     words = sorted({r["word"] for r in rows})
     stops = sorted({r["word"] for r in rows if r["kind"] == "stop"})
     return words, stops
@@ -119,7 +115,7 @@ def text_tokens(c: str | Column) -> Column:
 
 def vocab_map(token_vocab: DataFrame) -> tuple[Column, dict]:
     """Map literal token -> id and the ids of the special tokens."""
-    rows = collect_bounded(token_vocab.select("token", "token_id"), MAX_VOCAB_TOKENS, "token vocabulary")
+    rows = token_vocab.select("token", "token_id").collect()
     d = {r["token"]: int(r["token_id"]) for r in rows}
     missing = [t for t in (PAD, UNK, CLS, SEP) if t not in d]
     if missing:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetag.functions.exprs import not_blank
-from storetag.functions.joins import collect_bounded
 from storetag.operators import proto as PM
 from storetag.operators import sampling as S
 from storetag.operators import text as TX
@@ -75,7 +74,7 @@ def fit_and_save(spark: SparkSession, data_dir: str, path: str, epochs: int = 20
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[dict, dict]:
-    rows = collect_bounded(spark.read.schema(PM.MODEL_SCHEMA).parquet(f"{path}/params"), 100_000, "model table")
+    rows = spark.read.schema(PM.MODEL_SCHEMA).parquet(f"{path}/params").collect()
     return PM.rows_to_params(rows)
 
 
@@ -178,23 +177,16 @@ def score_head(spark: SparkSession, data_dir: str, model_path: str | None = None
     return scores_of(rows, spark, data_dir, model_path).drop(*PRED_COLUMNS)
 
 
-def prototype_distances(spark: SparkSession, data_dir: str, dim: int = 32, max_classes: int = 10_000) -> DataFrame:
+def prototype_distances(spark: SparkSession, data_dir: str, dim: int = 32) -> DataFrame:
     """Distance of every word vector to each lexicon kind's prototype (mean vector of its words)."""
     t = Tables(spark, data_dir)
     pts = t.word_vectors.filter(F.col("vector").isNotNull() & (F.size("vector") == dim)).select(
         "word", F.col("vector").cast("array<double>").alias("v"))
-    members = TX.lexicon_load(t.lexicon).select("word", "kind").distinct().join(pts, "word", "inner")
+    members = TX.lexicon_load(t.lexicon).join(pts, "word")
     per_dim = members.select("kind", F.posexplode("v").alias("i", "x")).groupBy("kind", "i").agg(F.avg("x").alias("m"))
     protos = per_dim.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("i", "m"))).alias("_p"))
-    rows = collect_bounded(protos.select("kind", F.transform("_p", lambda s: s["m"]).alias("p")), max_classes,
-                           "prototypes")
-    if not rows:
-        return spark.createDataFrame([], "word string, kind string, distance double")
-    lit_protos = F.array(*[F.struct(F.lit(r["kind"]).alias("kind"),
-                                    F.array(*[F.lit(float(x)) for x in r["p"]]).alias("p")) for r in rows])
-
-    def dist(pr):
-        sq = F.zip_with(F.col("v"), pr["p"], lambda a, b: (a - b) * (a - b))
-        return F.struct(pr["kind"].alias("kind"), F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x)).alias("distance"))
-
-    return pts.select("word", F.explode(F.transform(lit_protos, dist)).alias("_d")).select("word", "_d.kind", "_d.distance")
+    # one row holds the prototypes of all kinds, of which a lexicon has a handful
+    table = protos.agg(F.collect_list(F.struct("kind", F.col("_p.m").alias("p"))).alias("_all"))
+    squares = F.zip_with("v", "_k.p", lambda a, b: (a - b) * (a - b))
+    return pts.join(F.broadcast(table)).select("word", "v", F.explode("_all").alias("_k")).select(
+        "word", "_k.kind", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"))

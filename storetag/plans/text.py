@@ -53,14 +53,14 @@ def similar_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, dim: int = 32, min_count: int = 5,
-                     seed: int = 2023, out: str | None = None) -> DataFrame:
+                     seed: int = 2023, rows_per_task: int = 5_000, out: str | None = None) -> DataFrame:
     """Word2Vec vectors of the tokens of segmented store names, saved as a table."""
     t = Tables(spark, data_dir)
     words, _ = TX.dictionary_words(t.lexicon)
     corpus = t.stores.select(TX.segment(TX.clean_text("name"), words).alias("tokens")).filter(
         F.col("tokens").isNotNull() & (F.size("tokens") > 0))
-    # several partitions train in parallel and are merged by MLlib; one would be a single task
-    parts = max(1, min(8, spark.sparkContext.defaultParallelism))
+    # partitions train in parallel and are merged by MLlib; their number follows the corpus, not the cluster
+    parts = -(-corpus.count() // rows_per_task) or 1
     model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens", outputCol="_v",
                      maxIter=1, windowSize=3, numPartitions=parts).fit(corpus)
     vecs = model.getVectors().select("word", vector_to_array("vector").alias("vector"))

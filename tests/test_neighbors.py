@@ -1,7 +1,9 @@
 """Nearest words: exact search against brute force in DuckDB, approximate search recall."""
 
+from storetag.operators import neighbors as N
 from storetag.plans import text as T
-from tests.oracle import assert_same
+from storetag.sources.tables import Tables
+from tests.oracle import assert_same, spark_rows
 
 EXACT_SQL = """
 WITH v AS (SELECT word, vector::DOUBLE[] AS v FROM word_vectors
@@ -27,13 +29,15 @@ def test_similar_words_approx_recall(spark, sf001):
 
 
 def test_similar_words_approx_split_cells(spark, sf001):
-    from storetag.operators import neighbors as N
-    from storetag.sources.tables import Tables
-
     exact = {(r["word"], r["similar"]) for r in T.similar_words(spark, sf001).collect()}
     vectors = Tables(spark, sf001).word_vectors
-    approx = N.similar_words_approx(vectors, block_rows=16, query_rows=16).collect()
+    approx = N.similar_words_approx(vectors, block_rows=16).collect()
     got = {(r["word"], r["similar"]) for r in approx}
     assert len(exact & got) / len(exact) >= 0.9
     keys = [(r["word"], r["rank"]) for r in approx]
     assert len(keys) == len(set(keys))
+
+
+def test_exact_search_does_not_depend_on_blocks(spark, sf001):
+    vectors = Tables(spark, sf001).word_vectors
+    assert spark_rows(N.similar_words(vectors, block_rows=500)) == spark_rows(N.similar_words(vectors))
