@@ -14,6 +14,7 @@ from storetag.operators import neighbors as N
 from storetag.operators import sampling as S
 from storetag.operators import text as TX
 from storetag.operators.ensemble import unique_labeled
+from storetag.operators.keywords import type_keywords as type_words
 from storetag.plans.extract import write_table
 from storetag.session import checkpointed, fresh_path
 from storetag.sources.tables import Tables
@@ -42,6 +43,16 @@ def strip_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.stores.select("id", TX.strip_stop_words(toks, stops).alias("words"))
 
 
+def type_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of store names that tell store types apart, as a base for keyword lists."""
+    t = Tables(spark, data_dir)
+    words, stops = TX.dictionary_words(t.lexicon)
+    text = TX.strip_stop_words(TX.segment(TX.clean_text("name"), words), stops)
+    stores = t.stores.filter(not_blank("category1_new")).select(
+        F.col("category1_new").alias("storetype"), F.array_distinct(F.array_remove(TX.words_of(text), "")).alias("words"))
+    return type_words(stores.filter(F.size("words") > 0))
+
+
 def encode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pairs = t.labeled_stores.filter(not_blank("name") & not_blank("storetype")).select("name", "storetype").distinct()
