@@ -8,6 +8,7 @@ SentencePiece library on a share of the documents of every batch.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -22,6 +23,12 @@ MARK = "▁"  # stands for a space in pieces
 _NORMAL, _UNKNOWN, _CONTROL, _DEFINED = 1, 2, 3, 4  # types of pieces
 #: One document in so many is also encoded by the SentencePiece library.
 COMPARED = 64
+#: Words remembered between batches.
+REMEMBERED = 500_000
+#: A text that normalisation would change, unless it only marks spaces.
+PROBE = "  \ufb01 \uff21\u00bd\t e\u0301  "
+#: A word with the spaces before it, or the spaces at the end.
+_WORD = re.compile(" *[^ ]+| +")
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -91,6 +98,39 @@ def build(model: bytes) -> Tokenizer:
     return out
 
 
+class WordEncoder:
+    """Encodes texts with a tokenizer from ``build``, each distinct word once.
+
+    This holds where no piece spans the start of a word and texts are only changed by marking spaces. Other models
+    and texts with a mark of their own are encoded whole.
+    """
+
+    def __init__(self, model: bytes):
+        self.whole, self.word = build(model), build(model)
+        plain = self.whole.normalizer.normalize_str(PROBE) == MARK + PROBE.replace(" ", MARK)
+        self.by_word = plain and self.whole.pre_tokenizer is not None and not self.whole.get_added_tokens_decoder()
+        self.word.normalizer = normalizers.Replace(" ", MARK)
+        self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()  # words that decoding doesn't give back
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Ids of each text, and whether decoding them gives the text back."""
+        if not self.by_word or any(MARK in t for t in texts):
+            ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+            back = self.whole.decode_batch(ids, skip_special_tokens=False)
+            return [np.array(i, np.int32) for i in ids], [a == b for a, b in zip(back, texts, strict=True)]
+        if len(self.known) > REMEMBERED:
+            self.known, self.changed = {}, set()
+        split = [_WORD.findall(" " + t) if t else [] for t in texts]
+        new = list(set().union(*split).difference(self.known))
+        ids = [e.ids for e in self.word.encode_batch_fast(new, add_special_tokens=False)]
+        self.known.update((w, np.array(i, "<i4").tobytes()) for w, i in zip(new, ids, strict=True))
+        back = self.word.decode_batch(ids, skip_special_tokens=False)
+        self.changed.update(w for w, b in zip(new, back, strict=True) if w[1:] != b)
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
+        return found, [self.changed.isdisjoint(words) for words in split]
+
+
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", threads: int = 2, ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text, and ``restored``: whether decoding them gives
     the text back.
@@ -107,17 +147,17 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", threads: int =
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
         from sentencepiece import SentencePieceProcessor
 
-        tokenizer, original = build(model), SentencePieceProcessor(model_proto=model)
+        tokenizer, original = WordEncoder(model), SentencePieceProcessor(model_proto=model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column(place).to_pylist()]
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                if any(original.encode(texts[i]) != ids[i] for i in range(0, len(texts), COMPARED)):
-                    ids = original.encode(texts, num_threads=threads)
-                same = [a == b for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), texts, strict=True)]
+                ids, same = tokenizer.encode(texts)
+                if any(original.encode(texts[i]) != ids[i].tolist() for i in range(0, len(texts), COMPARED)):
+                    ids = [np.array(x, np.int32) for x in original.encode(texts, num_threads=threads)]
+                    same = [a == b for a, b in zip(original.decode([x.tolist() for x in ids]), texts, strict=True)]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                flat = np.concatenate([np.array(x, np.int32) for x in ids]) if ids else np.empty(0, np.int32)
+                flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(ends, flat), pa.array(same, pa.bool_())], names=names
                 )
