@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from storetag.llm.frames import free_name
+from storetag.llm.word_bpe import resident
 
 MARK = "▁"  # stands for a space in pieces
 _NORMAL, _UNKNOWN, _CONTROL, _DEFINED = 1, 2, 3, 4  # types of pieces
@@ -142,12 +143,14 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", threads: int =
     ids_col = free_name(docs, ids_col)
     same_col = free_name(docs, "restored")
     names, place = [*docs.columns, ids_col, same_col], docs.columns.index(text_col)
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
         from sentencepiece import SentencePieceProcessor
 
-        tokenizer, original = WordEncoder(model), SentencePieceProcessor(model_proto=model)
+        tokenizer = resident(shared, lambda: WordEncoder(shared.value["model"]))
+        original = SentencePieceProcessor(model_proto=shared.value["model"])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
