@@ -10,7 +10,7 @@ from storetag.sources.tables import read_if_present
 STEP_COL = "_step"
 
 
-def resumable_export(df: DataFrame, path: str, rows_per_file: int = 1_000_000, steps: int = 16,
+def resumable_export(df: DataFrame, path: str, rows_per_file: int = 1_000_000, steps: int = 8,
                      stop_after: int | None = None) -> DataFrame:
     """Export ``df`` under ``path`` in files of at most ``rows_per_file`` rows; returns all exported rows read back.
 
