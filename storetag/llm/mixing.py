@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from storetag.llm.frames import free_name, saved
 
-#: Labelled documents to learn from, in expectation, and features kept in the classifier.
-SAMPLE_DOCS, FEATURES = 20_000, 100
+#: Labelled documents to learn from, in expectation.
+SAMPLE_DOCS = 20_000
+#: Information (in nats, over all documents that hold it) from which a feature is no coincidence. It doesn't grow with
+#: the sample, so that what marks a domain in a small language counts too.
+SIGNIFICANT = 10.0
 #: How many times likelier a feature must be in one domain than in another.
 TELLING = 10
 #: How often a document may appear.
@@ -49,7 +52,7 @@ def _described(docs: DataFrame, text_col: str) -> tuple[DataFrame, str, str]:
 
 
 class DomainModel:
-    """Naive Bayes over the presence of the features that tell the domains apart best."""
+    """Naive Bayes over the presence of the features that clearly tell the domains apart."""
 
     def __init__(self, domains: Sequence[str], base: Sequence[float], weights: Mapping[str, Sequence[float]]):
         self.domains, self.base, self.weights = list(domains), list(base), dict(weights)
@@ -94,14 +97,15 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id
         F.when(F.col(f"n{i}") > 0, F.col(f"n{i}") * F.log(F.col(f"n{i}") / n / (max(docs_in.get(d, 0), 1) / total))).otherwise(0.0)
         for i, d in enumerate(domains)
     )
-    telling = (F.col("f") != "") & (gain > max(10.0, 0.01 * total))
-    best = counts.where(telling).orderBy(gain.desc(), "f").limit(FEATURES).collect()
     sizes = [docs_in.get(d, 0) for d in domains]
+    # common words go together, and many weak hints that repeat each other would mislead
+    p = [(F.col(f"n{i}") + 0.5) / (s + 1) for i, s in enumerate(sizes)]
+    clear = F.greatest(*p) >= TELLING * F.least(*p) if k > 1 else F.lit(False)
+    # the bounded sample bounds how many there are
+    best = counts.where((F.col("f") != "") & (gain > SIGNIFICANT) & clear).orderBy("f").collect()
     base, weights = [math.log((s + 1) / (total + k)) for s in sizes], {}
     for row in best:
         p = [(row[i + 1] + 0.5) / (s + 1) for i, s in enumerate(sizes)]
-        if max(p) < TELLING * min(p):
-            continue  # common words go together, and many weak hints that repeat each other would mislead
         weights[row["f"]] = [math.log(x / (1 - x)) for x in p]
         base = [b + math.log(1 - x) for b, x in zip(base, p, strict=True)]
     return DomainModel(domains, base, weights or {"": [0.0] * k})

@@ -187,3 +187,13 @@ def test_mix_reaches_targets_and_keeps_good_documents(spark, docs):
     assert mixed.columns == table.columns and mixed.count() == sum(copies.values())
     assert mixing.mix(docs, labels.limit(0), {"good": 1.0, "bad": 0.0})[1].count() == docs.count()
     assert mixing.mix(docs.limit(0), labels, {"good": 1.0, "bad": 0.0})[1].count() == 0
+
+
+def test_toxic_documents_are_found_in_every_language(spark):
+    marks = {"es": ["malvado"] * 9, "de": ["fies"] * 10, "en": [f"slur{i % 120}" for i in range(960)]}
+    rows = [(lang, "good", f"number {i}") for lang in marks for i in range(950)]
+    rows += [(lang, "toxic", f"number {i} {word}") for lang, words in marks.items() for i, word in enumerate(words)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, domain string, text string")
+    found = mixing.mix(table, table.select("doc_id", "domain"), {"good": 1.0, "toxic": 0.0})[1].join(table, "doc_id")
+    missed = found.where((F.col("domain") == "toxic") != (F.col("domains")["toxic"] > 0.5)).groupBy("lang", "domain").count().collect()
+    assert not missed
