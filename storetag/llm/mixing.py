@@ -28,8 +28,6 @@ SAMPLE_DOCS = 20_000
 SIGNIFICANT = 10.0
 #: How many times likelier a feature must be in one domain than in another.
 TELLING = 10
-#: How often a document may appear.
-MOST = 4.0
 
 
 def _words(text: Column) -> Column:
@@ -114,7 +112,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id
 def _rate(p: Column, steps: Sequence[Sequence[float]]) -> Column:
     rate = F.lit(1.0)
     for errors in steps:
-        rate = F.least(F.lit(MOST), F.greatest(F.lit(0.0), rate - sum(p[i] * e for i, e in enumerate(errors))))
+        rate = F.greatest(F.lit(0.0), rate - sum(p[i] * e for i, e in enumerate(errors)))
     return rate
 
 
@@ -122,7 +120,7 @@ def fit_rates(rows: DataFrame, weights: Sequence[float], tolerance: float = 1e-3
     """Errors of each gradient step over ``rows`` (``tokens``, ``p``); ``_rate`` turns them into rates.
 
     The targets are ``weights`` times the token total for which the domain of largest weight appears just
-    once; scarcer domains are repeated, up to ``MOST`` times.
+    once; scarcer domains are repeated as often as their targets ask.
     Each error is relative to the domain's tokens, which makes a full step safe. Steps end once the errors
     settle; they may settle above zero where no nonnegative rates meet all targets. Domains without
     tokens are left out.

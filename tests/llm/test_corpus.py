@@ -197,3 +197,11 @@ def test_toxic_documents_are_found_in_every_language(spark):
     found = mixing.mix(table, table.select("doc_id", "domain"), {"good": 1.0, "toxic": 0.0})[1].join(table, "doc_id")
     missed = found.where((F.col("domain") == "toxic") != (F.col("domains")["toxic"] > 0.5)).groupBy("lang", "domain").count().collect()
     assert not missed
+
+
+def test_scarce_documents_are_repeated_until_the_target_is_met(spark):
+    rows = [(i, "common" if i < 390 else "rare", f"number {i}" + " gem" * (i >= 390)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, domain string, text string")
+    found = mixing.mix(table, table.select("doc_id", "domain"), {"common": 0.5, "rare": 0.5})[1]
+    tokens = {r[0]: r[1] for r in found.groupBy(F.col("doc_id") >= 390).agg(F.sum(F.col("tokens") * F.col("rate"))).collect()}
+    assert 0.45 < tokens[True] / sum(tokens.values()) < 0.55
