@@ -1,21 +1,20 @@
 """Scoring texts with a language model that mixes bit predictors.
 
-A text is a sequence of words, each ended by a space, and one end mark. The model predicts every word
-bit by bit: five predictors look up how often a one followed in the same context (the last one to four
-bytes of the word, or all of it so far; contexts are hashed into tables). Their logits are added with
-weights that depend on the bit's place and on how well the longest context is known. The weights are learned
-online, and a final table adapts the mixed probability to what was actually observed.
-
-Predictors learn the spelling of words, so each distinct word counts once. How frequent a word is comes
-from its exact count: the model's probability is the count, less a discount, plus the share of all
-discounts that the bit predictors give to the word. Since a word's probability depends on nothing but the
-word, it is computed once per distinct word and joined back to the documents that hold it.
+A text is a sequence of bytes: its words, each ended by a space, and one more space as end mark. The model
+predicts it bit by bit from what precedes: six predictors look up how often a one followed in the same context
+(the last one to four bytes, across words; the word so far; and the word so far with the whole word before it).
+Contexts are hashed into tables. The predictors' logits are added with weights that depend on the bit's place and
+on how well the longest context is known. The weights are learned online, and a final table adapts the mixed
+probability to what was actually observed.
+
+Exact token counts, for comparison, come from an inverted list: each distinct word is looked up once and its
+value added to the documents that hold it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count as counter
 
 import numpy as np
@@ -29,16 +28,24 @@ from storetag.llm.frames import saved
 DOCS, WORDS = 8192, 1 << 22
 #: Slots of each predictor's table (a power of two), and slots that travel together when tables are added.
 SLOTS, PIECE = 1 << 18, 1 << 14
-ORDERS = 5
+ORDERS = 6
 GATES, STEPS = 32, 33
+#: Bytes that are predicted at once.
+PART = 1 << 13
 _SPACE = 32
 
 
-def _blocks(kind: str):
-    """Turn documents into an inverted list per block: for each word, where it stands and how often."""
+def _words(text: str | None) -> list[bytes]:
+    """Words between ASCII white space, A-Z lower-cased, and the end mark."""
+    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
+
+
+def _blocks(kind: str, model):
+    """Score documents by ``model`` and turn them into an inverted list per block: for each word, where it
+    stands and how often."""
     ids = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
 
-    def close(key: int, words: dict, docs: list, learn: list, found: list) -> pa.RecordBatch:
+    def close(key: int, words: dict, docs: list, learn: list, found: list, scores: list) -> pa.RecordBatch:
         cell = np.concatenate([w * DOCS + d for d, w in enumerate(found)])
         cell, times = np.unique(cell, return_counts=True)
         over = times // 65536 + 1  # repeat what two bytes can't hold
@@ -51,76 +58,106 @@ def _blocks(kind: str):
         places = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(pairs)])
         names = list(words)
         listed = pa.array([docs if w == b"" else None for w in names], pa.list_(ids))  # every text has the end mark
-        columns = [pa.array(np.full(len(names), key)), pa.array(names, pa.binary()), pa.array(learned), places, listed]
-        return pa.RecordBatch.from_arrays(columns, ["block", "word", "learned", "places", "docs"])
+        scored = pa.array([scores if w == b"" else None for w in names], pa.list_(pa.float64()))
+        columns = [pa.array(np.full(len(names), key)), pa.array(names, pa.binary()), pa.array(learned), places, listed, scored]
+        return pa.RecordBatch.from_arrays(columns, ["block", "word", "learned", "places", "docs", "scores"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         key, words = TaskContext.get().partitionId() << 32, defaultdict(counter().__next__)
-        docs, learn, found, held = [], [], [], 0
+        docs, learn, found, scores, held = [], [], [], [], 0
+        mixer = Mixer(*model.value)
         for batch in batches:
-            for doc, text, use in zip(*(c for c in batch.columns), strict=True):
-                parts = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
-                parts.append(b"")
+            values = (x for bits in _some([batch.select(["text"])]) for x in mixer.log2(bits).tolist())
+            for doc, text, use, score in zip(*(c for c in batch.columns), values, strict=True):
+                parts = _words(text.as_py())
+                scores.append(score)
                 found.append(np.fromiter(map(words.__getitem__, parts), np.int64, len(parts)))
                 docs.append(doc.as_py())
                 learn.append(bool(use.as_py()))
                 held += len(parts)
                 if len(docs) == DOCS or held >= WORDS:
-                    yield close(key, words, docs, learn, found)
+                    yield close(key, words, docs, learn, found, scores)
                     key, words = key + 1, defaultdict(counter().__next__)
-                    docs, learn, found, held = [], [], [], 0
+                    docs, learn, found, scores, held = [], [], [], [], 0
         if docs:
-            yield close(key, words, docs, learn, found)
+            yield close(key, words, docs, learn, found, scores)
 
     return run
 
 
 class _Bits:
-    """All bits of some words: for each predictor the slot its context falls into."""
+    """All bits of some texts: for each predictor the slot its context falls into."""
 
-    def __init__(self, words: list[bytes]):
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        text = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    def __init__(self, texts: list[bytes]):
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        self.text = text = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
         self.starts = np.cumsum(sizes) - sizes
-        self.text = text.astype(np.int64)
-        first = np.repeat(self.starts, sizes)
-        place = np.arange(len(text)) - first
-        context, self.contexts = np.full(len(text), 1469598103, np.uint64), []
-        for n in range(1, ORDERS):
+        every = np.arange(len(text))
+        place = every - np.repeat(self.starts, sizes)
+        self.slots = np.empty((ORDERS, len(text)), np.int32)
+
+        def keep(order: int, context: np.ndarray) -> None:
+            self.slots[order] = (context * np.uint64(0x8EBC6AF09C88C6E3) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int32) + order * SLOTS
+
+        context = np.full(len(text), 1469598103, np.uint64)
+        for n in range(1, 5):
             last = np.full(len(text), _SPACE, np.uint64)
             last[n:] = np.where(place[n:] >= n, text[:-n], _SPACE)
             context = (context ^ last) * np.uint64(0x9E3779B97F4A7C15)
-            self.contexts.append(context)
-        power = np.cumprod(np.full(int(sizes.max()), 0xD6E8FEB86659FD93, np.uint64))
-        total = np.concatenate([[0], np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[place])])[:-1].astype(np.uint64)
-        self.contexts.append((total - total[first]) * np.uint64(0xA0761D6478BD642F))
-
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Place of the bit in its byte, the bits, and their slots (predictor, byte)."""
-        for k in range(8):
-            node = ((1 << k) | (self.text >> (8 - k))).astype(np.uint64) * np.uint64(0xE7037ED1A0B428DB)
-            slots = [((c + node) * np.uint64(0x8EBC6AF09C88C6E3) >> np.uint64(46)).astype(np.int64) for c in self.contexts]
-            yield k, (self.text >> (7 - k)) & 1, np.stack(slots)
-
-
-def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Bits]]:
+            keep(n - 1, context)
+        first = place == 0
+        first[1:] |= text[:-1] == _SPACE
+        begins = np.flatnonzero(first)
+        lengths = np.diff(begins, append=len(text))
+        power = np.cumprod(np.full(int(lengths.max()), 0xD6E8FEB86659FD93, np.uint64))
+        worth = (text.astype(np.uint64) + np.uint64(1)) * power[every - np.repeat(begins, lengths)]
+        total = np.cumsum(worth) - worth
+        so_far = (total - np.repeat(total[begins], lengths)) * np.uint64(0xA0761D6478BD642F)
+        before = np.diff(total[begins], prepend=np.uint64(0))
+        before[place[begins] == 0] = 0  # a text doesn't depend on the one before it
+        keep(4, so_far)
+        keep(5, (so_far ^ np.repeat(before * np.uint64(0xE7037ED1A0B428DB), lengths)) * np.uint64(0x9E3779B97F4A7C15))
+
+    def __iter__(self) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
+        """Some bytes, the place of the bit in them, the bits, and their slots (predictor, byte)."""
+        for at in range(0, len(self.text), PART):
+            part = slice(at, at + PART)
+            text, slots = self.text[part].astype(np.int64), self.slots[:, part].astype(np.int64)
+            for k in range(8):
+                yield part, k, (text >> (7 - k)) & 1, slots ^ _NODES.take((1 << k) | (text >> (8 - k)))
+
+
+#: Where the slots of a context lie, by the bits of the byte that are known.
+_NODES = (np.arange(256, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+
+
+def _some(batches: Iterable[pa.RecordBatch]) -> Iterator[_Bits]:
+    """The texts in the first column, about a million bytes at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 5000):
-            part = batch.slice(at, 5000)
-            yield part, _Bits(part.column(0).to_pylist())
+        texts, held = [], 0
+        for text in batch.column(0):
+            texts.append(b" ".join(_words(text.as_py())))
+            held += len(texts[-1])
+            if held >= 1 << 20:
+                yield _Bits(texts)
+                texts, held = [], 0
+        if texts:
+            yield _Bits(texts)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Zeros and ones seen in every slot, in pieces."""
     table = np.zeros((ORDERS, SLOTS * 2), np.int64)
-    for _, bits in _some(batches):
-        for _, bit, slots in bits:
-            for order in range(ORDERS):
-                table[order] += np.bincount(slots[order] * 2 + bit, minlength=SLOTS * 2)
+    for bits in _some(batches):
+        text = bits.text.astype(np.int64)
+        nodes = np.concatenate([_NODES.take((1 << k) | (text >> (8 - k))) * 2 + ((text >> (7 - k)) & 1) for k in range(8)]).reshape(8, -1)
+        for order in range(ORDERS):
+            slots = (bits.slots[order].astype(np.int64) - order * SLOTS) * 2
+            table[order] += np.bincount((nodes ^ slots).ravel(), minlength=SLOTS * 2)
     if table.any():
-        pieces = table.astype("<i4").reshape(-1, PIECE * 2)
+        pieces = table.reshape(-1, PIECE * 2)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "counts"])
 
 
@@ -128,58 +165,52 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_py(), "<i8" if len(counts.as_py()) == PIECE * 16 else "<i4").astype(np.int64)
+            total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_py(), "<i8")
     yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["piece", "counts"])
 
 
 class Mixer:
     """The bit predictors' tables, the gated weights and the final adaptive table."""
 
-    def __init__(self, table: np.ndarray):
-        counts = table.astype(np.float32)  # (predictor, slot, bit)
-        zeros, ones = counts[..., 0], counts[..., 1]
+    def __init__(self, table: np.ndarray, weights: np.ndarray | None = None, seen: np.ndarray | None = None):
+        counts = table.reshape(-1, 2).astype(np.float32)  # (predictor and slot, bit)
+        zeros, ones = counts.T
         self.logits = np.log((ones + 0.2) / (zeros + 0.2))
-        # the same for a word that is part of the counts, leaving it out: by slot and the word's own bit
-        without = [np.log((ones + 0.2) / np.maximum(zeros - 0.8, 0.2)), np.log(np.maximum(ones - 0.8, 0.2) / (zeros + 0.2))]
-        self.without = np.stack(without, -1).reshape(ORDERS, -1)
-        self.level = np.minimum(np.log2(counts[-1].sum(-1) + 1), 3).astype(np.int64)
+        self.level = np.minimum(np.log2(counts[-SLOTS:].sum(-1) + 1), 3).astype(np.int64)
         self.table = table
-        self.weights = np.full((GATES, ORDERS), 0.3)
-        self.seen = np.tile(_squash(np.linspace(-8, 8, STEPS))[:, None] * [-20.0, 20.0] + [20.0, 0.0], (8, 1, 1))
-
-    def inputs(self, k: int, bit: np.ndarray, slots: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Logits of the predictors and the gate of each bit. ``own`` leaves the word itself out."""
-        table, place = (self.without, slots * 2 + bit) if own else (self.logits, slots)
-        return np.stack([table[i].take(place[i]) for i in range(ORDERS)]), k * 4 + self.level.take(slots[-1])
-
-    def mixed(self, logit: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(self.weights[:, i].take(gate) * x for i, x in enumerate(logit)), -7.99, 7.99)
-
-    def learn(self, bits: _Bits) -> None:
-        for k, bit, slots in bits:
-            logit, gate = self.inputs(k, bit, slots, True)
-            for at in range(0, len(bit), 4096):
-                part = slice(at, at + 4096)
-                x, g, b = logit[:, part], gate[part], bit[part]
-                now = self.mixed(x, g)
-                wrong = b - _squash(now)
-                size = np.bincount(g, minlength=GATES) + 50.0
-                for order in range(ORDERS):
-                    self.weights[:, order] += 0.3 * np.bincount(g, weights=wrong * x[order], minlength=GATES) / size / 4
-                np.add.at(self.seen[k], (np.round((now + 8) * 2).astype(np.int64), b), 1)
+        self.weights = np.full((GATES, ORDERS), 0.3) if weights is None else weights
+        self.seen = np.tile(_squash(np.linspace(-8, 8, STEPS))[:, None] * [-20.0, 20.0] + [20.0, 0.0], (8, 1, 1)) if seen is None else seen
+
+    def without(self) -> np.ndarray:
+        """Logits by slot and the bit that follows, for a text that is part of the counts, leaving that bit out."""
+        zeros, ones = self.table.reshape(-1, 2).astype(np.float32).T
+        return np.stack([np.log((ones + 0.2) / np.maximum(zeros - 0.8, 0.2)), np.log(np.maximum(ones - 0.8, 0.2) / (zeros + 0.2))], -1).ravel()
+
+    def mixed(self, k: int, logit: np.ndarray, level: np.ndarray) -> np.ndarray:
+        sums = self.weights[k * 4 : k * 4 + 4].astype(np.float32) @ logit  # for every level; each bit takes its own
+        return np.clip(sums.take(level * len(level) + np.arange(len(level))), -7.99, 7.99)
+
+    def learn(self, bits: _Bits, without: np.ndarray) -> None:
+        for _, k, bit, slots in bits:
+            x, level = without.take(slots * 2 + bit), self.level.take(slots[-1] - (ORDERS - 1) * SLOTS)
+            now = self.mixed(k, x, level)
+            wrong = bit - _squash(now)
+            size = np.bincount(level, minlength=4)[:, None] + 50.0
+            wrong = np.where(level == np.arange(4)[:, None], wrong, 0).astype(np.float32)
+            self.weights[k * 4 : k * 4 + 4] += 0.075 * (wrong @ x.T) / size
+            self.seen[k] += np.bincount(np.round((now + 8) * 2).astype(np.int64) * 2 + bit, minlength=STEPS * 2).reshape(STEPS, 2)
 
     def log2(self, bits: _Bits) -> np.ndarray:
-        """Binary logarithm of each word's probability."""
-        total = np.zeros(len(bits.text))
-        share = np.log2(self.seen / self.seen.sum(-1, keepdims=True))
-        for k, bit, slots in bits:
-            now = (self.mixed(*self.inputs(k, bit, slots, False)) + 8) * 2
+        """Binary logarithm of each text's probability."""
+        chance = np.ones(len(bits.text))
+        share = self.seen[..., 1] / self.seen.sum(-1)
+        for part, k, bit, slots in bits:
+            now = (self.mixed(k, self.logits.take(slots), self.level.take(slots[-1] - (ORDERS - 1) * SLOTS)) + 8) * 2
             low = now.astype(np.int64)
-            part = now - low
-            # between two steps of the table, interpolate the probability itself so that both bits add up to one
-            a, b = share[k, low, bit], share[k, np.minimum(low + 1, STEPS - 1), bit]
-            total += np.log2((1 - part) * np.exp2(a) + part * np.exp2(b))
-        return np.add.reduceat(total, bits.starts)
+            one = share[k].take(low)
+            one += (now - low) * (share[k].take(low + 1) - one)
+            chance[part] *= np.where(bit, one, 1 - one)
+        return np.add.reduceat(np.log2(chance), bits.starts)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -187,7 +218,7 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 def _fit(known: DataFrame) -> Mixer:
-    """Learn from the distinct ``word`` rows of ``known``. Tables and weights have a fixed size."""
+    """Learn from the ``text`` rows of ``known``. Tables and weights have a fixed size."""
     pieces = known.mapInArrow(_count, "piece int, counts binary").repartition("piece").mapInArrow(_add, "piece int, counts binary").collect()
     table = np.zeros((ORDERS * SLOTS // PIECE, PIECE * 2), np.int64)
     for piece, counts in pieces:
@@ -196,18 +227,18 @@ def _fit(known: DataFrame) -> Mixer:
     shared = known.sparkSession.sparkContext.broadcast(start.table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, words = Mixer(shared.value), 0
-        before = mixer.seen.copy()
-        for part, bits in _some(batches):
-            mixer.learn(bits)
-            words += part.num_rows
-        if words:
-            values = np.concatenate([(mixer.weights * words).ravel(), (mixer.seen - before).ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([values.tolist()])], ["words", "sums"])
+        mixer, size = Mixer(shared.value), 0
+        before, without = mixer.seen.copy(), mixer.without()
+        for bits in _some(batches):
+            mixer.learn(bits, without)
+            size += len(bits.text)
+        if size:
+            values = np.concatenate([(mixer.weights * size).ravel(), (mixer.seen - before).ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([size]), pa.array([values.tolist()])], ["size", "sums"])
 
     # one value per weight: added up by position, whatever the number of tasks
-    learned = known.mapInArrow(run, "words long, sums array<double>")
-    sums = learned.select("words", F.posexplode("sums").alias("at", "x")).groupBy("at").agg(F.sum("x"), F.sum("words")).orderBy("at").collect()
+    learned = known.mapInArrow(run, "size long, sums array<double>")
+    sums = learned.select("size", F.posexplode("sums").alias("at", "x")).groupBy("at").agg(F.sum("x"), F.sum("size")).orderBy("at").collect()
     if sums:
         values = np.array([s[1] for s in sums])
         start.weights = values[: GATES * ORDERS].reshape(GATES, ORDERS) / sums[0][2]
@@ -220,10 +251,10 @@ def _sum_documents(kind: str, names: list[str]):
     ids = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, sums = {}, defaultdict(lambda: np.zeros((5, DOCS)))
+        docs, scores, sums = {}, {}, defaultdict(lambda: np.zeros((4, DOCS)))
         for batch in batches:
-            block, places, listed = batch.columns[:3]
-            values = [np.ones(batch.num_rows), *(np.array(c).astype(np.float64) for c in batch.columns[3:])]
+            block, places, listed, scored = batch.columns[:4]
+            values = [np.ones(batch.num_rows), *(np.array(c).astype(np.float64) for c in batch.columns[4:])]
             pairs = np.frombuffer(b"".join(places.to_pylist()), "<u2").reshape(-1, 2)
             row = np.repeat(np.arange(batch.num_rows), np.diff(np.frombuffer(places.buffers()[1], np.int32)[places.offset :][: batch.num_rows + 1]) // 4)
             keys, at = np.unique(np.array(block), return_inverse=True)
@@ -232,11 +263,11 @@ def _sum_documents(kind: str, names: list[str]):
                 total = np.bincount(cell, weights=pairs[:, 1] * value[row], minlength=len(keys) * DOCS).reshape(-1, DOCS)
                 for key, part in zip(keys.tolist(), total, strict=True):
                     sums[key][i] += part
-            for i in np.flatnonzero(listed.is_valid().to_numpy(zero_copy_only=False)):
-                docs[block[i].as_py()] = listed[i].as_py()
+            for i in np.flatnonzero(np.diff(listed.offsets.to_numpy())):
+                docs[block[i].as_py()], scores[block[i].as_py()] = listed[i].as_py(), scored[i].as_py()
         for key, total in sums.items():
             whole = [pa.array(x[: len(docs[key])].astype(np.int64)) for x in total[:3]]
-            yield pa.RecordBatch.from_arrays([pa.array(docs[key], ids), *whole, *(pa.array(x[: len(docs[key])]) for x in total[3:])], names)
+            yield pa.RecordBatch.from_arrays([pa.array(docs[key], ids), *whole, pa.array(total[3][: len(docs[key])]), pa.array(scores[key])], names)
 
     return run
 
@@ -251,36 +282,23 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     each on their own. Without anything to learn from, all counts are zero and the model guesses.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    schema = f"block long, word binary, learned long, places binary, docs array<{kind}>"
+    schema = f"block long, word binary, learned long, places binary, docs array<{kind}>, scores array<double>"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
-    blocks = saved(rows.mapInArrow(_blocks(kind), schema), "word-places")
+    mixer = _fit(rows.where("learn").select("text"))
+    shared = spark.sparkContext.broadcast((mixer.table, mixer.weights, mixer.seen))
+    blocks = saved(rows.mapInArrow(_blocks(kind, shared), schema), "word-places")
     words = saved(blocks.groupBy("word").agg(F.sum("learned").alias("n")), "word-counts")
-    n, types, once, twice = words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    n, types = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     n = n or 0
-    mixer = _fit(words.where("n > 0").select("word"))
-    shared = spark.sparkContext.broadcast((mixer.table, mixer.weights, mixer.seen))
-    discount = (once + 0.5) / (once + 2 * twice + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Mixer(shared.value[0])
-        _, model.weights, model.seen = shared.value
-        for part, bits in _some(batches):
-            times, spelled = np.array(part.column(1)).astype(np.float64), model.log2(bits)
-            base = np.log10((times + 0.5) / (n + 0.5 * (types + 1)))
-            if n:
-                # added as logarithms, since a long word's share may be too small for a number
-                with np.errstate(divide="ignore"):
-                    seen = np.log2(np.maximum(times - discount, 0) / n)
-                spelled = np.logaddexp2(seen, spelled + np.log2(discount * types / n))
-            known, size = (times > 0).astype(np.int32), np.diff(bits.starts, append=len(bits.text)).astype(np.int32)
-            values = [part.column(0), pa.array(known), pa.array(size), pa.array(base), pa.array(spelled * np.log10(2))]
-            yield pa.RecordBatch.from_arrays(values, ["word", "known", "bytes", "base", "model"])
-
-    scored = words.mapInArrow(run, "word binary, known int, bytes int, base double, model double")
-    found = blocks.join(scored, "word").select("block", "places", "docs", "known", "bytes", "base", "model").repartition("block")
+    base = F.log10((F.col("n") + 0.5) / (n + 0.5 * (types + 1)))
+    scored = words.select("word", (F.col("n") > 0).cast("int").alias("known"), (F.length("word") + 1).alias("bytes"), base.alias("base"))
+    found = blocks.join(scored, "word").drop("word", "learned").repartition("block")
+    # empty lists, since runs of NULL lists are slow to hand over to Python
+    lists = [F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("docs", "scores")]
+    found = found.select("block", "places", *lists, "known", "bytes", "base")
     names = [id_col, "n_tokens", "n_known", "n_bytes", "base_score", "score"]
     out = found.mapInArrow(_sum_documents(kind, names), f"`{id_col}` {kind}, n_tokens long, n_known long, n_bytes long, base_score double, score double")
     return out.select(
-        id_col, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score",
-        (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
+        id_col, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score",
+        (F.col("score") * float(np.log10(2))).alias("score"), (-F.col("score") / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -176,6 +176,15 @@ def test_word_probabilities_stay_below_one():
     assert 0 < np.exp2(mixer.log2(language_model._Bits(words))).sum() <= 1
 
 
+def test_word_order_changes_the_score(spark):
+    draw, order = np.random.default_rng(5), ["the", "old", "boat", "drifts", "past", "green", "hills"]
+    texts = [" ".join(order * 3)] * 200 + [" ".join(draw.permutation(order * 3)) for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") < 199).collect()}
+    assert scores[199] > 0.5 * max(scores[i] for i in range(200, 220))
+    assert abs(scores[0] - scores[199]) < 1e-6  # neither place nor neighbours matter
+
+
 def test_mix_reaches_targets_and_keeps_good_documents(spark, docs):
     texts = [f"plain words number {i} in a quiet sentence" for i in range(60)] + [f"nasty words {i} you vandal" for i in range(40)]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn("_copy", F.lit(7))
