@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetag.llm import exact_dedup, language_id, language_model, mixing, sentencepiece_codec, simhash, token_counts, token_store, topk, url_filter
+from storetag.llm import exact_dedup, language_id, language_model, minhash, mixing, sentencepiece_codec, simhash, token_counts, token_store, topk, url_filter
 from storetag.llm.frames import remainder
 from storetag.session import fresh_path
 
@@ -107,3 +107,8 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal apart from white space, and which one stays."""
     return exact_dedup.group_copies(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word passages, and which one of each stays."""
+    return minhash.similar_sets(_table(spark, data_dir, "documents"))
