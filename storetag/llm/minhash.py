@@ -5,8 +5,8 @@ exponentially spaced steps. Similar sets agree in many registers, so documents t
 them are candidates. All registers of two candidates together give the likelihood of each possible similarity; pairs
 that may be similar enough are confirmed on their full sets.
 
-Documents of a band first meet its leader only. What is still apart after that is compared tile by tile, most
-similar pairs first, until nothing that could link two groups is left unchecked. No step lists all pairs of a group.
+Documents of a band first meet its leader only. Bands that hold several groups after that are compared tile by tile, where a
+task returns just enough links to join what belongs together. No step lists all pairs of a group.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ REGISTERS = BANDS * ROWS
 BASE, RATE = 1.001, 20.0
 #: How far (in log likelihood) a similarity may lie below the best one and still count as possible.
 DOUBT = 8.0
-#: Shingles whose registers are computed together; sets in a tile, in expectation.
-CHUNK, TILE = 1 << 17, 256
-#: Leaders that each document is compared with at first; ranks (within a tile) of partners confirmed in each later round.
-LEADERS, RANKS = 4, [(0, 1), (1, 16), (16, TILE * TILE)]
+#: Shingles whose registers are computed together; shingles in a tile, in expectation (a sketch counts as SKETCH of them).
+CHUNK, TILE, SKETCH = 1 << 17, 1 << 17, 40
+#: Leaders that each document is compared with at first.
+LEADERS = 4
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -143,19 +143,22 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle: int, id_col: str, tex
     return saved(found, "shingle-sets")
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have ``percent`` percent or more of all their values in common."""
+    common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
-                common = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            sets = ([np.frombuffer(s, np.uint64) for s in batch.column(c).to_pylist()] for c in (2, 3))
+            keep = [similar(x, y, percent) for x, y in zip(*sets, strict=True)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return both.mapInArrow(run, "a long, b long").distinct()
+    return both.mapInArrow(run, "a long, b long")
 
 
 def _estimated(percent: int):
@@ -180,46 +183,57 @@ def _leader_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return found.groupBy("a").agg(F.explode(best).alias("best")).select("a", "best.b")
 
 
-def _near_in_tiles(percent: int, low: int, high: int):
-    """Pairs of different groups that may be similar, those ranked from ``low`` to ``high`` for each asking node."""
+def _links_in_tiles(percent: int):
+    """Links between groups, confirmed on full sets: just enough to join what belongs together.
+
+    A pair counts in the first band that it shares, and once only if both nodes ask.
+    """
     def side(column: pa.StructArray):
         nodes, roots, sizes = (column.field(c).to_numpy() for c in ("node", "root", "size"))
-        return nodes, roots, sizes, np.frombuffer(b"".join(column.field("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        sketches = np.frombuffer(b"".join(column.field("sketch").to_pylist()), np.uint16).reshape(-1, BANDS, ROWS)
+        return nodes, roots, sizes, sketches, [np.frombuffer(s, np.uint64) for s in column.field("shingles").to_pylist()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, int] = {}
+
+        def group(root: int) -> int:
+            while root in joined:
+                root = joined[root]
+            return root
+
         for batch in batches:
-            pairs = [np.empty((2, 0), np.int64)]
-            for asking, listed in zip(batch["asking"], batch["listed"], strict=True):
-                ask, ask_root, ask_size, ask_sketch = side(asking.values)
-                node, root, size, sketch = side(listed.values)
-                for i in range(len(ask)):
-                    each = np.full(len(node), i)
-                    guess = maybe_similar(ask_sketch[each], ask_size[each], sketch, size, percent)
-                    order = np.lexsort((node, -guess))[low:high]  # ranks don't depend on what is linked by now
-                    order = order[(guess[order] >= 0) & (root[order] != ask_root[i])]
-                    pairs.append(np.stack([np.full(len(order), ask[i]), node[order]]))
-            a, b = np.concatenate(pairs, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            links = []
+            for band, largest, asking, listed in zip(batch["band"].to_pylist(), batch["largest"].to_pylist(), batch["asking"], batch["listed"], strict=True):
+                nodes, roots, sizes, sketches, sets = side(asking.values)
+                others = side(listed.values)
+                for i, (node, root) in enumerate(zip(nodes.tolist(), roots.tolist(), strict=True)):
+                    new = (others[1] != root) & ((others[1] == largest) | (others[0] > node))
+                    new &= ~(others[3][:, :band] == sketches[i, :band]).all(axis=2).any(axis=1)
+                    at = np.flatnonzero(new)
+                    each = np.full(len(at), i)
+                    guess = maybe_similar(sketches[each].reshape(-1, REGISTERS), sizes[each], others[3][at].reshape(-1, REGISTERS), others[2][at], percent)
+                    for j in at[np.argsort(-guess, kind="stable")[: (guess >= 0).sum()]].tolist():
+                        one, two = group(root), group(int(others[1][j]))
+                        if one != two and similar(sets[i], others[4][j], percent):
+                            joined[one] = two
+                            links.append((node, int(others[0][j])))
+            u, v = zip(*links, strict=True) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["a", "b"])
 
     return run
 
 
-def _pairs_left(members: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, low: int, high: int) -> DataFrame | None:
-    """Pairs that might still link two groups within a band, or None if every band lies within one group.
-
-    All but the largest group of a band ask; all its members are listed.
-    """
-    here = members.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
+def _links_left(members: DataFrame, nodes: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links that still join groups of a band. All but its largest group ask; all its members are listed."""
+    here = members.join(roots, "node", "left").select("key", "band", "node", "weight", F.coalesce("root", "node").alias("root"))
     groups = here.groupBy("key", "root").agg(F.count("*").alias("c"))
     apart = groups.groupBy("key").agg(F.max_by("root", F.struct("c", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    here = saved(here.join(apart.select("key", "largest"), "key"), "bands-apart")
-    if here.isEmpty():
-        return None
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / TILE)).alias("part")
-    rows = here.join(nodes.select("node", "size", "sketch"), "node").select("key", part, "largest", F.struct("node", "root", "size", "sketch").alias("row"))
+    here = here.join(apart.select("key", "largest"), "key").join(nodes.select("node", "size", "sketch"), "node").join(sets, "node")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / TILE)).alias("part")
+    rows = saved(here.select("key", "band", part, "largest", F.struct("node", "root", "size", "sketch", "shingles").alias("row")), "bands-apart")
     listed = rows.groupBy("key", "part").agg(F.collect_list("row").alias("listed")).drop("part")
-    asking = rows.where("row.root != largest").groupBy("key", "part").agg(F.collect_list("row").alias("asking")).drop("part")
-    return asking.join(listed, "key").select("asking", "listed").mapInArrow(_near_in_tiles(percent, low, high), "a long, b long").distinct()
+    asking = rows.where("row.root != largest").groupBy("key", "part", "band", "largest").agg(F.collect_list("row").alias("asking")).drop("part")
+    return asking.join(listed, "key").select("band", "largest", "asking", "listed").mapInArrow(_links_in_tiles(percent), "a long, b long")
 
 
 def similar_sets(docs: DataFrame, shingle: int = 5, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -235,20 +249,15 @@ def similar_sets(docs: DataFrame, shingle: int = 5, percent: int = 85, id_col: s
     full = rows.where("size > 0").groupBy("digest", "size", "sketch").agg(F.min("id").alias("first"))
     nodes = saved(full.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     bands = F.posexplode(F.array(*[F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS) for i in range(BANDS)]))
-    keys = nodes.select("node", bands.alias("band", "values")).select("node", F.xxhash64("band", "values").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("key", "node")).alias("leader")).where("n > 1")
-    members = saved(keys.join(shared, "key"), "bands")
+    keys = nodes.select("node", "size", bands.alias("band", "values")).select("node", "size", "band", F.xxhash64("band", "values").alias("key"))
+    shared = keys.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum(F.col("size") + SKETCH).alias("weight"), F.min_by("node", F.xxhash64("key", "node")).alias("leader")
+    ).where("n > 1")
+    members = saved(keys.drop("size").join(shared, "key"), "bands")
     sets = _full_sets(docs, nodes.join(members.select("node").distinct(), "node"), shingle, id_col, text_col)
     links = saved(_confirmed(_leader_pairs(members, nodes, percent), sets, percent), "similar-pairs")
+    links = links.union(saved(_links_left(members, nodes, sets, components(links), percent), "similar-pairs"))
     roots = components(links)
-    for low, high in RANKS:
-        pairs = _pairs_left(members, nodes, roots, percent, low, high)
-        if pairs is None:
-            break
-        more = saved(_confirmed(pairs, sets, percent), "similar-pairs")
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = components(links)
     found = nodes.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
     least = found.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = found.join(least, "root").select("digest", "component_id")

@@ -43,8 +43,8 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     want = expected(rows, 5, 85)
     assert 20 < len({r[2] for r in want}) < len(rows) - 50
     assert found(spark, rows) == want
-    monkeypatch.setattr(minhash, "TILE", 16)
-    monkeypatch.setattr(minhash, "LEADERS", 1)  # leaves more for the later rounds
+    monkeypatch.setattr(minhash, "TILE", 3000)
+    monkeypatch.setattr(minhash, "LEADERS", 1)  # leaves more to the tiles
     assert found(spark, rows) == want
 
 
