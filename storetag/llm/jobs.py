@@ -101,7 +101,7 @@ def document_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document should appear so that good, poor and toxic text reach their target shares."""
-    return mixing.mix(_table(spark, data_dir, "documents"), document_kinds(spark, data_dir), TARGETS)[1]
+    return mixing.mix(_table(spark, data_dir, "documents"), document_kinds(spark, data_dir), TARGETS).rates()
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every run of two to four letters of a word, word ends included, is hashed to an embedding. A text is
 the mean of its embeddings, and a linear softmax layer turns that mean into one probability per
 language. Both layers are trained together by stochastic gradient descent on a bounded sample of
-labelled documents; a tenth of the sample is kept back to calibrate the probabilities and
+labelled documents; a tenth of the sample is kept back, in whole texts, to calibrate the probabilities and
 to find the confidence below which a text is rejected.
 """
 
@@ -26,14 +26,14 @@ UNKNOWN = "und"
 
 
 def letter_table() -> np.ndarray:
-    """Whether each code point below 0x10000 is a letter; the last entry stands for all above."""
-    return np.array([chr(i).isalpha() for i in range(0x10000)] + [True])
+    """Whether each code point is a letter."""
+    return np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool)
 
 
 def subwords(text: str, letters: np.ndarray) -> np.ndarray:
     """Buckets of all letter runs in the whole text; empty when it has no letter."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    is_letter = letters[np.minimum(points, 0x10000)]
+    is_letter = letters[points]
     if not is_letter.any():
         return np.empty(0, np.int64)
     keep = is_letter.copy()
@@ -81,19 +81,28 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Three pieces of every sampled text, from anywhere in it and of 30 to 1,000 characters, so that
-    the model learns to judge short texts as well as long ones."""
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Subwords of sampled texts: their buckets, and how often each occurs.
+
+    One text in ten is kept back whole, for calibration. Of the others, three pieces are used, from anywhere in the text and
+    of 30 to 1,000 characters, so that the model learns to judge short texts as well as long ones.
+    """
+    letters = letter_table()
     for batch in batches:
-        langs, pieces = [], []
+        rows = []
         for lang, text, seed in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
             draw = np.random.default_rng(seed & 0xFFFFFFFF)
-            for _ in range(3):
-                n = int(30 * 33.0 ** draw.random())
-                start = int(draw.integers(0, max(1, len(text) - n + 1)))
-                langs.append(lang)
-                pieces.append(text[start : start + n])
-        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(pieces, pa.string())], ["lang", "text"])
+            check, pieces = bool(draw.random() < 0.1), [text]
+            if not check:
+                sizes = [int(30 * 33.0 ** draw.random()) for _ in range(3)]
+                starts = [int(draw.integers(0, max(1, len(text) - n + 1))) for n in sizes]
+                pieces = [text[a : a + n] for a, n in zip(starts, sizes, strict=True)]
+            for piece in pieces:
+                buckets, often = np.unique(subwords(piece, letters), return_counts=True)
+                if len(buckets):
+                    rows.append({"lang": lang, "check": check, "seed": seed, "buckets": buckets.astype("int32"), "often": often.astype("int32")})
+        kinds = pa.schema([("lang", pa.string()), ("check", pa.bool_()), ("seed", pa.int64()), ("buckets", pa.list_(pa.int32())), ("often", pa.list_(pa.int32()))])
+        yield pa.RecordBatch.from_pylist(rows, kinds)
 
 
 def fit(docs: DataFrame, learn: Column, text_col: str = "text", lang_col: str = "lang",
@@ -113,21 +122,19 @@ def fit(docs: DataFrame, learn: Column, text_col: str = "text", lang_col: str =
     sample = (
         rows.where(F.pmod(draw, F.lit(1_000_000)) < 1_000_000 * F.element_at(share, F.col(lang_col)))
         .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), draw.alias("draw"))
-        .mapInArrow(_excerpts, "lang string, text string")
+        .mapInArrow(_samples, "lang string, check boolean, seed long, buckets array<int>, often array<int>")
         .toPandas()
-        .sort_values(["lang", "text"])
+        .sort_values(["lang", "seed"], kind="stable")
     )
-    letters = letter_table()
-    found = [subwords(t, letters) for t in sample["text"]]
-    used = np.array([len(x) > 0 for x in found])
-    target = np.searchsorted(languages, sample["lang"].to_numpy(object).astype(str)) if len(found) else np.empty(0, int)
-    order = np.random.default_rng(7).permutation(np.flatnonzero(used))
-    if not len(order):
+    if sample.empty:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 0.0)
-    kept_back, train = order[: len(order) // 10], order[len(order) // 10 :]
+    found = [(b, n / n.sum()) for b, n in zip(sample["buckets"], sample["often"], strict=True)]
+    target = np.searchsorted(languages, sample["lang"].to_numpy(object).astype(str))
+    back = sample["check"].to_numpy(bool)
+    train = np.random.default_rng(7).permutation(np.flatnonzero(~back) if not back.all() else np.flatnonzero(back))
+    check = np.flatnonzero(back) if back.any() else train
     table, bias = _descend([found[i] for i in train], target[train], len(languages), epochs)
-    check = kept_back if len(kept_back) else train
-    raw = np.array([table[found[i]].mean(0, dtype=np.float64) + bias for i in check])
+    raw = np.array([found[i][1] @ table[found[i][0]].astype(float) + bias for i in check])
     # as if one more text had been drawn whose language the model could only guess
     doubt = 1 / (len(check) + 1)
 
@@ -142,7 +149,7 @@ def fit(docs: DataFrame, learn: Column, text_col: str = "text", lang_col: str =
     return LanguageModel(languages, (table * heat).astype(np.float32), bias * heat, least)
 
 
-def _descend(found: list[np.ndarray], target: np.ndarray, classes: int, epochs: int, size: int = 64) -> tuple[np.ndarray, np.ndarray]:
+def _descend(found: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, classes: int, epochs: int, size: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on both layers; returns their product and the bias."""
     draw = np.random.default_rng(11)
     embedding = draw.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
@@ -155,7 +162,7 @@ def _descend(found: list[np.ndarray], target: np.ndarray, classes: int, epochs:
         batch = order[at : at + size]
         share = np.zeros((len(batch), BUCKETS), np.float32)
         for row, i in enumerate(batch):
-            share[row] = np.bincount(found[i], minlength=BUCKETS) / len(found[i])
+            share[row, found[i][0]] = found[i][1]
         seen = np.flatnonzero(share.any(0))
         share = share[:, seen]
         hidden = share @ embedding[seen]
@@ -196,7 +203,12 @@ def identify(docs: DataFrame, model: LanguageModel, carry: list[str], text_col:
 
 
 def keep_known(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that ``identify`` rejects; its columns are unchanged."""
+    """``docs`` without the texts that ``identify`` rejects; its columns are unchanged.
+
+    A model that knows no language, for want of labelled texts, rejects nothing.
+    """
+    if not model.languages:
+        return docs
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,8 @@ A classifier learned from labelled documents gives every document a probability
 document's tokens count towards all domains in proportion. Each document then gets a rate (how often it
 should appear) such that the expected tokens per domain match the targets. The rates solve a
 least-squares problem with nonnegative rates, by projected gradient descent: each step is one distributed
-sum over the corpus, and a document's rate follows from its probabilities and the errors of the steps so
-far, so nothing per document has to be stored between steps.
+sum over the corpus. Gradients are added up before they are projected, so a document's rate follows from its
+probabilities and one number per domain, and nothing per document has to be stored between steps.
 
 Only built-in expressions are used.
 """
@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ SAMPLE_DOCS = 20_000
 SIGNIFICANT = 10.0
 #: How many times likelier a feature must be in one domain than in another.
 TELLING = 10
+#: How much a rate that differs from 1 counts against a missed target. It decides between rates that meet the targets equally
+#: well, and keeps the others finite where no rates can meet them.
+CALM = 3e-3
 
 
 def _words(text: Column) -> Column:
@@ -109,88 +114,105 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id
     return DomainModel(domains, base, weights or {"": [0.0] * k})
 
 
-def _rate(p: Column, steps: Sequence[Sequence[float]]) -> Column:
-    rate = F.lit(1.0)
-    for errors in steps:
-        rate = F.greatest(F.lit(0.0), rate - sum(p[i] * e for i, e in enumerate(errors)))
-    return rate
+def _rate(p: Column, pull: Sequence[float]) -> Column:
+    return F.greatest(F.lit(0.0), 1.0 - sum(p[i] * x for i, x in enumerate(map(float, pull))))
 
 
-def fit_rates(rows: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most_steps: int = 20) -> list[list[float]]:
-    """Errors of each gradient step over ``rows`` (``tokens``, ``p``); ``_rate`` turns them into rates.
+def fit_rates(rows: DataFrame, weights: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How strongly each domain pulls rates down (``_rate`` turns that into rates), and its wanted and reached tokens.
 
-    The targets are ``weights`` times the token total for which the domain of largest weight appears just
-    once; scarcer domains are repeated as often as their targets ask.
-    Each error is relative to the domain's tokens, which makes a full step safe. Steps end once the errors
-    settle; they may settle above zero where no nonnegative rates meet all targets. Domains without
-    tokens are left out.
+    ``rows`` has ``tokens`` and ``p``. Targets are ``weights`` times the token total for which the domain of largest
+    weight appears just once; scarcer domains are repeated as often as their targets ask. Each gradient is scaled by how far
+    the domains overlap among documents that are not left out. A step that overshoots is halved. Steps end when the best
+    rates are found, however many it takes. Domains without tokens are left out.
     """
-
-    def totals(steps: Sequence[Sequence[float]]) -> list[float]:
-        rate = _rate(F.col("p"), steps)
-        row = rows.agg(*[F.sum(F.col("tokens") * F.col("p")[i] * rate) for i in range(len(weights))]).first()
-        return [x or 0.0 for x in row]
-
-    have = totals([])
-    main = max(range(len(weights)), key=lambda i: weights[i] if have[i] else -1.0)
-    total = have[main] / weights[main] if weights[main] else 0.0
-    steps: list[list[float]] = []
-    if not total:
-        return steps
-    for _ in range(most_steps):
-        now = totals(steps) if steps else have
-        errors = [(n - total * w) / h if h else 0.0 for n, w, h in zip(now, weights, have, strict=True)]
-        if max(abs(e - b) for e, b in zip(errors, steps[-1] if steps else [0.0] * len(errors), strict=True)) < tolerance:
+    k, p = len(weights), F.col("p")
+
+    def sums(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Squared rates, tokens per domain, and tokens per pair of domains of documents that are not left out."""
+        rated = rows.where("tokens > 0").select("p", "tokens", _rate(p, pull).alias("rate")).where("rate > 0")
+        kept = [F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k)]
+        found = rated.agg(F.sum(F.col("tokens") * F.col("rate") ** 2), *[F.sum(F.col("tokens") * F.col("rate") * p[i]) for i in range(k)], *kept).first()
+        found = np.array([x or 0.0 for x in found])
+        return found[0], found[1 : k + 1], found[k + 1 :].reshape(k, k)
+
+    pull, share = np.zeros(k), np.asarray(weights, float)
+    square, have, overlap = sums(pull)
+    main = int(np.argmax(np.where(have > 0, share, -1.0)))
+    wanted = share * (have[main] / share[main] if share[main] else 0.0) * (have > 0)
+    if not wanted.any():
+        return pull, wanted, have
+    calm, tokens = CALM * have, have
+
+    def cost(square: float, pull: np.ndarray) -> float:
+        return square / 2 + wanted @ pull + calm @ pull**2 / 2
+
+    while True:
+        slope = wanted - tokens + calm * pull
+        step = np.linalg.lstsq(overlap + np.diag(calm), -slope, rcond=None)[0]
+        gain, size = -slope @ step, 1.0
+        if gain <= 1e-12 * have.sum():
             break
-        steps.append(errors)
-    return steps
+        now = cost(square, pull)
+        while True:
+            square, tokens, overlap = sums(pull + size * step)
+            if cost(square, pull + size * step) <= now - 1e-4 * size * gain:
+                break
+            size /= 2
+            if size * gain <= 1e-12 * have.sum():  # as good as rounding allows
+                return pull, wanted, sums(pull)[1]
+        pull = pull + size * step
+    return pull, wanted, tokens
 
 
 class Mix:
-    """A fitted mix: add a document's probabilities and rate to any DataFrame with the same texts."""
+    """A fitted mix: ``rows`` has one row per document, ``wanted`` and ``reached`` the tokens of each domain."""
+
+    def __init__(self, rows: DataFrame, names: Sequence[str], wanted: Mapping[str, float], reached: Mapping[str, float]):
+        self._rows, self._names = rows, list(names)
+        self.wanted, self.reached = dict(wanted), dict(reached)
 
-    def __init__(self, model: DomainModel, steps: list[list[float]]):
-        self.model, self.steps = model, steps
+    def rates(self) -> DataFrame:
+        """Kept columns with ``tokens`` (words), ``domains`` (probabilities by name), ``rate`` and ``copies``."""
+        domains = F.map_from_arrays(F.array(*map(F.lit, self._names)), F.col("p"))
+        return self._rows.select("kept.*", "tokens", domains.alias("domains"), "rate", "copies")
 
-    def rate(self, p: Column) -> Column:
-        return _rate(p, self.steps)
+    def repeated(self) -> DataFrame:
+        """Kept columns of the documents, each repeated as its rate asks, or left out."""
+        return self._rows.select("kept", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("kept.*")
 
-    def copies(self, rate: Column, id_: Column) -> Column:
-        """The rate as a whole number of copies: its fraction is the chance of one more, drawn from a hash
-        of the id. Rates within a hundredth of a whole number are rounded to it."""
-        near = F.round(rate)
-        draw = F.pmod(F.xxhash64(id_, F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-        return F.when(F.abs(rate - near) < 0.01, near).otherwise(F.floor(rate + draw)).cast("int")
 
+def classified(docs: DataFrame, model: DomainModel, keep: Sequence[str], text_col: str = "text") -> DataFrame:
+    """``kept`` (a struct of the columns ``keep``), ``tokens`` and the probabilities ``p`` of every document."""
+    kept = F.struct(*[docs[c] for c in keep])
+    described, words, features = _described(docs.select(kept.alias("kept"), docs[text_col].alias("text")), "text")
+    return described.select("kept", F.size(F.array_remove(words, "")).alias("tokens"), model.posteriors(F.col(features)).alias("p"))
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_col: str = "doc_id",
-        text_col: str = "text") -> tuple[Mix, DataFrame]:
+
+def _copies(rate: Column, key: Column) -> Column:
+    """The rate as a whole number of copies: its fraction is the chance of one more, drawn from a hash of the
+    key. Rates within a hundredth of a whole number are rounded to it."""
+    near = F.round(rate)
+    draw = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
+    return F.when(F.abs(rate - near) < 0.01, near).otherwise(F.floor(rate + draw)).cast("int")
+
+
+def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_col: str = "doc_id", text_col: str = "text",
+        keep: Sequence[str] = ()) -> Mix:
     """Fit a mix that gives each domain its share of tokens in ``targets``.
 
-    Returns it with one row per document: id, ``tokens`` (words), ``domains`` (probabilities by name),
-    ``rate`` and ``copies``. NULL and empty texts have no tokens and get a rate like any other; repeated
-    rows get equal rates. An empty table gives an empty result.
+    The result carries ``id_col`` and the other columns named in ``keep``. Each document is classified once and
+    written with its probabilities. A warning names the domains that miss their target by more than 1 percent of all tokens, as happens
+    where a domain only occurs within documents of others. NULL and empty texts have no tokens and get a rate like any other;
+    repeated rows get equal rates. An empty table gives an empty result.
     """
-    names = list(targets)
+    names, keep = list(targets), list(dict.fromkeys([id_col, *keep]))
     model = fit_domains(docs, labelled, names, id_col, text_col)
-    described, words, features = _described(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    tokens = F.size(F.array_remove(words, ""))
-    rows = saved(described.select("id", tokens.alias("tokens"), model.posteriors(F.col(features)).alias("p")), "domain-tokens")
+    rows = saved(classified(docs, model, keep, text_col), "classified")
     whole = sum(targets.values())
-    fitted = Mix(model, fit_rates(rows, [targets[n] / whole for n in names]))
-    domains = F.map_from_arrays(F.array(*map(F.lit, names)), F.col("p"))
-    rate = fitted.rate(F.col("p"))
-    out = rows.select("id", "tokens", domains.alias("domains"), rate.alias("rate"), fitted.copies(rate, F.col("id")).alias("copies"))
-    return fitted, out.withColumnRenamed("id", id_col)
-
-
-def apply_mix(docs: DataFrame, fitted: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each document repeated as its rate asks, or left out; columns are unchanged."""
-    p, copy = free_name(docs, "_p"), free_name(docs, "_copy")
-    described, words, features = _described(docs, text_col)
-    counted = described.withColumn(p, fitted.model.posteriors(F.col(features))).drop(words, features)
-    return (
-        counted.withColumn(copy, F.array_repeat(F.lit(0), fitted.copies(fitted.rate(F.col(p)), F.col(id_col))))
-        .withColumn(copy, F.explode(copy))
-        .drop(p, copy)
-    )
+    pull, wanted, reached = fit_rates(rows, [targets[n] / whole for n in names])
+    missed = [n for n, w, r in zip(names, wanted, reached, strict=True) if abs(w - r) > 0.01 * wanted.sum()]
+    if missed:
+        warnings.warn(f"no rates give these domains their share of tokens: {', '.join(missed)}", stacklevel=2)
+    rows = rows.withColumn("rate", _rate(F.col("p"), pull)).withColumn("copies", _copies(F.col("rate"), F.col(f"kept.`{id_col}`")))
+    return Mix(rows, names, dict(zip(names, wanted.tolist(), strict=True)), dict(zip(names, reached.tolist(), strict=True)))

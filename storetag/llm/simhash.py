@@ -148,8 +148,10 @@ def near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: st
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents whose group has a smaller id; its columns are unchanged.
 
-    Documents with a NULL id stay.
+    Documents with a NULL id stay, and so does a different text that shares an id with a dropped one.
     """
-    dropped = free_name(docs, "_dropped")
-    extra = near_copies(docs, shingle, distance, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(extra.select(F.col(id_col).alias(dropped)), F.col(id_col) == F.col(dropped), "left_anti")
+    text, dropped, dropped_text = F.xxhash64(text_col), free_name(docs, "_dropped"), free_name(docs, "_text")
+    name = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), text.alias("text"))
+    found = near_copies(docs.select(name.alias("id"), F.col(text_col).alias("text")), shingle, distance, "id", "text")
+    extra = found.where("id.id != component_id.id").select(F.col("id.id").alias(dropped), F.col("id.text").alias(dropped_text)).distinct()
+    return docs.join(extra, (F.col(id_col) == F.col(dropped)) & (text == F.col(dropped_text)), "left_anti")

@@ -82,6 +82,10 @@ def test_near_copies_match_brute_force(spark, docs):
     assert {r.doc_id: r.component_id for r in rows} == group
     assert simhash.near_copies(docs).count() == docs.count()
     assert simhash.drop_near_copies(docs).columns == docs.columns
+    text = " ".join(map(str, range(60)))
+    rows = [(1, text), (2, text), (2, "another text"), (None, text), (None, "a third one")]
+    kept = simhash.drop_near_copies(docs.sparkSession.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for i, r in enumerate(rows) if i != 1)
     assert simhash.near_copies(docs.limit(0)).count() == 0
 
 
@@ -152,7 +156,10 @@ def test_language_accuracy_on_held_out_documents(spark, sf001, docs):
     assert np.mean([r.rejected for r in rows]) < 0.02
     odd = {r.doc_id: r for r in language_id.identify(docs, model, ["doc_id"]).collect()}
     assert odd[0].lang_pred == odd[1].lang_pred == odd[2].lang_pred == "und" and odd[0].rejected
+    faces = table.sparkSession.createDataFrame([(1, "\U0001f600 \U0001f389"), (2, "1234 !")], "doc_id long, text string")
+    assert [r.lang_pred for r in language_id.identify(faces, model, ["doc_id"]).collect()] == ["und", "und"]
     none = language_id.fit(table.limit(0), F.lit(True))
+    assert language_id.keep_known(docs, none).count() == docs.count()
     assert language_id.identify(docs, none, ["doc_id"]).where("lang_pred != 'und'").count() == 0
 
 
@@ -189,13 +196,13 @@ def test_mix_reaches_targets_and_keeps_good_documents(spark, docs):
     texts = [f"plain words number {i} in a quiet sentence" for i in range(60)] + [f"nasty words {i} you vandal" for i in range(40)]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn("_copy", F.lit(7))
     labels = table.select("doc_id", F.when(F.col("doc_id") < 60, "good").otherwise("bad").alias("domain"))
-    fitted, rows = mixing.mix(table, labels, {"good": 1.0, "bad": 0.0})
-    copies = {r.doc_id: r.copies for r in rows.collect()}
+    fitted = mixing.mix(table, labels, {"good": 1.0, "bad": 0.0}, keep=table.columns)
+    copies = {r.doc_id: r.copies for r in fitted.rates().collect()}
     assert all(copies[i] == 1 for i in range(60)) and sum(copies[i] for i in range(60, 100)) <= 2
-    mixed = mixing.apply_mix(table, fitted)
+    mixed = fitted.repeated()
     assert mixed.columns == table.columns and mixed.count() == sum(copies.values())
-    assert mixing.mix(docs, labels.limit(0), {"good": 1.0, "bad": 0.0})[1].count() == docs.count()
-    assert mixing.mix(docs.limit(0), labels, {"good": 1.0, "bad": 0.0})[1].count() == 0
+    assert mixing.mix(docs, labels.limit(0), {"good": 1.0, "bad": 0.0}).rates().count() == docs.count()
+    assert mixing.mix(docs.limit(0), labels, {"good": 1.0, "bad": 0.0}).rates().count() == 0
 
 
 def test_toxic_documents_are_found_in_every_language(spark):
@@ -203,7 +210,7 @@ def test_toxic_documents_are_found_in_every_language(spark):
     rows = [(lang, "good", f"number {i}") for lang in marks for i in range(950)]
     rows += [(lang, "toxic", f"number {i} {word}") for lang, words in marks.items() for i, word in enumerate(words)]
     table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, domain string, text string")
-    found = mixing.mix(table, table.select("doc_id", "domain"), {"good": 1.0, "toxic": 0.0})[1].join(table, "doc_id")
+    found = mixing.mix(table, table.select("doc_id", "domain"), {"good": 1.0, "toxic": 0.0}).rates().join(table, "doc_id")
     missed = found.where((F.col("domain") == "toxic") != (F.col("domains")["toxic"] > 0.5)).groupBy("lang", "domain").count().collect()
     assert not missed
 
@@ -211,6 +218,32 @@ def test_toxic_documents_are_found_in_every_language(spark):
 def test_scarce_documents_are_repeated_until_the_target_is_met(spark):
     rows = [(i, "common" if i < 390 else "rare", f"number {i}" + " gem" * (i >= 390)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, domain string, text string")
-    found = mixing.mix(table, table.select("doc_id", "domain"), {"common": 0.5, "rare": 0.5})[1]
+    found = mixing.mix(table, table.select("doc_id", "domain"), {"common": 0.5, "rare": 0.5}).rates()
     tokens = {r[0]: r[1] for r in found.groupBy(F.col("doc_id") >= 390).agg(F.sum(F.col("tokens") * F.col("rate"))).collect()}
     assert 0.45 < tokens[True] / sum(tokens.values()) < 0.55
+
+
+def test_overlapping_domains_reach_their_targets(spark):
+    """Posteriors of about two thirds: no document belongs to one domain alone."""
+    rows = spark.createDataFrame([(10, [0.65, 0.35])] * 70 + [(10, [0.34, 0.66])] * 30 + [(0, [0.5, 0.5])], "tokens long, p array<double>")
+    pull, wanted, reached = mixing.fit_rates(rows, [0.5, 0.5])
+    assert abs(reached - wanted).max() < 0.01 * wanted.max()
+    p = np.array([r.p for r in rows.collect()])
+    rate = np.maximum(0, 1 - p @ pull)
+    tokens = np.array([r.tokens for r in rows.collect()])
+    assert np.allclose((tokens * rate) @ p, reached)
+
+
+def test_impossible_targets_are_met_as_far_as_possible(spark):
+    rows = spark.createDataFrame([(10, [0.8, 0.2])] * 50 + [(10, [0.6, 0.4])] * 50, "tokens long, p array<double>")
+    pull, wanted, reached = mixing.fit_rates(rows, [0.1, 0.9])
+    rate = np.maximum(0, 1 - np.array([[0.8, 0.2], [0.6, 0.4]]) @ pull)
+    assert rate[0] == 0 < rate[1]  # only the documents closer to the target stay
+
+
+def test_classifier_stands_in_the_plan_once(spark, docs):
+    model = mixing.DomainModel(["a", "b"], [0.0, 0.0], {f"feature{i}": [0.1, -0.1] for i in range(1000)})
+    rows = mixing.classified(docs, model, docs.columns)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    full = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "extended")
+    assert max(plan.count("from_json"), plan.count("feature999,"), full.split("Optimized Logical Plan")[1].count("feature998")) <= 4
