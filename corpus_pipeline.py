@@ -32,8 +32,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out or repeat documents so that good, poor and toxic text reach their target shares."""
-    fitted, _ = mixing.mix(docs, document_kinds(spark, data_dir), TARGETS)
-    return mixing.apply_mix(docs, fitted)
+    return mixing.mix(docs, document_kinds(spark, data_dir), TARGETS, keep=docs.columns).repeated().select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
