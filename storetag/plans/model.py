@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +10,11 @@ from storetag.functions.exprs import not_blank
 from storetag.operators import proto as PM
 from storetag.operators import sampling as S
 from storetag.operators import text as TX
+from storetag.operators import token_vectors as TV
 from storetag.operators.metrics import all_binary, cell_log_loss, multilabel_metrics
 from storetag.operators.profile import label_weights
 from storetag.plans.extract import candidate_rows, write_table
-from storetag.session import fresh_path
+from storetag.session import checkpointed, fresh_path
 from storetag.sources.tables import Tables
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
@@ -22,24 +24,36 @@ SCORE_NAMES = [f"s_{c}" for c in SCORE_COLUMNS]
 
 
 class Encoder:
-    """Pair encoding plus the frozen encoder, configured from a token vocabulary.
+    """Pair encoding plus a frozen encoder, configured from a token vocabulary.
 
-    ``encode_fn`` plugs in another frozen encoder (ids of shape (n, 14) to features); the
-    same one must then be passed when scoring with the fitted model. Its output must have
-    14 x dim values per row.
+    The built-in encoder needs ``vectors``, as learned by ``learned_encoder`` and saved with every model. ``encode_fn`` plugs in
+    another frozen encoder (ids of shape (n, 14) to 14 x dim features), such as a wrapped pretrained model; the
+    same one must then be passed when scoring with the fitted model.
     """
 
-    def __init__(self, token_vocab: DataFrame, dim: int = ENCODER_DIM, seed: int = ENCODER_SEED, encode_fn=None):
-        self.token_vocab = token_vocab
+    def __init__(self, token_vocab: DataFrame, vectors: np.ndarray | None = None, encode_fn=None):
+        self.token_vocab, self.vectors = token_vocab, vectors
         _, special = TX.vocab_map(token_vocab)
-        self.pad = special[TX.PAD]
-        self.vocab_size = int(token_vocab.agg(F.max("token_id")).first()[0]) + 1
-        self.dim, self.seed, self.encode_fn = dim, seed, encode_fn
+        pad, sep = special[TX.PAD], special[TX.SEP]
+        if vectors is None and encode_fn is None:
+            raise ValueError("an encoder needs token vectors or encode_fn")
+        self.encode_fn = encode_fn or (lambda ids: PM.encode_batch(ids, vectors, pad, sep))
 
     def features(self, df: DataFrame, name: str = "name", storetype: str = "storetype") -> DataFrame:
         enc = TX.encode_pairs(df, self.token_vocab, name, storetype)
-        return enc.withColumn("features", PM.embed_column("input_ids", self.vocab_size, self.dim, self.seed,
-                                                          self.pad, self.encode_fn))
+        return enc.withColumn("features", PM.embed_column("input_ids", self.encode_fn))
+
+
+def learned_encoder(spark: SparkSession, data_dir: str, dim: int = ENCODER_DIM, seed: int = ENCODER_SEED) -> Encoder:
+    """The built-in encoder with token vectors learned from the names and types of all stores."""
+    t = Tables(spark, data_dir)
+    pairs = t.stores.filter(not_blank("name") & not_blank("category1_new")).select("name", F.col("category1_new").alias("storetype"))
+    _, ids = TX.vocab_map(t.token_vocab)
+    size = max(ids.values()) + 1
+    special = [ids[k] for k in (TX.PAD, TX.UNK, TX.CLS, TX.SEP)]
+    encoded = checkpointed(TX.encode_pairs(pairs.distinct(), t.token_vocab).select("input_ids"))
+    counts = checkpointed(TV.cooccurrence(encoded, size, ids[TX.SEP], special))
+    return Encoder(t.token_vocab, TV.token_vectors(counts, size, dim, seed))
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +71,16 @@ def fit_and_save(spark: SparkSession, data_dir: str, path: str, epochs: int = 20
                  encoder: Encoder | None = None) -> DataFrame:
     """Fit the prototype model on 'train', select on 'valid', save parameters and history."""
     t = Tables(spark, data_dir)
-    enc = encoder or Encoder(t.token_vocab)
+    enc = encoder or learned_encoder(spark, data_dir)
     rows = model_rows(spark, data_dir)
     # the same weights as the label_weights job: over all training rows, also those not usable for the model
     weights = _training_weights(S.split_train_valid_test(t.labeled_stores))
     data = enc.features(rows.filter(F.col("split").isin("train", "valid"))).select(
-        "features", F.array(*FLAG_COLUMNS).alias("labels"), (F.col("split") == "train").alias("is_train"))
+        "id", "features", F.array(*FLAG_COLUMNS).alias("labels"), (F.col("split") == "train").alias("is_train"))
     best, history = PM.fit(data, weights, epochs=epochs, lr=lr)
-    meta = {"dim": enc.dim, "seed": enc.seed, "vocab_size": enc.vocab_size, "pad": enc.pad}
-    meta.update({f"weight_{i}": w for i, w in enumerate(weights)})
+    if enc.vectors is not None:
+        best["E"] = enc.vectors
+    meta = {f"weight_{i}": w for i, w in enumerate(weights)}
     spark.createDataFrame(PM.params_to_rows(best, meta), PM.MODEL_SCHEMA).coalesce(1).write.mode(
         "overwrite").parquet(f"{path}/params")
     hist = spark.createDataFrame(history, "epoch int, train_loss double, valid_accuracy double, valid_f1 double")
@@ -102,17 +117,12 @@ def select_best_epoch(spark: SparkSession, data_dir: str, model_path: str | None
     return select_best_epoch_from(spark.read.parquet(f"{path}/history"))
 
 
-def _encoder_for(spark, data_dir, meta) -> Encoder:
-    enc = Encoder(Tables(spark, data_dir).token_vocab, int(meta["dim"]), int(meta["seed"]))
-    return enc
-
-
 def scores_of(df: DataFrame, spark: SparkSession, data_dir: str, path: str | None = None,
               encoder: Encoder | None = None) -> DataFrame:
     """Add the nine model scores (s_*) and flags (pred_*) to rows with name and storetype."""
     path = path or fit_model(spark, data_dir)
-    p, meta = load_model(spark, path)
-    enc = encoder or _encoder_for(spark, data_dir, meta)
+    p, _ = load_model(spark, path)
+    enc = encoder or Encoder(Tables(spark, data_dir).token_vocab, p.pop("E", None))
     feats = enc.features(df)
     scored = feats.withColumn("_s", PM.score_column("features", p))
     return scored.select(
@@ -156,18 +166,19 @@ def evaluate_model(spark: SparkSession, data_dir: str, out: str | None = None,
                     "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
-def embed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_names(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Frozen-encoder features of each distinct non-blank (name, storetype) of the hand labels."""
-    t = Tables(spark, data_dir)
-    pairs = t.labeled_stores.filter(not_blank("name") & not_blank("storetype")).select("name", "storetype").distinct()
-    return Encoder(t.token_vocab).features(pairs).select("name", "storetype", "features")
+    rows = Tables(spark, data_dir).labeled_stores.filter(not_blank("name") & not_blank("storetype"))
+    encoder = encoder or learned_encoder(spark, data_dir)
+    return encoder.features(rows.select("name", "storetype").distinct()).select("name", "storetype", "features")
 
 
-def project_features(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def project_features(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                     encoder: Encoder | None = None) -> DataFrame:
     """Encoder features mapped by the projection of a saved or freshly fitted model to 128 values per pair."""
-    path = model_path or fit_model(spark, data_dir)
-    p, _ = load_model(spark, path)
-    emb = embed_names(spark, data_dir)
+    p, _ = load_model(spark, model_path or fit_model(spark, data_dir))
+    encoder = encoder or Encoder(Tables(spark, data_dir).token_vocab, p.get("E"))
+    emb = embed_names(spark, data_dir, encoder)
     return emb.select("name", "storetype", PM.project_column("features", p["W"], p["b"]).alias("projected"))
 
 

@@ -4,6 +4,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from storetag.plans import ensemble as EN
@@ -57,6 +58,44 @@ def test_publishing_keeps_the_table_definition(spark, sf001):
         assert opened.getMetaData().getPrimaryKeys(None, None, "DEFINED").next()
 
 
+def test_failed_load_keeps_the_old_rows(spark):
+    # made-up rows for the test; the table's short ids refuse the second load
+    url = io.local_serving_url(spark)
+    jdbc.run_statements(spark, url, ['CREATE TABLE guarded ("id" VARCHAR(3), "v" INT)'])
+    jdbc.replace_table(spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int"), url, "guarded")
+    with pytest.raises(Exception, match="truncat"):
+        jdbc.replace_table(spark.createDataFrame([("c", 3), ("longer", 4)], "id string, v int"), url, "guarded", column_types="id VARCHAR(9)")
+    assert sorted(map(tuple, jdbc.jdbc_query(spark, url, "SELECT * FROM guarded").collect())) == [("a", 1), ("b", 2)]
+
+
+def test_tables_are_swapped_without_transactions(spark, monkeypatch):
+    url, rows = io.local_serving_url(spark), spark.createDataFrame([("a", 1)], "id string, v int")
+    for n in (1, 2):
+        jdbc.replace_table(rows.withColumn("v", F.lit(n)), url, "swapped", column_types="id VARCHAR(9)", transactional=False)
+        assert [tuple(r) for r in jdbc.jdbc_query(spark, url, "SELECT * FROM swapped").collect()] == [("a", n)]
+    run = jdbc.run_statements
+
+    def failing(spark, url, statements, properties=None):
+        if statements[0].endswith(" TO swapped") and "_old" not in statements[0]:
+            raise RuntimeError("no rename")
+        run(spark, url, statements, properties)
+
+    monkeypatch.setattr(jdbc, "run_statements", failing)
+    with pytest.raises(RuntimeError, match="no rename"):
+        jdbc.replace_table(rows, url, "swapped", column_types="id VARCHAR(9)", transactional=False)
+    assert [tuple(r) for r in jdbc.jdbc_query(spark, url, "SELECT * FROM swapped").collect()] == [("a", 2)]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sync_published(spark, data_root, which):
+    d = os.path.join(data_root, which)
+    assert_same(io.sync_published(spark, d), reference_sql("sync_published"), d)
+    path = fresh_path(spark, "sync_test")
+    assert {r["action"] for r in io.sync_published(spark, d, path=path).select("action").collect()} == {"insert"}
+    assert io.sync_published(spark, d, path=path).count() == 0
+    assert spark_rows(lake.current_snapshot(spark, path)) == spark_rows(EN.vote_rows(spark, d))
+
+
 def test_output_table_life(spark, odd):
     assert_same(io.ensure_output_table(spark, odd), reference_sql("ensure_output_table"), odd)
 
@@ -114,6 +153,9 @@ def test_merge_ignores_a_half_written_snapshot(spark):
 
 def test_tagging_publishes_scored_stores_only(spark, sf001):
     path = fresh_path(spark, "tagged")
+    # a store that is no candidate any more
+    gone = EN.vote_rows(spark, sf001).limit(1).withColumn("id", F.lit("closed"))
+    lake.merge(gone, path, ["id"])
     for _ in range(2):
         tagging.tag_stores(spark, sf001, path=path)
     published = [r["id"] for r in lake.current_snapshot(spark, path).collect()]

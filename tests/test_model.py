@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from storetag.operators import proto as PM
+from storetag.operators import token_vectors as TV
+from storetag.operators.metrics import multilabel_metrics
 from storetag.plans import model as M
-from storetag.vocab import FLAG_COLUMNS
+from storetag.session import fresh_path
+from storetag.sources.tables import Tables
+from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS
 
 
 def _params(rng, f=6, h=4, n=3):
@@ -94,13 +98,85 @@ def test_batch_predict_one_row_per_candidate(spark, sf001, fitted):
 
 
 def test_evaluate_model_agrees_with_metrics(spark, sf001, fitted):
-    r = M.evaluate_model(spark, sf001, model_path=fitted).first()
-    assert r["rows"] > 0 and 0 <= r["accuracy"] <= 1 and 0 <= r["weighted_f1"] <= 1 and r["loss"] > 0
+    out = fresh_path(spark, "test_predictions")
+    r = M.evaluate_model(spark, sf001, out=out, model_path=fitted).first()
+    rows = spark.read.parquet(out)
+    want = multilabel_metrics(rows.withColumn("g", F.lit(1)), [F.col(c) for c in PRED_COLUMNS], FLAG_COLUMNS, ("g",)).first()
+    assert r["rows"] > 0 and all(r[c] == want[c] for c in ("rows", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"))
+    # and with numbers computed apart from both
+    table = rows.toPandas()
+    flags, scores = table[list(FLAG_COLUMNS)].to_numpy(), table[M.SCORE_NAMES].to_numpy()
+    _, meta = M.load_model(spark, fitted)
+    weights = np.array([meta[f"weight_{i}"] for i in range(len(FLAG_COLUMNS))])
+    assert abs(r["accuracy"] - ((scores > 0.5) == flags).mean()) < 1e-12
+    assert abs(r["loss"] - (-weights * np.log(np.where(flags == 1, scores, 1 - scores))).mean()) < 1e-9
+
+
+def test_projection_and_head_by_hand(spark, sf001, fitted):
+    p, _ = M.load_model(spark, fitted)
+    encoder = M.Encoder(Tables(spark, sf001).token_vocab, p["E"])
+    rows = M.model_rows(spark, sf001).select("id", "name", "storetype").orderBy("id").limit(20)
+    x = {(r["name"], r["storetype"]): np.array(r["features"]) for r in encoder.features(rows).collect()}
+    projected = {(r["name"], r["storetype"]): r["projected"] for r in M.project_features(spark, sf001, fitted).collect()}
+    for pair, features in x.items():
+        assert np.allclose(projected[pair], features @ p["W"] + p["b"])
+    scored = M.score_head(spark, sf001, fitted).join(rows.select("id"), "id", "left_semi").collect()
+    assert scored
+    for r in scored:
+        h = np.array(projected[r["name"], r["storetype"]])
+        distance = np.array([np.linalg.norm(h - prototype) for prototype in p["P"]])
+        z = p["A"] @ ((distance - p["mu"]) / np.sqrt(p["var"] + 1e-5)) + p["c"]
+        assert np.allclose([r[c] for c in M.SCORE_NAMES], 1 / (1 + np.exp(-z)))
+
+
+def test_encoder_by_hand():
+    # tokens: 0 pad, 1 separator, 2 and 3 text; vectors for the first text, then for the second
+    vectors = np.array([[9, 9], [0, 0], [3, 0], [0, 4], [9, 9], [0, 0], [0, 1], [1, 0]], float)
+    found = PM.encode_batch(np.array([[2, 3, 1, 2, 1, 0]]), vectors, pad_id=0, sep_id=1).reshape(6, 2)
+    context = (3 * np.array([3, 0]) + 4 * np.array([0, 4]) + 1 * np.array([0, 1])) / 8
+    assert np.allclose(found, [[3, 0] + context, [0, 4] + context, context, [0, 1] + context, context, [0, 0]])
+
+
+def test_token_vectors_equal_a_plain_decomposition(spark):
+    draw = np.random.default_rng(2)
+    # made-up pairs: [CLS]=1 name [SEP]=2 type [SEP], padded with 0
+    rows = []
+    for _ in range(300):
+        kind = int(draw.integers(3, 6))
+        rows.append(([1, *map(int, draw.choice([kind + 3, 9, 10, 11], 3)), 2, kind, int(draw.integers(3, 6)), 2, 0],))
+    counts = TV.cooccurrence(spark.createDataFrame(rows, "input_ids array<int>"), 12, 2, [0, 1, 2])
+    dense = np.zeros((24, 12))
+    for (ids,) in rows:
+        names, kinds = set(ids[1:4]), set(ids[5:7])
+        for k in kinds:
+            for t in names | {x + 12 for x in kinds - {k}}:
+                dense[t, k] += 1
+    table = np.zeros((24, 12))
+    for r in counts.collect():
+        table[r["row"], r["column"]] = r["n"]
+    assert (table == dense).all()
+    found = TV.token_vectors(counts, 12, 2, seed=1)
+    a, b = dense.sum(1), dense.sum(0)
+    scaled = (dense - np.outer(a, b) / dense.sum()) / np.sqrt(np.outer(a + TV.PRIOR, b + TV.PRIOR))
+    u, s, _ = np.linalg.svd(scaled)
+    want = u[:, :2] * s[:2] / np.sqrt(a + TV.PRIOR)[:, None]
+    want *= TV.LONGEST / np.linalg.norm(want, axis=1).max()
+    assert np.allclose(np.abs(found), np.abs(want), atol=1e-6)
+    assert not TV.token_vectors(counts.limit(0), 12, 2, seed=1).any()
+
+
+def test_fit_does_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(PM, "SHARD", 100)
+    draw = np.random.default_rng(3)
+    x, y = draw.normal(size=(400, 28)), draw.integers(0, 2, (400, 2))
+    rows = spark.createDataFrame([(i, a.tolist(), b.tolist(), i % 5 > 0) for i, (a, b) in enumerate(zip(x, y))],
+                                 "id int, features array<double>, labels array<int>, is_train boolean")
+    one, two = (PM.fit(rows.repartition(n), [1.0, 1.0], hidden=4, epochs=3, n_labels=2) for n in (4, 16))
+    assert all(np.allclose(one[0][k], two[0][k], atol=1e-7) for k in PM.PARAM_NAMES)
+    assert np.allclose(one[1], two[1], atol=1e-7)
 
 
 def test_pluggable_encoder(spark, sf001):
-    from storetag.sources.tables import Tables
-
     def one_hot_counts(ids):
         # a made-up frozen encoder for the test: token counts of 14 x 8 buckets
         out = np.zeros((len(ids), 14 * 8))
@@ -109,7 +185,7 @@ def test_pluggable_encoder(spark, sf001):
                 out[i, t % (14 * 8)] += 1
         return out
 
-    enc = M.Encoder(Tables(spark, sf001).token_vocab, dim=8, encode_fn=one_hot_counts)
+    enc = M.Encoder(Tables(spark, sf001).token_vocab, encode_fn=one_hot_counts)
     rows = M.model_rows(spark, sf001).limit(5)
     feats = enc.features(rows).select("features").collect()
     assert all(len(r["features"]) == 112 for r in feats)
