@@ -128,7 +128,8 @@ def fit(docs: DataFrame, learn: Column, text_col: str = "text", lang_col: str =
     )
     if sample.empty:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 0.0)
-    found = [(b, n / n.sum()) for b, n in zip(sample["buckets"], sample["often"], strict=True)]
+    # without Arrow, arrays arrive as lists
+    found = [(np.asarray(b), np.asarray(n) / np.sum(n)) for b, n in zip(sample["buckets"], sample["often"], strict=True)]
     target = np.searchsorted(languages, sample["lang"].to_numpy(object).astype(str))
     back = sample["check"].to_numpy(bool)
     train = np.random.default_rng(7).permutation(np.flatnonzero(~back) if not back.all() else np.flatnonzero(back))
