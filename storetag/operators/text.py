@@ -3,12 +3,13 @@ stop-word removal and fixed-length token encoding.
 
 Everything runs as built-in Spark string and array expressions. The dictionary and
 the token vocabulary are small fixed lookup tables: they are read once on the driver
-and baked into the expression as a regular expression or a map
+and baked into the expression as a regular expression or an array
 literal, so the per-row work needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -113,17 +114,16 @@ def text_tokens(c: str | Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"(?s)(?:(?!" + UNICODE_SPACE + r").)"), 0)
 
 
-def vocab_map(token_vocab: DataFrame) -> tuple[Column, dict]:
-    """Map literal token -> id and the ids of the special tokens."""
+def vocab_table(token_vocab: DataFrame) -> tuple[Column, dict]:
+    """Ids of one-character tokens, as an array literal indexed by code point, and the ids of all tokens by name."""
     rows = token_vocab.select("token", "token_id").collect()
     d = {r["token"]: int(r["token_id"]) for r in rows}
     missing = [t for t in (PAD, UNK, CLS, SEP) if t not in d]
     if missing:
         raise ValueError(f"token vocabulary lacks {missing}")
-    kv = []
-    for k, v in d.items():
-        kv += [F.lit(k), F.lit(v)]
-    return F.create_map(*kv), d
+    points = {ord(k): v for k, v in d.items() if len(k) == 1}
+    table = [points.get(i) for i in range(max(points, default=0) + 1)]
+    return F.from_json(F.lit(json.dumps(table)), "array<int>"), d
 
 
 def encode_pairs(pairs: DataFrame, token_vocab: DataFrame, name: str = "name", storetype: str = "storetype") -> DataFrame:
@@ -132,11 +132,11 @@ def encode_pairs(pairs: DataFrame, token_vocab: DataFrame, name: str = "name", s
     With a name of a tokens and a store type of b tokens, keep the first
     ka = min(a, max(11 - b, 6)) and kb = min(b, 11 - ka).
     """
-    m, special = vocab_map(token_vocab)
+    table, special = vocab_table(token_vocab)
     unk = F.lit(special[UNK])
 
     def ids(c):
-        return F.transform(text_tokens(c), lambda t: F.coalesce(F.try_element_at(m, t), unk))
+        return F.transform(text_tokens(c), lambda t: F.coalesce(F.get(table, F.ascii(t)), unk))
 
     a_ids, b_ids = ids(name), ids(storetype)
     x = pairs.select("*", a_ids.alias("_a"), b_ids.alias("_b"))

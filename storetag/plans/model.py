@@ -33,7 +33,7 @@ class Encoder:
 
     def __init__(self, token_vocab: DataFrame, vectors: np.ndarray | None = None, encode_fn=None):
         self.token_vocab, self.vectors = token_vocab, vectors
-        _, special = TX.vocab_map(token_vocab)
+        _, special = TX.vocab_table(token_vocab)
         pad, sep = special[TX.PAD], special[TX.SEP]
         if vectors is None and encode_fn is None:
             raise ValueError("an encoder needs token vectors or encode_fn")
@@ -48,7 +48,7 @@ def learned_encoder(spark: SparkSession, data_dir: str, dim: int = ENCODER_DIM,
     """The built-in encoder with token vectors learned from the names and types of all stores."""
     t = Tables(spark, data_dir)
     pairs = t.stores.filter(not_blank("name") & not_blank("category1_new")).select("name", F.col("category1_new").alias("storetype"))
-    _, ids = TX.vocab_map(t.token_vocab)
+    _, ids = TX.vocab_table(t.token_vocab)
     size = max(ids.values()) + 1
     special = [ids[k] for k in (TX.PAD, TX.UNK, TX.CLS, TX.SEP)]
     encoded = checkpointed(TX.encode_pairs(pairs.distinct(), t.token_vocab).select("input_ids"))

@@ -69,3 +69,12 @@ def test_encode_pairs_lengths(spark):
         assert mask == [1] * (ka + kb + 3) + [0] * (14 - ka - kb - 3)
     ids, _ = out[("A é", "b")]
     assert ids[:6] == [2, 4, 1, 3, 5, 3]
+
+
+def test_tokens_are_looked_up_by_code_point(spark):
+    # a made-up vocabulary: an emoji above U+FFFF is one token, and a longer token never matches a character
+    tokens = [("[PAD]", 0), ("[UNK]", 1), ("[CLS]", 2), ("[SEP]", 3), ("茶", 4), ("a", 5), ("🍵", 6), ("店店", 7)]
+    vocab = spark.createDataFrame(tokens, "token string, token_id int")
+    pairs = spark.createDataFrame([("A🍵茶店", "é🧃"), ("", None)], "name string, storetype string")
+    rows = TX.encode_pairs(pairs, vocab).select("name", "input_ids").collect()
+    assert {r["name"]: r["input_ids"] for r in rows}["A🍵茶店"] == [2, 5, 6, 4, 1, 3, 1, 1, 3, 0, 0, 0, 0, 0]
