@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetag.session import shared_dir
+from storetag.session import checkpointed, shared_dir
 
 _PID = "_rank_pid"
 _MID = "_rank_mid"
@@ -74,13 +74,22 @@ def global_rank(
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group: the mean of the two middle values for
-    an even count. Rows with a NULL value are ignored; groups without values are absent."""
-    vals = df.select(*group_cols, value_col).filter(F.col(value_col).isNotNull())
-    ranked = global_rank(vals, [F.col(value_col).asc()], group_cols, rank_col="_r", size_col="_n")
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-    return (
-        ranked.filter((F.col("_r") == lo) | (F.col("_r") == hi))
-        .groupBy(*group_cols)
-        .agg(F.avg(value_col).alias(out_col))
-    )
+    an even count. Rows with a NULL value are ignored; groups without values are absent.
+
+    Equal values are counted first, so a value that most rows share is one row from then on. The distinct
+    values are range-partitioned, and only the partition in which a group's middle lies adds up its counts."""
+    spark = df.sparkSession
+    keys = [*group_cols, _PID]
+    counted = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(counted.repartitionByRange(n_parts, *group_cols, value_col).withColumn(_PID, F.spark_partition_id()))
+    group = Window.partitionBy(*group_cols)
+    parts = ranged.groupBy(*keys).agg(F.sum("_n").alias("_size")).select(
+        *keys, (F.sum("_size").over(group.orderBy(_PID)) - F.col("_size")).alias("_before"), "_size",
+        F.sum("_size").over(group).alias("_all"))
+    low, high = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
+    middle = parts.filter((F.col("_before") <= high) & (F.col("_before") + F.col("_size") > low))
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys).orderBy(value_col))
+    placed = ranged.join(middle, keys).withColumn("_end", end)
+    at_low, at_high = (F.min(F.when(F.col("_end") > at, F.col(value_col))) for at in (low, high))
+    return placed.groupBy(*group_cols).agg(((at_low + at_high) / 2).alias(out_col))

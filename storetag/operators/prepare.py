@@ -10,7 +10,7 @@ of any size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storetag.functions.exprs import blank_to_empty, is_blank, not_blank
@@ -59,18 +59,29 @@ def label_set(c: str = "drink_label"):
     return F.array_sort(F.collect_set(F.when(not_blank(c), F.col(c))))
 
 
-def training_table(extract: DataFrame) -> DataFrame:
+def training_table(extract: DataFrame, stages: Observation | None = None) -> DataFrame:
     """Collapse the extract to one multi-hot label row per (id, name, appcode, storetype).
 
     NULL text becomes ''; rows whose storetype is '' are dropped; drink_label is the
-    sorted set of distinct non-empty labels and may be empty.
+    sorted set of distinct non-empty labels and may be empty. ``stages``, if given, holds the
+    counts of ``stage_counts`` once the table has been written.
     """
     base = extract.select(
         *[blank_to_empty(c).alias(c) for c in ("id", "name", "appcode")],
         blank_to_empty("category1_new").alias("storetype"),
         blank_to_empty("drink_label").alias("drink_label"),
-    ).filter(F.col("storetype") != "")
-    grouped = base.groupBy("id", "name", "appcode", "storetype").agg(label_set().alias("drink_label"))
+    )
+    keys = ["id", "name", "appcode", "storetype"]
+    if stages is None:
+        grouped = base.filter(F.col("storetype") != "").groupBy(*keys).agg(label_set().alias("drink_label"))
+    else:
+        groups = base.groupBy(*keys).agg(
+            label_set().alias("drink_label"), F.count(F.lit(1)).alias("_rows"), F.max((F.col("drink_label") == "").cast("int")).alias("_blank"))
+        grouped = groups.observe(
+            stages, F.coalesce(F.sum("_rows"), F.lit(0)).alias("extract"),
+            F.coalesce(F.sum(F.size("drink_label") + F.col("_blank")), F.lit(0)).alias("distinct"),
+            F.count(F.lit(1)).alias("grouped"), F.count_if(F.col("storetype") != "").alias("kept"),
+        ).filter(F.col("storetype") != "")
     flags = flag_columns()
     return grouped.select(
         "id", "name", "appcode", "storetype", "drink_label", *flags,
@@ -183,24 +194,20 @@ def fill_missing_category(stores: DataFrame, store_categories: DataFrame) -> Dat
 def stock_orphans(store_skus: DataFrame, stores: DataFrame, sku_labels: DataFrame) -> DataFrame:
     """Stock log rows whose store or SKU is unknown, one row per log_id.
 
-    The check runs on the distinct store ids and SKU codes of the log, which are far
-    fewer than its rows; only the few orphan keys are then matched back to the log,
-    and only the matching rows are deduplicated.
+    The check runs on the distinct pairs of store and SKU, which are far fewer than the log's rows; only
+    the few orphan pairs are then matched back to the log, and only the matching rows are deduplicated.
+    A NULL id or code matches nothing, so it is unknown.
     """
-    log_stores = store_skus.select("store_id").distinct()
-    bad_stores = log_stores.join(stores.select(F.col("id").alias("store_id")), "store_id", "left_anti")
-    log_skus = store_skus.select("sku_code").distinct()
-    bad_skus = log_skus.join(sku_labels.select("sku_code"), "sku_code", "left_anti")
-    flagged = (
-        store_skus.join(bad_stores.withColumn("unknown_store", F.lit(True)), "store_id", "left")
-        .join(bad_skus.withColumn("unknown_sku", F.lit(True)), "sku_code", "left")
-        .filter(F.col("unknown_store") | F.col("unknown_sku"))
-    )
-    out = flagged.select(
-        "log_id", "store_id", "sku_code", "seen_at", "loaded_at",
-        F.coalesce("unknown_store", F.lit(False)).alias("unknown_store"),
-        F.coalesce("unknown_sku", F.lit(False)).alias("unknown_sku"),
-    )
+    known_stores = stores.select(F.col("id").alias("store_id"), F.lit(False).alias("unknown_store")).distinct()
+    known_skus = sku_labels.select("sku_code", F.lit(False).alias("unknown_sku")).distinct()
+    pairs = stocked_pairs(store_skus).join(known_stores, "store_id", "left").join(known_skus, "sku_code", "left")
+    orphans = pairs.select(
+        F.col("store_id").alias("_store"), F.col("sku_code").alias("_sku"),
+        F.coalesce("unknown_store", F.lit(True)).alias("unknown_store"), F.coalesce("unknown_sku", F.lit(True)).alias("unknown_sku"),
+    ).filter(F.col("unknown_store") | F.col("unknown_sku"))
+    same = F.col("store_id").eqNullSafe(F.col("_store")) & F.col("sku_code").eqNullSafe(F.col("_sku"))
+    out = store_skus.join(orphans, same).select(
+        "log_id", "store_id", "sku_code", "seen_at", "loaded_at", "unknown_store", "unknown_sku")
     return out.dropDuplicates(["log_id"])
 
 

@@ -40,15 +40,15 @@ def fit_stacker(features: DataFrame, holdout: DataFrame, models: Sequence[str],
     spark = features.sparkSession
     cols = [f"score_{m}" for m in models]
     rows = complete_rows(features, models).join(holdout, "id", "inner").withColumn(
-        "_is_train", F.col("split") == "train")
-    _, history = fit_logistic(rows, ["label"], cols, "target", "_is_train", steps=steps, l2=l2)
+        "_held_out", (F.col("split") != "train").cast("int"))
+    _, history = fit_logistic(rows, ["label"], cols, "target", "_held_out", steps=steps, l2=l2)
     best: dict = {}
     for step_hist in history:
         for (label,), (w, correct, n) in step_hist.items():
             acc = correct / n if n else 0.0
             if label not in best or acc > best[label][0]:
                 best[label] = (acc, list(map(float, w)))
-    single = rows.filter(~F.col("_is_train")).groupBy("label").agg(
+    single = rows.filter(F.col("_held_out") == 1).groupBy("label").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(threshold(c) == F.col("target")).alias(f"_c{i}") for i, c in enumerate(cols)]).collect()
     for r in single:
@@ -109,19 +109,15 @@ def kfold_select(features: DataFrame, folds: DataFrame, models: Sequence[str],
                  settings: Sequence[float] = (1e-4, 1e-2, 1.0), steps: int = 6, n_folds: int = 5) -> DataFrame:
     """Choose the L2 strength of the stacker by k-fold cross-validation.
 
-    Every (setting, held-out fold, label) is an independent fit, and all of them run as
-    groups of the same Newton passes; each row is replicated once per fold, with the
-    role 'evaluate' in its own fold and 'train' in the others.
+    Every (setting, held-out fold, label) is an independent fit, and all of them run in the same Newton
+    passes over rows that are stored once; a row is evaluated in its own fold and learned from in the others.
     """
     spark = features.sparkSession
     cols = [f"score_{m}" for m in models]
     rows = complete_rows(features, models).join(folds, "id", "inner")
     setting_ids = list(range(len(settings)))
-    rep = (rows.withColumn("heldout", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
-           .withColumn("setting", F.explode(F.array(*[F.lit(i) for i in setting_ids])))
-           .withColumn("_is_train", F.col("fold") != F.col("heldout")))
-    _, history = fit_logistic(rep, ["setting", "heldout", "label"], cols, "target", "_is_train",
-                              steps=steps, l2=lambda g: float(settings[g[0]]))
+    fits = {(s, fold): fold for s in setting_ids for fold in range(1, n_folds + 1)}
+    _, history = fit_logistic(rows, ["label"], cols, "target", "fold", steps=steps, l2=lambda g: float(settings[g[0]]), fits=fits)
     final = history[-1]
     per_fold: dict = {}
     for (setting, fold, _label), (_, correct, n) in final.items():

@@ -51,8 +51,8 @@ def _trie(words: Sequence[str]) -> str:
     """A regular expression matching the longest dictionary word at a position.
 
     The words are laid out as a prefix tree: each character is matched once, and a
-    word's end is an optional group tried longest first, so matching costs about the
-    word length instead of one comparison per dictionary word.
+    word's end is an optional group tried longest first. Where many characters can follow, look-aheads
+    halve them again and again, so matching costs little more with a large dictionary than with a small one.
     """
     root: dict = {}
     for w in words:
@@ -61,11 +61,18 @@ def _trie(words: Sequence[str]) -> str:
             node = node.setdefault(c, {})
         node[""] = {}
 
+    def choice(alts: list[tuple[str, str]]) -> str:
+        if len(alts) <= 4:
+            return "|".join(_char(c) + rest for c, rest in alts)
+        half = len(alts) // 2
+        first, last = _char(alts[0][0]), _char(alts[half - 1][0])
+        return f"(?=[{first}-{last}])(?:{choice(alts[:half])})|(?:{choice(alts[half:])})"
+
     def build(node: dict) -> str:
-        alts = [_char(c) + build(child) for c, child in sorted(node.items()) if c]
+        alts = [(c, build(child)) for c, child in sorted(node.items()) if c]
         if not alts:
             return ""
-        body = alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
+        body = _char(alts[0][0]) + alts[0][1] if len(alts) == 1 else f"(?:{choice(alts)})"
         return f"(?:{body})?" if "" in node else body
 
     return build(root)

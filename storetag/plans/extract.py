@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storetag.operators import prepare as P
@@ -28,16 +28,18 @@ def training_table(spark: SparkSession, data_dir: str, out: str | None = None) -
     """One multi-hot label row per store, written as a table; the extract feeds it directly.
 
     Beside the table (``<out>_report``) it writes the positives per label, computed from
-    the written table, and the row counts of each building stage.
+    the written table, and the row counts of each building stage, counted while it is written.
     """
     from storetag.operators.profile import label_counts
 
     t = Tables(spark, data_dir)
     ext = P.training_extract(t.store_skus, t.sku_labels, t.stores)
     path = out or fresh_path(spark, "training_table")
-    table = write_table(P.training_table(ext), path)
+    stages = Observation("stages")
+    table = write_table(P.training_table(ext, stages), path)
     label_counts(table).coalesce(1).write.mode("overwrite").parquet(f"{path}_report/positives")
-    P.stage_counts(ext).coalesce(1).write.mode("overwrite").parquet(f"{path}_report/stages")
+    counts = spark.createDataFrame(list(stages.get.items()), "stage string, rows long")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{path}_report/stages")
     return table
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from storetag.plans import extract as X
 from storetag.plans import reference_sql
+from storetag.session import fresh_path
 from tests.oracle import assert_same
 
 JOBS = {
@@ -26,3 +27,10 @@ JOBS = {
 def test_matches_sql(spark, data_root, name, which):
     d = f"{data_root}/{which}"
     assert_same(JOBS[name](spark, d), reference_sql(name), d)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_stages_counted_while_writing(spark, data_root, which):
+    d, path = f"{data_root}/{which}", fresh_path(spark, "training")
+    X.training_table(spark, d, path)
+    assert_same(spark.read.parquet(f"{path}_report/stages"), reference_sql("stage_counts"), d)

@@ -63,3 +63,7 @@ def test_no_unpartitioned_window_over_data(plans):
         for line in plan.splitlines():
             if line.strip().startswith(("Window ", "+- Window ", ":- Window ")) or " Window [" in line:
                 assert "], [], [" not in line, (name, line)
+
+
+def test_orphan_check_scans_the_log_twice(plans):
+    assert plans["stock_orphans"].count("store_skus.parquet") == 2

@@ -4,9 +4,11 @@ The tables are made up for the test; results are compared with a brute-force com
 """
 
 import random
+import statistics
 
 from pyspark.sql import functions as F
 
+from storetag.functions.ranking import exact_median
 from storetag.operators import prepare as P
 from storetag.vocab import LABELS
 
@@ -68,3 +70,23 @@ def test_orphans_under_hot_keys(spark):
     got = [r["log_id"] for r in P.stock_orphans(lg.withColumn("seen_at", F.current_timestamp())
                                                 .withColumn("loaded_at", F.current_timestamp()), st, sk).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_unknown_ids_are_orphans(spark):
+    log = spark.createDataFrame([(1, None, "k"), (2, "s", None), (3, "s", "k"), (4, "x", "k"), (4, "x", "k")],
+                                "log_id long, store_id string, sku_code string")
+    log = log.withColumn("seen_at", F.current_timestamp()).withColumn("loaded_at", F.current_timestamp())
+    stores, skus = spark.createDataFrame([("s",)], "id string"), spark.createDataFrame([("k",), ("k",)], "sku_code string")
+    got = P.stock_orphans(log, stores, skus).select("log_id", "unknown_store", "unknown_sku").collect()
+    assert sorted(map(tuple, got)) == [(1, True, False), (2, False, True), (4, True, False)]
+
+
+def test_median_of_a_common_value_and_few_others(spark):
+    rng = random.Random(3)
+    values = {"zeros": [0.0] * 900 + [rng.random() for _ in range(101)], "even": [1.0, 2.0, 4.0, 8.0], "one": [5.0],
+              "halves": [0.0] * 50 + [1.0] * 50, "spread": [rng.gauss(0, 1) for _ in range(1000)]}
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [("zeros", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v").collect()}
+    assert got == {g: statistics.median(vs) for g, vs in values.items()}
+    assert exact_median(df.drop("g"), [], "v").first()["median"] == statistics.median(v for _, v in rows if v is not None)

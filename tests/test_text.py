@@ -1,5 +1,7 @@
 """Text cleaning, segmentation, stop words and pair encoding on hand-made rows."""
 
+import random
+import re
 
 from storetag.operators import text as TX
 
@@ -78,3 +80,22 @@ def test_tokens_are_looked_up_by_code_point(spark):
     pairs = spark.createDataFrame([("A🍵茶店", "é🧃"), ("", None)], "name string, storetype string")
     rows = TX.encode_pairs(pairs, vocab).select("name", "input_ids").collect()
     assert {r["name"]: r["input_ids"] for r in rows}["A🍵茶店"] == [2, 5, 6, 4, 1, 3, 1, 1, 3, 0, 0, 0, 0, 0]
+
+
+def test_large_dictionary_gives_longest_words(spark):
+    # made-up dictionary: 20,000 words of one to four characters with many first characters
+    rng = random.Random(5)
+    letters = [chr(0x4E00 + i) for i in range(3000)] + list("ab19")
+    words = {"".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(20_000)}
+    names = ["".join(rng.choices(sorted(words), k=3)) + "".join(rng.choices(letters, k=5)) for _ in range(200)]
+
+    def longest_first(text):
+        out, at = [], 0
+        while at < len(text):
+            run = re.match("[A-Za-z0-9]+", text[at:])
+            found = next((text[at:at + n] for n in (4, 3, 2, 1) if text[at:at + n] in words and len(text[at:at + n]) == n), None)
+            out.append(found or (run.group() if run else text[at]))
+            at += len(out[-1])
+        return out
+
+    assert _one(spark, TX.segment("t", sorted(words)), names) == [longest_first(n) for n in names]
