@@ -72,24 +72,32 @@ def global_rank(
     return out.drop(_PID, _LOCAL, "_rank_n", "_rank_first", "_rank_offset", "_rank_size")
 
 
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str]) -> DataFrame:
+    """``df`` with ``<column>_upto`` and ``<column>_all`` for each of ``sum_cols``: its sum over the group's rows up
+    to this one, by ascending ``order_col``, and over the whole group.
+
+    A group holds each value of ``order_col`` once. Rows are range-partitioned, summed up inside their partition
+    and shifted by the sums of the partitions before it, so a large group is spread over tasks.
+    """
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(df.repartitionByRange(n_parts, *group_cols, order_col).withColumn(_PID, F.spark_partition_id()))
+    keys, group = [*group_cols, _PID], Window.partitionBy(*group_cols)
+    parts = ranged.groupBy(*keys).agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols]).select(
+        *keys, *[(F.sum(f"_{c}_part").over(group.orderBy(_PID)) - F.col(f"_{c}_part")).alias(f"_{c}_before") for c in sum_cols],
+        *[F.sum(f"_{c}_part").over(group).alias(f"{c}_all") for c in sum_cols])
+    inside = Window.partitionBy(*keys).orderBy(order_col)
+    return ranged.join(parts, keys).select(
+        *df.columns, *[(F.col(f"_{c}_before") + F.sum(c).over(inside)).alias(f"{c}_upto") for c in sum_cols],
+        *[f"{c}_all" for c in sum_cols])
+
+
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group: the mean of the two middle values for
     an even count. Rows with a NULL value are ignored; groups without values are absent.
 
-    Equal values are counted first, so a value that most rows share is one row from then on. The distinct
-    values are range-partitioned, and only the partition in which a group's middle lies adds up its counts."""
-    spark = df.sparkSession
-    keys = [*group_cols, _PID]
+    Equal values are counted first, so a value that most rows share is one row from then on."""
     counted = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpointed(counted.repartitionByRange(n_parts, *group_cols, value_col).withColumn(_PID, F.spark_partition_id()))
-    group = Window.partitionBy(*group_cols)
-    parts = ranged.groupBy(*keys).agg(F.sum("_n").alias("_size")).select(
-        *keys, (F.sum("_size").over(group.orderBy(_PID)) - F.col("_size")).alias("_before"), "_size",
-        F.sum("_size").over(group).alias("_all"))
-    low, high = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
-    middle = parts.filter((F.col("_before") <= high) & (F.col("_before") + F.col("_size") > low))
-    end = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys).orderBy(value_col))
-    placed = ranged.join(middle, keys).withColumn("_end", end)
-    at_low, at_high = (F.min(F.when(F.col("_end") > at, F.col(value_col))) for at in (low, high))
-    return placed.groupBy(*group_cols).agg(((at_low + at_high) / 2).alias(out_col))
+    summed = running_sums(counted, group_cols, value_col, ["_n"])
+    at_low, at_high = (F.min(F.when(F.col("_n_upto") > F.floor(at / 2), F.col(value_col)))
+                       for at in (F.col("_n_all") - 1, F.col("_n_all")))
+    return summed.groupBy(*group_cols).agg(((at_low + at_high) / 2).alias(out_col))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetag.functions.exprs import is_binary_flag, threshold, usable
+from storetag.functions.ranking import running_sums
+from storetag.session import checkpointed
 from storetag.vocab import FLAG_COLUMNS, PRED_COLUMNS, SCORE_COLUMNS
 
 
@@ -155,3 +157,40 @@ def score_calibration(pairs: DataFrame, columns: Sequence[str] = SCORE_COLUMNS,
     return binned.groupBy("model", "label", "bin").agg(
         F.count(F.lit(1)).alias("cells"), F.avg("score").alias("mean_score"),
         F.avg(F.col("flag").cast("double")).alias("positive_rate"))
+
+
+def tune_thresholds(pairs: DataFrame, split: DataFrame, columns: Sequence[str] = SCORE_COLUMNS,
+                    flags: Sequence[str] = FLAG_COLUMNS) -> DataFrame:
+    """The score threshold with the best F1 per model and label, out of 0 and all scores of 'train' ids.
+
+    A cell is predicted positive if its score is strictly above the threshold; NULL and NaN never are. The highest of
+    equally good thresholds wins. F1 on 'holdout' ids, at that threshold and at 0.5, shows whether the choice holds up.
+    Scores are counted before they are ranked, so all thresholds are judged in one pass.
+    """
+    cells = pairs.join(split, "id").select("model", "split", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("label"), F.when(usable(c), F.col(c)).alias("threshold"), F.col(f).alias("flag"))
+        for c, f in zip(columns, flags)]))).filter(is_binary_flag("flag"))
+    counts = checkpointed(cells.groupBy("model", "label", "split", "threshold").agg(
+        F.count("*").alias("n"), F.sum("flag").alias("hits")))
+    key = ["model", "label"]
+    train, holdout = counts.filter("split = 'train'"), counts.filter("split = 'holdout'")
+    positives = train.groupBy(*key).agg(F.sum("hits").alias("positives"))
+    zero = positives.select(*key, F.lit(0.0).alias("threshold"), F.lit(0).alias("n"), F.lit(0).alias("hits"))
+    ranked = running_sums(
+        train.filter("threshold IS NOT NULL").select(*key, "threshold", "n", "hits").union(zero)
+        .groupBy(*key, "threshold").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")), key, "threshold", ["n", "hits"])
+
+    def f1(hits: Column, predicted: Column, actual: Column) -> Column:
+        return F.coalesce(_ratio(2 * hits, predicted + actual), F.lit(0.0))
+
+    value = f1(F.col("hits_all") - F.col("hits_upto"), F.col("n_all") - F.col("n_upto"), F.col("positives"))
+    best = ranked.join(positives, key).groupBy(*key).agg(F.max(F.struct(value.alias("train_f1"), "threshold")).alias("_b")).select(
+        *key, "_b.threshold", "_b.train_f1")
+
+    def held_out(at: Column) -> Column:
+        above = F.coalesce(F.col("h.threshold") > at, F.lit(False))
+        return f1(F.sum(F.when(above, F.col("hits")).otherwise(0)), F.sum(F.when(above, F.col("n")).otherwise(0)), F.sum("hits"))
+
+    checked = holdout.alias("h").join(best.alias("b"), key).groupBy(*key).agg(
+        held_out(F.col("b.threshold")).alias("holdout_f1"), held_out(F.lit(0.5)).alias("holdout_f1_half"))
+    return best.join(checked, key, "left").select(*key, "threshold", "train_f1", "holdout_f1", "holdout_f1_half")

@@ -58,6 +58,11 @@ def weighted_log_loss(spark: SparkSession, data_dir: str, weights: Sequence[floa
     return M.weighted_log_loss(_pairs(spark, data_dir), weights=weights)
 
 
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One threshold for all labels misses the rare ones, so each model and label gets its own."""
+    return M.tune_thresholds(_pairs(spark, data_dir), split_holdout(spark, data_dir))
+
+
 def model_metrics_by_storetype(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _pairs(spark, data_dir).withColumnRenamed("l_storetype", "_lst").drop("storetype") \
         .withColumnRenamed("_lst", "storetype")

@@ -29,3 +29,21 @@ def labeling_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which people should label stores."""
     t = Tables(spark, data_dir)
     return R.labeling_queue(t.model_scores, t.labeled_stores)
+
+
+def contradicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zeros in hand-labeled stores that observed stock contradicts, for people to correct before training."""
+    t = Tables(spark, data_dir)
+    return R.contradicted_labels(t.labeled_stores, t.store_skus, t.sku_labels)
+
+
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stores sell each drink category per city, per state and in total, for every publication run."""
+    t = Tables(spark, data_dir)
+    return R.label_coverage(t.published_labels, t.stores)
+
+
+def backtest_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every publication run against the stock recorded after it."""
+    t = Tables(spark, data_dir)
+    return R.backtest(t.published_labels, t.store_skus, t.sku_labels)
