@@ -3,14 +3,17 @@
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from storetag.functions.exprs import seeded_uniform
+from storetag.operators import similar
 from storetag.operators.keywords import type_keywords
 from storetag.plans import scoring
 from storetag.plans import text as T
 from storetag.operators import sampling as S
 from storetag.sources.tables import Tables
-from storetag.vocab import FLAG_COLUMNS, SCORE_COLUMNS
+from storetag.vocab import FLAG_COLUMNS, LABELS, SCORE_COLUMNS
 
 
 def test_refresh_scores_only_what_changed(spark, odd):
@@ -23,10 +26,11 @@ def test_refresh_scores_only_what_changed(spark, odd):
     assert {(r[:-1]) for r in again} == {(r[:-1]) for r in rows} and not any(r.fresh for r in again)
 
 
-def test_positive_scores_rank_held_out_stores(spark, data_root):
+@pytest.mark.parametrize("job", [scoring.score_positive_unlabeled, scoring.matching_scores])
+def test_scores_rank_held_out_stores(spark, data_root, job):
     d = f"{data_root}/sf0.1"
     held = S.split_train_valid_test(Tables(spark, d).labeled_stores).filter("split != 'train'").drop("name", "storetype")
-    scored = scoring.score_positive_unlabeled(spark, d)
+    scored = job(spark, d)
     assert scored.count() == scored.select("id").distinct().count()
     rows = scored.join(held, "id").collect()
     areas = []
@@ -37,6 +41,68 @@ def test_positive_scores_rank_held_out_stores(spark, data_root):
     assert sum(areas) / len(areas) >= 0.65, areas
 
 
+def test_similar_rows_match_brute_force(spark):
+    # made-up rows for the test: every known row votes with its labels, once for each feature it shares
+    known = [(["a", "b"], ["x", "z"])] * 9 + [(["a"], ["x", "z"]), (["b", "c"], ["y", "z"])] + [([], ["y", "z"])] * 30
+    rows = [(1, 0, ["a"]), (2, 0, ["a", "b", "new"]), (3, 0, ["new"]), (4, 0, [])]
+    model = similar.fit(spark.createDataFrame(known, "features array<string>, labels array<string>"))
+
+    def weight(feature):
+        labels = [ls for fs, ls in known if feature in fs]
+        told, found = 0, {v for ls in labels for v in ls}
+        for label in found:
+            p, q = sum(label in ls for ls in labels) / len(labels), sum(label in ls for _, ls in known) / len(known)
+            told += p * math.log(p / q) - p + q
+        return max(told - len(found) / len(labels), 0) + similar.LEAST
+
+    want = {}
+    for key, _, features in rows:
+        weights = [sum(weight(f) / sum(f in fs for fs, _ in known) for f in features if f in own) for own, _ in known]
+        weights = weights if any(weights) else [1] * len(known)
+        want[key] = [sum(w for w, (_, ls) in zip(weights, known) if v in ls) / sum(weights) for v in "xyz"]
+    table = spark.createDataFrame(rows, "id int, fold int, features array<string>")
+    got = {r["id"]: list(r)[1:] for r in similar.shares(table, model, "id", ["x", "y", "z"]).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(a - b) < 1e-6 for k in want for a, b in zip(got[k], want[k]))
+    assert all(g[2] == 1 for g in got.values())
+    assert {r["id"]: r["label"] for r in similar.likeliest(table, model, "id").collect()} == {1: "z", 2: "z", 3: "z", 4: "z"}
+
+
+def test_store_types_of_held_out_stores(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    stores = Tables(spark, d).stores.select(F.col("id").alias("store_id"), "name", "category1_new", seeded_uniform(23, "id").alias("u"))
+    rows = scoring.predict_store_types(spark, d).join(stores, "store_id").collect()
+    held = [r for r in rows if r.u >= 0.8 and r.category1_new]
+    assert sum(r.predict_category == r.category1_new for r in held) / len(held) >= 0.7
+    assert len({r.name for r in rows}) == len({(r.name, r.predict_category, r.confidence) for r in rows})
+    assert all(0 <= r.confidence <= 1 for r in rows)
+
+
+def test_products_are_judged_by_others(spark, data_root, tmp_path):
+    rows = scoring.label_products(spark, f"{data_root}/sf0.1").collect()
+    known = [r for r in rows if r.known]
+    assert sum(r.suggested == r.known for r in known) / len(known) >= 0.8
+    before = Tables(spark, f"{data_root}/sf0.01").sku_labels
+    changed = before.filter("drink_label IS NOT NULL").agg(F.min("sku_code")).first()[0]
+    own = F.when(F.col("sku_code") == changed, LABELS[8]).otherwise(F.col("drink_label"))
+    before.withColumn("drink_label", own).union(before.limit(0)).write.parquet(f"{tmp_path}/sku_labels.parquet")
+    one, two = ({r.sku_code: r for r in scoring.label_products(spark, d).collect()}[changed] for d in (f"{data_root}/sf0.01", str(tmp_path)))
+    assert (one.suggested, one.score) == (two.suggested, two.score) and two.known == LABELS[8]
+
+
+@pytest.mark.parametrize("job", [scoring.matching_scores, scoring.predict_store_types, scoring.label_products])
+def test_similarity_jobs_on_odd_and_unlabelled_rows(spark, odd, tmp_path, job):
+    rows = job(spark, odd).collect()
+    assert rows and len({r[0] for r in rows}) == len(rows) and not any(v is None for r in rows for v in r[2:])
+    for name in ("stores", "labeled_stores", "sku_labels"):  # made-up tables: nothing is labelled
+        table = getattr(Tables(spark, odd), name)
+        table = table.limit(0) if name == "labeled_stores" else table
+        for c in {"category1_new", "drink_label"} & set(table.columns):
+            table = table.withColumn(c, F.lit(None).cast("string"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).count() == (0 if job is scoring.matching_scores else len(rows))  # no store has a type
+
+
 def _entropy(counts):
     n = sum(counts)
     return -sum(c / n * math.log(c / n) for c in counts if c)
