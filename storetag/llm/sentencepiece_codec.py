@@ -1,8 +1,8 @@
 """SentencePiece models run by the ``tokenizers`` library.
 
 The model file is read directly: its pieces and scores, its normalisation table and its settings are
-rebuilt as a tokenizer that encodes whole batches on several threads. The result is compared with the
-SentencePiece library on a share of the documents of every batch.
+rebuilt as a tokenizer that encodes whole batches on several threads. Everything that it encodes, each distinct word
+or else each text, is compared with the SentencePiece library, whose ids are taken where they differ.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from storetag.llm.word_bpe import resident
 
 MARK = "▁"  # stands for a space in pieces
 _NORMAL, _UNKNOWN, _CONTROL, _DEFINED = 1, 2, 3, 4  # types of pieces
-#: One document in so many is also encoded by the SentencePiece library.
-COMPARED = 64
 #: Words remembered between batches.
 REMEMBERED = 500_000
 #: A text that normalisation would change, unless it only marks spaces.
@@ -107,6 +105,9 @@ class WordEncoder:
     """
 
     def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.original = SentencePieceProcessor(model_proto=model)
         self.whole, self.word = build(model), build(model)
         plain = self.whole.normalizer.normalize_str(PROBE) == MARK + PROBE.replace(" ", MARK)
         self.by_word = plain and self.whole.pre_tokenizer is not None and not self.whole.get_added_tokens_decoder()
@@ -114,19 +115,28 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.changed: set[str] = set()  # words that decoding doesn't give back
 
+    def _checked(self, tokenizer: Tokenizer, texts: list[str], originals: list[str]) -> tuple[list[list[int]], list[str]]:
+        """Ids of ``texts`` and what they decode to; SentencePiece, which is given ``originals``, has the last word."""
+        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        back = tokenizer.decode_batch(ids, skip_special_tokens=False)
+        for i, right in enumerate(self.original.encode(originals, num_threads=1)):
+            if right != ids[i]:
+                ids[i], back[i] = right, self.original.decode(right)
+        return ids, back
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether decoding them gives the text back."""
         if not self.by_word or any(MARK in t for t in texts):
-            ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
-            back = self.whole.decode_batch(ids, skip_special_tokens=False)
+            ids, back = self._checked(self.whole, texts, texts)
             return [np.array(i, np.int32) for i in ids], [a == b for a, b in zip(back, texts, strict=True)]
         if len(self.known) > REMEMBERED:
             self.known, self.changed = {}, set()
         split = [_WORD.findall(" " + t) if t else [] for t in texts]
+        if " " not in self.known:  # one space at the end of a text; SentencePiece marks no empty text
+            self.known[" "] = np.array(self.word.encode(" ", add_special_tokens=False).ids, "<i4").tobytes()
         new = list(set().union(*split).difference(self.known))
-        ids = [e.ids for e in self.word.encode_batch_fast(new, add_special_tokens=False)]
+        ids, back = self._checked(self.word, new, [w[1:] for w in new])  # it marks the first space by itself
         self.known.update((w, np.array(i, "<i4").tobytes()) for w, i in zip(new, ids, strict=True))
-        back = self.word.decode_batch(ids, skip_special_tokens=False)
         self.changed.update(w for w, b in zip(new, back, strict=True) if w[1:] != b)
         found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
         return found, [self.changed.isdisjoint(words) for words in split]
@@ -136,9 +146,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", threads: int =
     """``docs`` with ``token_ids``, the ids of each whole text, and ``restored``: whether decoding them gives
     the text back.
 
-    NULL and empty texts have no ids and count as restored. Begin and end marks are not added. If a
-    compared document ever differs from the SentencePiece library, its whole batch is taken from that
-    library. Existing columns keep their values; the new ones get a free name if theirs is taken.
+    NULL and empty texts have no ids and count as restored. Begin and end marks are not added. Existing columns keep their values; the new ones get a free name if theirs is taken.
     """
     ids_col = free_name(docs, ids_col)
     same_col = free_name(docs, "restored")
@@ -147,18 +155,12 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", threads: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        from sentencepiece import SentencePieceProcessor
-
         tokenizer = resident(shared, lambda: WordEncoder(shared.value["model"]))
-        original = SentencePieceProcessor(model_proto=shared.value["model"])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column(place).to_pylist()]
                 ids, same = tokenizer.encode(texts)
-                if any(original.encode(texts[i]) != ids[i].tolist() for i in range(0, len(texts), COMPARED)):
-                    ids = [np.array(x, np.int32) for x in original.encode(texts, num_threads=threads)]
-                    same = [a == b for a, b in zip(original.decode([x.tolist() for x in ids]), texts, strict=True)]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from storetag.llm import exact_dedup, huffman, language_id, language_model, mixing, sentencepiece_codec, simhash, token_counts, token_store, topk, url_filter
 from storetag.session import fresh_path
@@ -132,6 +132,20 @@ def test_sentencepiece_parity(docs, tokenizer_dir):
     assert all(r.token_ids == original.encode(r.text or "") and r.decoded == (r.text or "") and r.restored for r in rows)
 
 
+def test_sentencepiece_has_the_last_word(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as f:
+        encoder = sentencepiece_codec.WordEncoder(f.read())
+    texts = ["one two  three ", " ", "  ", "two", "\u2581marked two", ""]
+    want = [encoder.original.encode(t) for t in texts]
+    space = {" ": encoder.encode([" "]) and encoder.known[" "]}
+    wrong = Tokenizer(models.BPE({"?": 0}, [], unk_token="?"))  # made up for the test: knows no word
+    for tokenizer in (encoder.word, wrong):
+        encoder.word, encoder.known, encoder.changed = tokenizer, dict(space), set()
+        for text, ids in zip(texts, want, strict=True):
+            found, same = encoder.encode([text])
+            assert found[0].tolist() == ids and same == [encoder.original.decode(ids) == text], text
+
+
 def test_urls_match_brute_force(spark):
     rules = [("allow", "org/"), ("block", "a.org/es/"), ("block", "a.org/en/1"), ("block", "com/de/")]
     urls = [f"http://{h}{p}" for h in ("a.org", "X.A.org", "b.org", "bad.com", "ok.com", "org", "aorg") for p in ("", "/", "/es/1", "/en/12", "/en/2?x=/es/", "/de/#a", "?q")]
