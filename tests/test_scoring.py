@@ -1,6 +1,7 @@
 """Score tables that are kept up to date, scores from positives alone, and words that tell types apart."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -103,6 +104,15 @@ def test_similarity_jobs_on_odd_and_unlabelled_rows(spark, odd, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == (0 if job is scoring.matching_scores else len(rows))  # no store has a type
 
 
+def test_features_are_never_broadcast(spark):
+    # few rows with many features each
+    features = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: i.cast("string")).alias("features")
+    rows = spark.range(9).select("id", (F.col("id") % 3).cast("int").alias("fold"), features)
+    model = similar.fit(rows.select("fold", "features", F.array(F.lit("x")).alias("labels")), 3)
+    plan = similar.likeliest(rows, model, "id")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[fold#\d+, feature#\d+\]", plan)
+
+
 def _entropy(counts):
     n = sum(counts)
     return -sum(c / n * math.log(c / n) for c in counts if c)
