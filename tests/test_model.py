@@ -2,11 +2,13 @@
 and a fitted model that beats the per-label majority on validation rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from storetag.operators import proto as PM
 from storetag.operators import token_vectors as TV
+from storetag.operators.logistic import sum_blobs, total_blob
 from storetag.operators.metrics import multilabel_metrics
 from storetag.plans import model as M
 from storetag.session import fresh_path
@@ -189,3 +191,10 @@ def test_pluggable_encoder(spark, sf001):
     rows = M.model_rows(spark, sf001).limit(5)
     feats = enc.features(rows).select("features").collect()
     assert all(len(r["features"]) == 112 for r in feats)
+
+
+def test_only_the_total_of_all_partitions_reaches_the_driver(spark):
+    parts = spark.range(0, 50, 1, 50).mapInPandas(
+        lambda batches: (pd.DataFrame({"blob": [np.array([b["id"].sum(), 1.0]).tobytes()]}) for b in batches), "blob binary")
+    assert total_blob(parts).count() == 1
+    assert sum_blobs(parts).tolist() == [1225, 50]
