@@ -193,6 +193,13 @@ def test_pluggable_encoder(spark, sf001):
     assert all(len(r["features"]) == 112 for r in feats)
 
 
+def test_features_are_made_for_a_few_rows_at_a_time(spark):
+    rows = spark.range(0, 3000, 1, 1).select("id", F.array(F.col("id").cast("int"), F.lit(1)).alias("input_ids"))
+    found = PM.embed(rows, "input_ids", lambda ids: np.column_stack([ids.sum(axis=1), np.full(len(ids), len(ids))])).collect()
+    assert [(r["id"], r["features"][0]) for r in found] == [(i, i + 1) for i in range(3000)]
+    assert max(r["features"][1] for r in found) <= PM.PIECE
+
+
 def test_only_the_total_of_all_partitions_reaches_the_driver(spark):
     parts = spark.range(0, 50, 1, 50).mapInPandas(
         lambda batches: (pd.DataFrame({"blob": [np.array([b["id"].sum(), 1.0]).tobytes()]}) for b in batches), "blob binary")
