@@ -1,7 +1,7 @@
 """Scoring texts with a language model that mixes bit predictors.
 
-A text is a sequence of bytes: its words, each ended by a space, and one more space as end mark. The model
-predicts it bit by bit from what precedes: six predictors look up how often a one followed in the same context
+A text is a sequence of bytes: its words, each ended by a space, and one more space as end mark. Bytes are spelt
+in four to twelve bits, common ones in the fewest. The model predicts a text bit by bit from what precedes: six predictors look up how often a one followed in the same context
 (the last one to four bytes, across words; the word so far; and the word so far with the whole word before it).
 Contexts are hashed into tables. The predictors' logits are added with weights that depend on the bit's place and
 on how well the longest context is known. The weights are learned online, and a final table adapts the mixed
@@ -27,9 +27,13 @@ from storetag.llm.frames import saved
 #: Documents and words in a block at most (one more document may go over the words).
 DOCS, WORDS = 8192, 1 << 22
 #: Slots of each predictor's table (a power of two), and slots that travel together when tables are added.
-SLOTS, PIECE = 1 << 18, 1 << 14
+SLOTS, PIECE = 1 << 19, 1 << 14
 ORDERS = 6
-GATES, STEPS = 32, 33
+#: Digits of a byte's code at most, of four bits each; sets of weights (by level and bit); steps of the final table.
+DIGITS, LEVELS = 3, 4
+GATES, STEPS = LEVELS * DIGITS * 4, 33
+#: Steps of a logit between two whole numbers, and of the final table between two of its own.
+FINE, FINER = 12, 8
 #: Bytes that are predicted at once.
 PART = 1 << 13
 _SPACE = 32
@@ -94,53 +98,80 @@ class _Bits:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         self.text = text = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
         self.starts = np.cumsum(sizes) - sizes
-        every = np.arange(len(text))
-        place = every - np.repeat(self.starts, sizes)
-        self.slots = np.empty((ORDERS, len(text)), np.int32)
-
-        def keep(order: int, context: np.ndarray) -> None:
-            self.slots[order] = (context * np.uint64(0x8EBC6AF09C88C6E3) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int32) + order * SLOTS
-
-        context = np.full(len(text), 1469598103, np.uint64)
-        for n in range(1, 5):
-            last = np.full(len(text), _SPACE, np.uint64)
-            last[n:] = np.where(place[n:] >= n, text[:-n], _SPACE)
-            context = (context ^ last) * np.uint64(0x9E3779B97F4A7C15)
-            keep(n - 1, context)
-        first = place == 0
-        first[1:] |= text[:-1] == _SPACE
-        begins = np.flatnonzero(first)
+        self.slots = np.empty((ORDERS, len(text)), np.int64)
+        # the last four bytes, the nearest one lowest; there are spaces before a text
+        last, wide = np.zeros(len(text), np.uint32), text.astype(np.uint32)
+        for n in range(4):
+            last[n + 1 :] |= wide[: -n - 1] << 8 * n
+        for n in range(4):
+            at = self.starts[sizes > n] + n
+            last[at] = last[at] & (1 << 8 * n) - 1 | (0x20202020 << 8 * n) % 2**32
+        for n in range(4):
+            self.slots[n] = _slots((last & 2 ** (8 * n + 8) - 1) * np.uint32(0x9E3779B1))
+        start = np.zeros(len(text), bool)
+        start[self.starts] = True
+        begins = np.flatnonzero(start | np.concatenate([[True], text[:-1] == _SPACE]))
         lengths = np.diff(begins, append=len(text))
         power = np.cumprod(np.full(int(lengths.max()), 0xD6E8FEB86659FD93, np.uint64))
-        worth = (text.astype(np.uint64) + np.uint64(1)) * power[every - np.repeat(begins, lengths)]
+        worth = (wide + np.uint64(1)) * power[np.arange(len(text)) - np.repeat(begins, lengths)]
         total = np.cumsum(worth) - worth
-        so_far = (total - np.repeat(total[begins], lengths)) * np.uint64(0xA0761D6478BD642F)
-        before = np.diff(total[begins], prepend=np.uint64(0))
-        before[place[begins] == 0] = 0  # a text doesn't depend on the one before it
-        keep(4, so_far)
-        keep(5, (so_far ^ np.repeat(before * np.uint64(0xE7037ED1A0B428DB), lengths)) * np.uint64(0x9E3779B97F4A7C15))
-
-    def __iter__(self) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
-        """Some bytes, the place of the bit in them, the bits, and their slots (predictor, byte)."""
+        so_far = total - np.repeat(total[begins], lengths)
+        before = np.diff(total[begins], prepend=np.uint64(0)) * np.uint64(0xE7037ED1A0B428DB)
+        before[start[begins]] = 0  # a text doesn't depend on the one before it
+        so_far *= np.uint64(0xA0761D6478BD642F)
+        self.slots[4] = _slots(so_far * np.uint64(0x8EBC6AF09C88C6E3))
+        self.slots[5] = _slots((so_far ^ np.repeat(before, lengths)) * np.uint64(0x9E3779B97F4A7C15))
+
+    def digits(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some bytes at a time: a place in their codes, the bytes that have a digit there (by position), and where each
+        predictor finds that digit (predictor, byte)."""
         for at in range(0, len(self.text), PART):
-            part = slice(at, at + PART)
-            text, slots = self.text[part].astype(np.int64), self.slots[:, part].astype(np.int64)
-            for k in range(8):
-                yield part, k, (text >> (7 - k)) & 1, slots ^ _NODES.take((1 << k) | (text >> (8 - k)))
-
-
-#: Where the slots of a context lie, by the bits of the byte that are known.
-_NODES = (np.arange(256, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+            text, slots = self.text[at : at + PART], self.slots[:, at : at + PART]
+            byte = np.arange(at, at + len(text))
+            for place in range(DIGITS):
+                if place:
+                    longer = np.flatnonzero(_LENGTHS.take(text) > place)
+                    text, slots, byte = text[longer], slots.take(longer, 1), byte[longer]
+                if len(text):
+                    yield place, byte, slots ^ _STEPS[place].take(text)
+
+
+def _slots(context: np.ndarray) -> np.ndarray:
+    """The first of the sixteen slots that a context's next digit takes, by the context's highest bits."""
+    return context >> (8 * context.itemsize - SLOTS.bit_length() + 5) << 4
+
+
+def _code() -> tuple[np.ndarray, np.ndarray]:
+    """How bytes are spelt in digits of four bits: the commonest in one, rare ones in three, so that a text takes fewer
+    predictions. Returns every byte's number of digits and, by place, each digit with the change of slots that the digits
+    before it bring."""
+    common = [*b" etaonisrhldcumfpgwybvkxjqz,.-'0123456789", 0xC3, 0xD0, 0xD1, *range(0xE3, 0xEA), *range(0x80, 0xC0)]
+    lengths, steps = np.empty(256, np.uint8), np.zeros((DIGITS, 256), np.int64)
+    for rank, byte in enumerate(dict.fromkeys([*common, *range(256)])):
+        # ten bytes have one digit, 84 have two; twelve pairs of digits are left to begin the codes of the rest
+        pair = 160 + rank - 10 if rank < 94 else 244 + (rank - 94) // 16
+        digits = [rank] if rank < 10 else [pair >> 4, pair & 15] if rank < 94 else [pair >> 4, pair & 15, (rank - 94) % 16]
+        lengths[byte], before = len(digits), 0
+        for place, digit in enumerate(digits):
+            steps[place, byte] = int(_slots(np.uint64(before * 0xE7037ED1A0B428DB % 2**64))) | digit
+            before = before << 4 | digit
+    return lengths, steps
+
+
+_LENGTHS, _STEPS = _code()
+#: For every bit of a digit, and digit: which of the context's slots predicts it, and the bit.
+_NODES = np.array([[1 << k | digit >> (4 - k) for digit in range(16)] for k in range(4)])
+_BITS = np.array([[digit >> (3 - k) & 1 for digit in range(16)] for k in range(4)])
 
 
 def _some(batches: Iterable[pa.RecordBatch]) -> Iterator[_Bits]:
-    """The texts in the first column, about a million bytes at a time."""
+    """The texts in the first column, some at a time: few enough for the processor's cache."""
     for batch in batches:
         texts, held = [], 0
         for text in batch.column(0):
             texts.append(b" ".join(_words(text.as_py())))
             held += len(texts[-1])
-            if held >= 1 << 20:
+            if held >= 1 << 15:
                 yield _Bits(texts)
                 texts, held = [], 0
         if texts:
@@ -149,16 +180,37 @@ def _some(batches: Iterable[pa.RecordBatch]) -> Iterator[_Bits]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Zeros and ones seen in every slot, in pieces."""
-    table = np.zeros((ORDERS, SLOTS * 2), np.int64)
+    digits = np.zeros((ORDERS, SLOTS), np.int64)
+
+    def add(found: list[np.ndarray]) -> None:
+        """Look at every byte that follows a context once, with its number."""
+        for order, total in enumerate(digits):
+            keys = np.concatenate([f[order] for f in found])
+            keys.sort()
+            at = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+            times, keys = np.diff(at, append=len(keys)), keys[at].astype(np.int64)
+            for place, steps in enumerate(_STEPS):
+                longer = np.flatnonzero(_LENGTHS.take(keys & 255) > place)
+                keys, times = keys[longer], times[longer]
+                total += np.bincount(keys >> 8 << 4 ^ steps.take(keys & 255), times, SLOTS).astype(np.int64)
+
+    found, held = [], 0
     for bits in _some(batches):
-        text = bits.text.astype(np.int64)
-        nodes = np.concatenate([_NODES.take((1 << k) | (text >> (8 - k))) * 2 + ((text >> (7 - k)) & 1) for k in range(8)]).reshape(8, -1)
-        for order in range(ORDERS):
-            slots = (bits.slots[order].astype(np.int64) - order * SLOTS) * 2
-            table[order] += np.bincount((nodes ^ slots).ravel(), minlength=SLOTS * 2)
-    if table.any():
-        pieces = table.reshape(-1, PIECE * 2)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "counts"])
+        found.append(bits.slots.astype(np.uint32) << 4 | bits.text)
+        held += len(bits.text)
+        if held >= 1 << 20:
+            add(found)
+            found, held = [], 0
+    if found:
+        add(found)
+    pieces = SLOTS // PIECE
+    for order in range(ORDERS if digits.any() else 0):
+        table = np.zeros((SLOTS // 16, 16, 2), np.int64)
+        for digit in range(16):
+            for node, bit in zip(_NODES[:, digit], _BITS[:, digit], strict=True):
+                table[:, node, bit] += digits[order, digit::16]
+        place = pa.array(range(order * pieces, (order + 1) * pieces), pa.int32())
+        yield pa.RecordBatch.from_arrays([place, pa.array([p.tobytes() for p in table.reshape(pieces, -1)], pa.binary())], ["piece", "counts"])
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,44 +225,73 @@ class Mixer:
     """The bit predictors' tables, the gated weights and the final adaptive table."""
 
     def __init__(self, table: np.ndarray, weights: np.ndarray | None = None, seen: np.ndarray | None = None):
-        counts = table.reshape(-1, 2).astype(np.float32)  # (predictor and slot, bit)
-        zeros, ones = counts.T
-        self.logits = np.log((ones + 0.2) / (zeros + 0.2))
-        self.level = np.minimum(np.log2(counts[-SLOTS:].sum(-1) + 1), 3).astype(np.int64)
-        self.table = table
+        self.table, self.packed = table, None
         self.weights = np.full((GATES, ORDERS), 0.3) if weights is None else weights
-        self.seen = np.tile(_squash(np.linspace(-8, 8, STEPS))[:, None] * [-20.0, 20.0] + [20.0, 0.0], (8, 1, 1)) if seen is None else seen
-
-    def without(self) -> np.ndarray:
-        """Logits by slot and the bit that follows, for a text that is part of the counts, leaving that bit out."""
-        zeros, ones = self.table.reshape(-1, 2).astype(np.float32).T
-        return np.stack([np.log((ones + 0.2) / np.maximum(zeros - 0.8, 0.2)), np.log(np.maximum(ones - 0.8, 0.2) / (zeros + 0.2))], -1).ravel()
-
-    def mixed(self, k: int, logit: np.ndarray, level: np.ndarray) -> np.ndarray:
-        sums = self.weights[k * 4 : k * 4 + 4].astype(np.float32) @ logit  # for every level; each bit takes its own
-        return np.clip(sums.take(level * len(level) + np.arange(len(level))), -7.99, 7.99)
+        self.seen = np.tile(_squash(np.linspace(-8, 8, STEPS))[:, None] * [-20.0, 20.0] + [20.0, 0.0], (DIGITS * 4, 1, 1)) if seen is None else seen
+        known = table[-1].reshape(-1, 16, 2)[:, 1].sum(-1)
+        self.level = np.repeat(np.minimum(np.log2(known + 1), LEVELS - 1).astype(np.uint8), 16)
+
+    def logits(self, without: bool = False) -> np.ndarray:
+        """For each predictor, slot and digit the logits of the digit's four bits, a byte each in steps of 1 / FINE: small
+        tables stay in the processor's cache. ``without`` is for texts that are part of the counts: it leaves the digit out."""
+        packed = np.empty((ORDERS, SLOTS), np.uint32)
+        for order, counts in enumerate(self.table.reshape(ORDERS, -1, 16, 2)):
+            zeros, ones = counts.astype(np.float32).transpose(2, 0, 1)[..., _NODES.T]
+            if without:
+                zeros, ones = np.maximum(zeros - (1 - _BITS.T), 0), np.maximum(ones - _BITS.T, 0)
+            logits = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
+            packed[order] = np.ascontiguousarray(np.clip(np.rint(logits * FINE), -127, 127), np.int8).view(np.uint32).ravel()
+        return packed
+
+    def _mixed(self, bits: _Bits, logits: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The weights and final tables in use, some bytes, a digit of each, the logits of its bits (byte, predictor and bit) and
+        the mixed ones (byte, bit)."""
+        for place, byte, slots in bits.digits():
+            found = np.empty((len(byte), ORDERS), np.uint32)
+            for order, slot in enumerate(slots):
+                found[:, order] = logits[order].take(slot, mode="wrap")
+            level, digit = self.level.take(slots[-1]), slots[-1] & 15
+            for gate in np.flatnonzero(np.bincount(level)):
+                some = np.flatnonzero(level == gate)
+                if len(some) == len(level):
+                    some = slice(None)
+                x = found[some].view(np.int8).astype(np.float32)
+                gates = slice((gate * DIGITS + place) * 4, (gate * DIGITS + place + 1) * 4)
+                # whole numbers below 2^24 in all: sums are exact, so a text's score doesn't depend on its neighbours
+                weights = np.clip(np.rint(self.weights[gates].T * 1024), -16383, 16383).astype(np.float32)
+                now = x @ (weights[:, :, None] * np.eye(4, dtype=np.float32)).reshape(-1, 4)
+                now *= np.float32(1 / 1024 / FINE)
+                yield gates, slice(place * 4, place * 4 + 4), byte[some], digit[some], x, np.clip(now, -7.99, 7.99, out=now)
 
     def learn(self, bits: _Bits, without: np.ndarray) -> None:
-        for _, k, bit, slots in bits:
-            x, level = without.take(slots * 2 + bit), self.level.take(slots[-1] - (ORDERS - 1) * SLOTS)
-            now = self.mixed(k, x, level)
-            wrong = bit - _squash(now)
-            size = np.bincount(level, minlength=4)[:, None] + 50.0
-            wrong = np.where(level == np.arange(4)[:, None], wrong, 0).astype(np.float32)
-            self.weights[k * 4 : k * 4 + 4] += 0.075 * (wrong @ x.T) / size
-            self.seen[k] += np.bincount(np.round((now + 8) * 2).astype(np.int64) * 2 + bit, minlength=STEPS * 2).reshape(STEPS, 2)
+        for gates, places, byte, digit, x, now in self._mixed(bits, without):
+            cell = _cells(digit, STEPS)
+            wrong = (cell & 1).astype(np.float32).reshape(-1, 4) - _squash(now)
+            slope = np.einsum("ojj->jo", (x.T @ wrong).reshape(ORDERS, 4, 4))
+            self.weights[gates] += 0.075 / FINE * slope / (len(byte) + 50.0)
+            cell = cell + np.rint((now.ravel() + 8) * 2).astype(np.int64) * 2
+            self.seen[places] += np.bincount(cell, minlength=4 * STEPS * 2).reshape(4, STEPS, 2)
 
     def log2(self, bits: _Bits) -> np.ndarray:
         """Binary logarithm of each text's probability."""
-        chance = np.ones(len(bits.text))
-        share = self.seen[..., 1] / self.seen.sum(-1)
-        for part, k, bit, slots in bits:
-            now = (self.mixed(k, self.logits.take(slots), self.level.take(slots[-1] - (ORDERS - 1) * SLOTS)) + 8) * 2
-            low = now.astype(np.int64)
-            one = share[k].take(low)
-            one += (now - low) * (share[k].take(low + 1) - one)
-            chance[part] *= np.where(bit, one, 1 - one)
-        return np.add.reduceat(np.log2(chance), bits.starts)
+        if self.packed is None:
+            self.packed = self.logits()
+        chance = np.zeros(len(bits.text))
+        n = (STEPS - 1) * FINER + 1
+        share = np.stack([np.interp(np.arange(n) / FINER, np.arange(STEPS), s) for s in self.seen[..., 1] / self.seen.sum(-1)])
+        cost = np.log2(np.stack([1 - share, share], -1)).reshape(DIGITS * 4, -1).astype(np.float32)
+        for _, places, byte, digit, _, now in self._mixed(bits, self.packed):
+            now += 8
+            now *= 2 * FINER
+            found = cost[places].ravel().take(np.rint(now, out=now).ravel().astype(np.int64) * 2 + _cells(digit, n))
+            chance[byte] += found[::4] + found[1::4] + found[2::4] + found[3::4]
+        return np.add.reduceat(chance, bits.starts)
+
+
+def _cells(digit: np.ndarray, steps: int) -> np.ndarray:
+    """For the four bits of each digit, where they count in four tables of ``steps`` zeros and ones."""
+    each = np.ascontiguousarray(_BITS.T + np.arange(4) * steps * 2, np.int16)
+    return each.view(np.int64).ravel().take(digit).view(np.int16)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -228,7 +309,7 @@ def _fit(known: DataFrame) -> Mixer:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, size = Mixer(shared.value), 0
-        before, without = mixer.seen.copy(), mixer.without()
+        before, without = mixer.seen.copy(), mixer.logits(without=True)
         for bits in _some(batches):
             mixer.learn(bits, without)
             size += len(bits.text)

@@ -197,6 +197,16 @@ def test_word_probabilities_stay_below_one():
     assert 0 < np.exp2(mixer.log2(language_model._Bits(words))).sum() <= 1
 
 
+def test_common_letters_take_few_predictions():
+    texts = [b"the old boat drifts past green hills and into the rain", "où l'été s'achève".encode()]
+    bits = language_model._Bits(texts)
+    found = [byte for _, byte, _ in bits.digits()]
+    assert set(found[0]) == set(range(len(bits.text)))  # every byte is predicted
+    assert sum(map(len, found)) * 4 < 6 * len(bits.text)
+    codes = {tuple(language_model._STEPS[:n, byte]) for byte, n in enumerate(language_model._LENGTHS)}
+    assert len(codes) == 256  # no two bytes are spelt alike
+
+
 def test_word_order_changes_the_score(spark):
     draw, order = np.random.default_rng(5), ["the", "old", "boat", "drifts", "past", "green", "hills"]
     texts = [" ".join(order * 3)] * 200 + [" ".join(draw.permutation(order * 3)) for _ in range(20)]
