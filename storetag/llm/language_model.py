@@ -7,8 +7,9 @@ Contexts are hashed into tables. The predictors' logits are added with weights t
 on how well the longest context is known. The weights are learned online, and a final table adapts the mixed
 probability to what was actually observed.
 
-Exact token counts, for comparison, come from an inverted list: each distinct word is looked up once and its
-value added to the documents that hold it.
+Exact token counts, for comparison, are added up from blocks of documents. A block numbers its distinct words and sends
+each of them once, in buckets; the words' counts over all blocks come back in the same order. The documents stay
+behind as sequences of word numbers.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count as counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from storetag.llm.frames import saved
 
 #: Documents and words in a block at most (one more document may go over the words).
 DOCS, WORDS = 8192, 1 << 22
+#: Parts that all distinct words are divided into; one at a time is in memory.
+BUCKETS = 4096
 #: Slots of each predictor's table (a power of two), and slots that travel together when tables are added.
 SLOTS, PIECE = 1 << 19, 1 << 14
 ORDERS = 6
@@ -44,27 +48,35 @@ def _words(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
 
 
+def _binaries(sizes: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
+    """A column of binary values of ``sizes`` bytes that follow each other in ``data``."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def _blocks(kind: str, model):
-    """Score documents by ``model`` and turn them into an inverted list per block: for each word, where it
-    stands and how often."""
+    """Score documents by ``model`` and divide them into blocks. A block has a row for each bucket of its distinct words, with
+    how often they occur in texts to learn from, and a last row with its documents as sequences of word numbers."""
     ids = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
 
     def close(key: int, words: dict, docs: list, learn: list, found: list, scores: list) -> pa.RecordBatch:
-        cell = np.concatenate([w * DOCS + d for d, w in enumerate(found)])
-        cell, times = np.unique(cell, return_counts=True)
-        over = times // 65536 + 1  # repeat what two bytes can't hold
-        cell, times = np.repeat(cell, over), np.repeat(times, over) - 65535 * (np.arange(over.sum()) - np.repeat(np.cumsum(over) - over, over))
-        times = np.minimum(times, 65535)
-        word, doc = cell // DOCS, cell % DOCS
-        learned = np.bincount(word, weights=times * np.array(learn, bool)[doc], minlength=len(words)).astype(np.int64)
-        pairs = np.stack([doc, times], 1).astype("<u2")
-        ends = (np.searchsorted(word, np.arange(len(words) + 1)) * 4).astype(np.int32)
-        places = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(pairs)])
-        names = list(words)
-        listed = pa.array([docs if w == b"" else None for w in names], pa.list_(ids))  # every text has the end mark
-        scored = pa.array([scores if w == b"" else None for w in names], pa.list_(pa.float64()))
-        columns = [pa.array(np.full(len(names), key)), pa.array(names, pa.binary()), pa.array(learned), places, listed, scored]
-        return pa.RecordBatch.from_arrays(columns, ["block", "word", "learned", "places", "docs", "scores"])
+        names, sizes = list(words), np.fromiter(map(len, found), np.int64, len(found))
+        bucket = np.fromiter(map(crc32, names), np.int64, len(names)) % BUCKETS
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        tokens = rank.take(np.concatenate(found))
+        learned = np.bincount(tokens[np.repeat(np.array(learn, bool), sizes)], minlength=len(names)).astype("<i8")
+        lengths = np.fromiter(map(len, names), np.int64, len(names)).take(order) + 1
+        n_bytes = np.add.reduceat(lengths.take(tokens), np.cumsum(sizes) - sizes)
+        names = [names[i] for i in order.tolist()]
+        buckets, starts, held = np.unique(bucket.take(order), return_index=True, return_counts=True)
+        joined = [b" ".join(names[a : a + n]) for a, n in zip(starts.tolist(), held.tolist(), strict=True)]
+        values = _binaries(np.append(held * 8, len(tokens) * 4), learned.tobytes() + tokens.astype("<u4").tobytes())
+        lists = [pa.array([*[[]] * len(buckets), x], pa.list_(t)) for x, t in (
+            (docs, ids), (sizes, pa.int64()), (n_bytes, pa.int64()), (scores, pa.float64()))]
+        columns = [pa.array(np.full(len(values), key)), pa.array(np.append(buckets, BUCKETS), pa.int32()), pa.array([*joined, b""], pa.binary())]
+        return pa.RecordBatch.from_arrays([*columns, values, *lists], ["block", "bucket", "words", "values", "docs", "n_tokens", "n_bytes", "scores"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -91,6 +103,31 @@ def _blocks(kind: str, model):
     return run
 
 
+def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace what a block has learned of its words by what all blocks have. Rows come by bucket; the first one of
+    a bucket also has the bucket's occurrences and distinct words."""
+
+    def close(bucket: int, blocks: list, words: list, values: list) -> pa.RecordBatch:
+        seen = defaultdict(counter().__next__)
+        at = np.fromiter(map(seen.__getitem__, b" ".join(words).split(b" ")), np.int64)
+        total = np.bincount(at, np.frombuffer(b"".join(values), "<i8")).astype("<i8")
+        first = np.arange(len(blocks)) == 0
+        columns = [pa.array(blocks), pa.array(np.full(len(blocks), bucket), pa.int32()), _binaries(np.array([len(v) for v in values]), total.take(at).tobytes())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(first * total.sum()), pa.array(first * (total > 0).sum())], ["block", "bucket", "values", "n", "types"])
+
+    now, held = None, ([], [], [])
+    for batch in batches:
+        for block, bucket, words, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if bucket != now and held[0]:
+                yield close(now, *held)
+                held = ([], [], [])
+            now = bucket
+            for column, value in zip(held, (block, words, values), strict=True):
+                column.append(value)
+    if held[0]:
+        yield close(now, *held)
+
+
 class _Bits:
     """All bits of some texts: for each predictor the slot its context falls into."""
 
@@ -179,46 +216,29 @@ def _some(batches: Iterable[pa.RecordBatch]) -> Iterator[_Bits]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Zeros and ones seen in every slot, in pieces."""
+    """How often each digit follows each context, in pieces."""
     digits = np.zeros((ORDERS, SLOTS), np.int64)
-
-    def add(found: list[np.ndarray]) -> None:
-        """Look at every byte that follows a context once, with its number."""
-        for order, total in enumerate(digits):
-            keys = np.concatenate([f[order] for f in found])
-            keys.sort()
-            at = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
-            times, keys = np.diff(at, append=len(keys)), keys[at].astype(np.int64)
-            for place, steps in enumerate(_STEPS):
-                longer = np.flatnonzero(_LENGTHS.take(keys & 255) > place)
-                keys, times = keys[longer], times[longer]
-                total += np.bincount(keys >> 8 << 4 ^ steps.take(keys & 255), times, SLOTS).astype(np.int64)
-
-    found, held = [], 0
     for bits in _some(batches):
-        found.append(bits.slots.astype(np.uint32) << 4 | bits.text)
-        held += len(bits.text)
-        if held >= 1 << 20:
-            add(found)
-            found, held = [], 0
-    if found:
-        add(found)
-    pieces = SLOTS // PIECE
-    for order in range(ORDERS if digits.any() else 0):
-        table = np.zeros((SLOTS // 16, 16, 2), np.int64)
-        for digit in range(16):
-            for node, bit in zip(_NODES[:, digit], _BITS[:, digit], strict=True):
-                table[:, node, bit] += digits[order, digit::16]
-        place = pa.array(range(order * pieces, (order + 1) * pieces), pa.int32())
-        yield pa.RecordBatch.from_arrays([place, pa.array([p.tobytes() for p in table.reshape(pieces, -1)], pa.binary())], ["piece", "counts"])
+        for _, _, slots in bits.digits():
+            for total, slot in zip(digits, slots, strict=True):
+                np.add.at(total, slot, 1)
+    if digits.any():
+        pieces = digits.reshape(-1, PIECE)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "counts"])
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up pieces and turn digits into the zeros and ones of their bits."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_py(), "<i8")
-    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["piece", "counts"])
+    for piece, digits in total.items():
+        table = np.zeros((PIECE // 16, 16, 2), np.int64)
+        for digit in range(16):
+            for node, bit in zip(_NODES[:, digit], _BITS[:, digit], strict=True):
+                table[:, node, bit] += digits[digit::16]
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([table.tobytes()], pa.binary())], ["piece", "counts"])
 
 
 class Mixer:
@@ -327,28 +347,24 @@ def _fit(known: DataFrame) -> Mixer:
     return start
 
 
-def _sum_documents(kind: str, names: list[str]):
-    """Add up what each block's words are worth to its documents; all rows of a block are in one partition."""
+def _sum_documents(kind: str, n: int, types: int, names: list[str]):
+    """Add up what the words of each document are worth. Rows come by block: its words' counts by bucket, then its documents."""
     ids = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, scores, sums = {}, {}, defaultdict(lambda: np.zeros((4, DOCS)))
+        counts = []
         for batch in batches:
-            block, places, listed, scored = batch.columns[:4]
-            values = [np.ones(batch.num_rows), *(np.array(c).astype(np.float64) for c in batch.columns[4:])]
-            pairs = np.frombuffer(b"".join(places.to_pylist()), "<u2").reshape(-1, 2)
-            row = np.repeat(np.arange(batch.num_rows), np.diff(np.frombuffer(places.buffers()[1], np.int32)[places.offset :][: batch.num_rows + 1]) // 4)
-            keys, at = np.unique(np.array(block), return_inverse=True)
-            cell = at[row] * DOCS + pairs[:, 0]
-            for i, value in enumerate(values):
-                total = np.bincount(cell, weights=pairs[:, 1] * value[row], minlength=len(keys) * DOCS).reshape(-1, DOCS)
-                for key, part in zip(keys.tolist(), total, strict=True):
-                    sums[key][i] += part
-            for i in np.flatnonzero(np.diff(listed.offsets.to_numpy())):
-                docs[block[i].as_py()], scores[block[i].as_py()] = listed[i].as_py(), scored[i].as_py()
-        for key, total in sums.items():
-            whole = [pa.array(x[: len(docs[key])].astype(np.int64)) for x in total[:3]]
-            yield pa.RecordBatch.from_arrays([pa.array(docs[key], ids), *whole, pa.array(total[3][: len(docs[key])]), pa.array(scores[key])], names)
+            for i, (bucket, values) in enumerate(zip(batch.column("bucket").to_pylist(), batch.column("values"), strict=True)):
+                if bucket < BUCKETS:
+                    counts.append(values.as_py())
+                    continue
+                count, tokens = np.frombuffer(b"".join(counts), "<i8"), np.frombuffer(values.as_py(), "<u4").astype(np.int64)
+                docs, sizes, n_bytes, scores = (batch.column(c)[i].values for c in ("docs", "n_tokens", "n_bytes", "scores"))
+                starts = np.cumsum(sizes) - sizes.to_numpy()
+                known = np.add.reduceat((count > 0).astype(np.int64).take(tokens), starts)
+                base = np.add.reduceat(np.log10((count + 0.5) / (n + 0.5 * (types + 1))).take(tokens), starts)
+                yield pa.RecordBatch.from_arrays([docs.cast(ids), sizes, pa.array(known), n_bytes, pa.array(base), scores], names)
+                counts = []
 
     return run
 
@@ -363,22 +379,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     each on their own. Without anything to learn from, all counts are zero and the model guesses.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    schema = f"block long, word binary, learned long, places binary, docs array<{kind}>, scores array<double>"
+    lists = {"docs": kind, "n_tokens": "long", "n_bytes": "long", "scores": "double"}
+    schema = "block long, bucket int, words binary, values binary, " + ", ".join(f"{c} array<{t}>" for c, t in lists.items())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
     mixer = _fit(rows.where("learn").select("text"))
     shared = spark.sparkContext.broadcast((mixer.table, mixer.weights, mixer.seen))
-    blocks = saved(rows.mapInArrow(_blocks(kind, shared), schema), "word-places")
-    words = saved(blocks.groupBy("word").agg(F.sum("learned").alias("n")), "word-counts")
-    n, types = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    n = n or 0
-    base = F.log10((F.col("n") + 0.5) / (n + 0.5 * (types + 1)))
-    scored = words.select("word", (F.col("n") > 0).cast("int").alias("known"), (F.length("word") + 1).alias("bytes"), base.alias("base"))
-    found = blocks.join(scored, "word").drop("word", "learned").repartition("block")
+    blocks = saved(rows.mapInArrow(_blocks(kind, shared), schema), "word-blocks")
+    words = blocks.where(F.col("bucket") < BUCKETS).select("block", "bucket", "words", "values").repartition("bucket").sortWithinPartitions("bucket")
+    counts = saved(words.mapInArrow(_total, "block long, bucket int, values binary, n long, types long"), "word-counts")
+    n, types = (x or 0 for x in counts.agg(F.sum("n"), F.sum("types")).first())
     # empty lists, since runs of NULL lists are slow to hand over to Python
-    lists = [F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("docs", "scores")]
-    found = found.select("block", "places", *lists, "known", "bytes", "base")
+    counts = counts.select("block", "bucket", "values", *[F.array().cast(f"array<{t}>").alias(c) for c, t in lists.items()])
+    found = counts.union(blocks.where(F.col("bucket") == BUCKETS).drop("words")).repartition("block").sortWithinPartitions("block", "bucket")
     names = [id_col, "n_tokens", "n_known", "n_bytes", "base_score", "score"]
-    out = found.mapInArrow(_sum_documents(kind, names), f"`{id_col}` {kind}, n_tokens long, n_known long, n_bytes long, base_score double, score double")
+    out = found.mapInArrow(_sum_documents(kind, n, types, names), f"`{id_col}` {kind}, n_tokens long, n_known long, n_bytes long, base_score double, score double")
     return out.select(
         id_col, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score",
         (F.col("score") * float(np.log10(2))).alias("score"), (-F.col("score") / F.col("n_bytes")).alias("bits_per_byte"),

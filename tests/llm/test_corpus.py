@@ -190,6 +190,16 @@ def test_language_model_counts_and_scores(docs):
     assert language_model.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_scoring_texts_keeps_words_in_few_rows(spark, monkeypatch):
+    kept, save = [], language_model.saved
+    monkeypatch.setattr(language_model, "saved", lambda df, name: kept.append(save(df, name)) or kept[-1])
+    texts = [" ".join(f"w{i * 97 + j}" for j in range(200)) for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = language_model.score_texts(table, F.lit(True)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in rows) == [(i, 201, 201) for i in range(200)]
+    assert all(df.count() <= language_model.BUCKETS + 1 for df in kept)  # one block of documents with 19,503 words
+
+
 def test_word_probabilities_stay_below_one():
     draw = np.random.default_rng(3)
     mixer = language_model.Mixer(draw.integers(0, 50, (language_model.ORDERS, language_model.SLOTS, 2)))
