@@ -11,6 +11,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ MARK = "▁"  # stands for a space in pieces
 _NORMAL, _UNKNOWN, _CONTROL, _DEFINED = 1, 2, 3, 4  # types of pieces
 #: Words remembered between batches.
 REMEMBERED = 500_000
+#: New words encoded as one text.
+TOGETHER = 50
 #: A text that normalisation would change, unless it only marks spaces.
 PROBE = "  \ufb01 \uff21\u00bd\t e\u0301  "
 #: A word with the spaces before it, or the spaces at the end.
@@ -111,7 +114,9 @@ class WordEncoder:
         self.whole, self.word = build(model), build(model)
         plain = self.whole.normalizer.normalize_str(PROBE) == MARK + PROBE.replace(" ", MARK)
         self.by_word = plain and self.whole.pre_tokenizer is not None and not self.whole.get_added_tokens_decoder()
-        self.word.normalizer = normalizers.Replace(" ", MARK)
+        self.word.normalizer = None  # its words come with marks for spaces
+        size = self.original.get_piece_size()
+        self.opens = np.array([self.original.id_to_piece(i).startswith(MARK) for i in range(size)])
         self.known: dict[str, bytes] = {}
         self.changed: set[str] = set()  # words that decoding doesn't give back
 
@@ -124,6 +129,33 @@ class WordEncoder:
                 ids[i], back[i] = right, self.original.decode(right)
         return ids, back
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of distinct words.
+
+        Words are joined to short texts, whose ids are cut where a piece opens a word. Words after several spaces are encoded
+        one by one, and so are those of a text that SentencePiece encodes otherwise or that decoding doesn't give back.
+        """
+        alone = [w for w in words if w.startswith("  ")]
+        words = [w for w in words if not w.startswith("  ")]
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        texts = ["".join(g) for g in groups]
+        originals = [t[1:] for t in texts]  # SentencePiece marks the first space by itself
+        found = [e.ids for e in self.word.encode_batch_fast([t.replace(" ", MARK) for t in texts], add_special_tokens=False)]
+        back = self.word.decode_batch(found, skip_special_tokens=False)
+        right = self.original.encode(originals, num_threads=1)
+        for i, group in enumerate(groups):
+            ids = np.array(found[i], "<i4")
+            starts = np.flatnonzero(self.opens[ids])
+            if found[i] == right[i] and back[i] == originals[i] and len(starts) == len(group):
+                data = ids.tobytes()
+                cuts = pairwise([*(starts * 4).tolist(), len(data)])
+                self.known.update(zip(group, [data[a:b] for a, b in cuts], strict=True))
+            else:
+                alone += group
+        each, back = self._checked(self.word, [w.replace(" ", MARK) for w in alone], [w[1:] for w in alone])
+        self.known.update((w, np.array(i, "<i4").tobytes()) for w, i in zip(alone, each, strict=True))
+        self.changed.update(w for w, b in zip(alone, back, strict=True) if w[1:] != b)
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether decoding them gives the text back."""
         if not self.by_word or any(MARK in t for t in texts):
@@ -133,11 +165,8 @@ class WordEncoder:
             self.known, self.changed = {}, set()
         split = [_WORD.findall(" " + t) if t else [] for t in texts]
         if " " not in self.known:  # one space at the end of a text; SentencePiece marks no empty text
-            self.known[" "] = np.array(self.word.encode(" ", add_special_tokens=False).ids, "<i4").tobytes()
-        new = list(set().union(*split).difference(self.known))
-        ids, back = self._checked(self.word, new, [w[1:] for w in new])  # it marks the first space by itself
-        self.known.update((w, np.array(i, "<i4").tobytes()) for w, i in zip(new, ids, strict=True))
-        self.changed.update(w for w, b in zip(new, back, strict=True) if w[1:] != b)
+            self.known[" "] = np.array(self.word.encode(MARK, add_special_tokens=False).ids, "<i4").tobytes()
+        self._learn(list(set().union(*split).difference(self.known)))
         found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
         return found, [self.changed.isdisjoint(words) for words in split]
 

@@ -146,6 +146,30 @@ def test_sentencepiece_has_the_last_word(tokenizer_dir):
             assert found[0].tolist() == ids and same == [encoder.original.decode(ids) == text], text
 
 
+def test_sentencepiece_encodes_new_words_together(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as f:
+        encoder = sentencepiece_codec.WordEncoder(f.read())
+    encoder.encode([" "])
+    tokenizer, calls = encoder.word, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+    encoder.word = Counting()
+    # made up for the test: new words with accents, other scripts, line ends, control characters and several spaces
+    texts = [f"w{i}ord é{i}\u4e2d \U0001f600{i}\n\tx{i} \x00{i}" for i in range(500)] + ["  two  spaces ", "end  ", "", " \n"]
+    found, same = encoder.encode(texts)
+    want = [encoder.original.encode(t) for t in texts]
+    assert [f.tolist() for f in found] == want
+    assert same == [encoder.original.decode(w) == t for w, t in zip(want, texts, strict=True)]
+    assert len(calls) < len(encoder.known) / 10
+
+
 def test_urls_match_brute_force(spark):
     rules = [("allow", "org/"), ("block", "a.org/es/"), ("block", "a.org/en/1"), ("block", "com/de/")]
     urls = [f"http://{h}{p}" for h in ("a.org", "X.A.org", "b.org", "bad.com", "ok.com", "org", "aorg") for p in ("", "/", "/es/1", "/en/12", "/en/2?x=/es/", "/de/#a", "?q")]
